@@ -191,3 +191,103 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 99th percentile of values per kind, with the exact count."""
     df = sensor_readings(spark, tables_dir).filter(F.col("kind").isNotNull() & F.col("value").isNotNull())
     return approx_quantiles(df, ["kind"], F.col("value"), {"p50": 0.5, "p99": 0.99}).select("kind", "n", "p50", "p99")
+
+
+# DuckDB statements of what the jobs above return, over the input tables
+# registered as views.  They serve as independent checks of the Spark plans.
+
+_SCORED_SQL = """
+WITH r AS (
+  SELECT seq, id, kind, value, "timestamp",
+    last_value(value IGNORE NULLS) OVER (PARTITION BY id, kind ORDER BY seq
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_raw
+  FROM sensor_readings),
+d AS (
+  SELECT *, CASE WHEN prev_raw = 0.0 THEN NULL ELSE prev_raw END AS prev,
+    CASE WHEN value IS NULL THEN NULL WHEN prev_raw IS NULL OR prev_raw = 0.0 THEN 0.0
+         ELSE abs(prev_raw - value) END AS delta
+  FROM r)
+"""
+
+_EVENTS_SELECT_SQL = """
+SELECT seq, 1 AS emit_idx, 'reading' AS record_type, id, kind, value, "timestamp",
+  NULL::VARCHAR AS message, NULL::DOUBLE AS delta,
+  concat_ws('|', 'id=' || id, 'kind=' || kind, 'value=' || value::VARCHAR, 'timestamp=' || "timestamp"::VARCHAR) AS line
+FROM d
+UNION ALL
+SELECT seq, 0, 'alert', id, NULL, value, NULL, 'Sensor offset alert!', delta,
+  concat_ws('|', 'id=' || id, 'value=' || value::VARCHAR, 'message=Sensor offset alert!', 'delta=' || delta::VARCHAR)
+FROM d WHERE delta > 1.0
+"""
+
+SENSOR_JUMP_ALERTS_SQL = _SCORED_SQL + _EVENTS_SELECT_SQL
+
+PREVIOUS_VALUE_DELTA_SQL = _SCORED_SQL + "SELECT seq, prev, delta FROM d"
+
+JUMP_ALERTS_ONLY_SQL = _SCORED_SQL + "SELECT seq, id, value, 'Sensor offset alert!' AS message, delta FROM d WHERE delta > 1.0"
+
+SENSOR_ALERTS_ZERO_KEPT_SQL = (
+    _SCORED_SQL.replace("WHEN prev_raw = 0.0 THEN NULL ELSE prev_raw END", "WHEN false THEN NULL ELSE prev_raw END").replace(
+        "WHEN prev_raw IS NULL OR prev_raw = 0.0 THEN 0.0", "WHEN prev_raw IS NULL THEN 0.0"
+    )
+    + _EVENTS_SELECT_SQL
+)
+
+SENSOR_ALERTS_EVENT_TIME_SQL = (
+    _SCORED_SQL.replace('ORDER BY seq', 'ORDER BY "timestamp" ASC NULLS LAST, seq') + _EVENTS_SELECT_SQL
+)
+
+DEDUP_SENSOR_ALERTS_SQL = (
+    _SCORED_SQL.replace(
+        "FROM sensor_readings)",
+        'FROM (SELECT min(seq) AS seq, id, kind, value, "timestamp" FROM sensor_readings GROUP BY id, kind, value, "timestamp"))',
+    )
+    + _EVENTS_SELECT_SQL
+)
+
+SENSOR_LAST_VALUES_SQL = """
+SELECT id, kind,
+  arg_max(value, seq) FILTER (WHERE value IS NOT NULL) AS last_value,
+  max(seq) FILTER (WHERE value IS NOT NULL) AS last_seq,
+  count(*) AS readings
+FROM sensor_readings GROUP BY id, kind
+HAVING max(seq) FILTER (WHERE value IS NOT NULL) IS NOT NULL
+"""
+
+READING_LINES_SQL = """
+SELECT seq, concat_ws('|', 'id=' || id, 'kind=' || kind, 'value=' || value::VARCHAR,
+  'timestamp=' || "timestamp"::VARCHAR) AS line
+FROM sensor_readings
+"""
+
+ALERT_SUMMARY_SQL = _SCORED_SQL + """
+SELECT id, kind, count(*) AS readings, count(*) FILTER (WHERE delta > 1.0) AS alerts,
+  max(delta) FILTER (WHERE delta > 1.0) AS max_delta, min(seq) FILTER (WHERE delta > 1.0) AS first_alert_seq
+FROM d GROUP BY id, kind
+"""
+
+TOP_ALERTING_SENSORS_SQL = _SCORED_SQL + """
+, p AS (SELECT id, kind, count(*) AS alerts, max(delta) AS max_delta FROM d WHERE delta > 1.0 GROUP BY id, kind)
+SELECT CAST(row_number() OVER (ORDER BY alerts DESC, id ASC NULLS LAST, kind ASC NULLS LAST) AS INTEGER) AS rank,
+  id, kind, alerts, max_delta
+FROM p ORDER BY alerts DESC, id ASC NULLS LAST, kind ASC NULLS LAST LIMIT 10
+"""
+
+READING_DEDUP_SQL = """
+SELECT min(seq) AS seq, id, kind, value, "timestamp" FROM sensor_readings GROUP BY id, kind, value, "timestamp"
+"""
+
+READING_VALIDATION_SQL = """
+SELECT seq, problems FROM (
+  SELECT seq, list_filter([
+    CASE WHEN id IS NULL THEN 'null_id' END, CASE WHEN kind IS NULL THEN 'null_kind' END,
+    CASE WHEN value IS NULL THEN 'null_value' END, CASE WHEN "timestamp" IS NULL THEN 'null_timestamp' END],
+    lambda x: x IS NOT NULL) AS problems
+  FROM sensor_readings) WHERE len(problems) > 0
+"""
+
+READINGS_AND_ALERTS_SPLIT_SQL = _SCORED_SQL + """
+SELECT 'readings' AS sink, seq, id, kind, value, "timestamp", NULL::VARCHAR AS message, NULL::DOUBLE AS delta FROM d
+UNION ALL
+SELECT 'alerts', seq, id, NULL, value, NULL, 'Sensor offset alert!', delta FROM d WHERE delta > 1.0
+"""

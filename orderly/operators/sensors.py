@@ -39,8 +39,16 @@ def previous_value(
     skew: SkewPlan | None = DEFAULT_SKEW,
     name: str = "prev_raw",
 ) -> DataFrame:
-    """Add ``prev_raw``: the latest earlier non-null ``value`` of the key group."""
+    """Add ``prev_raw``: the latest earlier non-null ``value`` of the key group.
+
+    A batch frame gets an ordered scan; a streaming frame gets keyed state
+    that persists across micro-batches.  Both add the same column.
+    """
     order = list(order) if order is not None else [F.col("seq")]
+    if df.isStreaming:
+        from orderly.streaming.keyed import stream_previous_value
+
+        return stream_previous_value(df, keys, order, value, name)
     position = position if position is not None else F.col("seq")
     return ordered_scan(df, keys, order, [ScanAgg(name, F.col(value), "last", "before")], position, skew)
 

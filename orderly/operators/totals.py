@@ -24,9 +24,14 @@ def running_sum(
     Every input row gets its own total, including rows whose value is null
     (they carry the total so far).  The total is null only while the key has
     had no non-null value.  Hot keys are cut into pieces whose totals are
-    carried forward, so one busy account never serializes the job.
+    carried forward, so one busy account never serializes the job.  On a
+    streaming frame the total is kept in keyed state across micro-batches.
     """
     order = list(order) if order is not None else [F.col("seq")]
+    if df.isStreaming:
+        from orderly.streaming.keyed import stream_running_sum
+
+        return stream_running_sum(df, keys, order, value, out)
     position = position if position is not None else F.col("seq")
     return ordered_scan(df, keys, order, [ScanAgg(out, F.col(value), "sum", "upto")], position, skew)
 

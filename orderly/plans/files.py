@@ -33,8 +33,18 @@ def reading_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_alerts(files: DataFrame) -> DataFrame:
-    """Jump alerts over the readings of files in (file name, array position) order."""
+    """Jump alerts over the readings of files in (file name, array position) order.
+
+    On a stream, keyed state carries each sensor's previous value from file to
+    file and batch to batch.  In batch, a numeric file order (from a sort of
+    the names) lets hot sensors be split across tasks.
+    """
     readings = RF.file_readings(files)
+    if files.isStreaming:
+        events = ops.jump_alerts(
+            readings, order=[F.col("file_name"), F.col("position")], carry=("file_name", "position")
+        )
+        return events.select(*FILE_EVENT_COLUMNS)
     ids = RF.file_order_ids(files)
     ordered = readings.join(ids, "file_name")
     events = ops.jump_alerts(

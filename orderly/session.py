@@ -46,6 +46,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     stateful query first starts.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    ship_package(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -73,3 +74,31 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     return f"{root}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs that run Python on executors (stateful processors, pandas functions,
+    writer callbacks) call this first.  The package is zipped once per
+    SparkContext and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="orderly-pkg-"), "orderly.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, names in os.walk(pkg_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(out)
+    _SHIPPED.add(id(sc))

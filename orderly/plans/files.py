@@ -61,3 +61,61 @@ def sensor_file_alerts(spark: SparkSession, tables_dir: str, quarantine_dir: str
     files = reading_files(spark, tables_dir)
     quarantine_files(files, quarantine_dir or new_run_dir(spark, "file-quarantine"))
     return file_alerts(files)
+
+
+# DuckDB statements of what the jobs above return, as independent checks.
+
+_FILE_READINGS_SQL = """
+WITH f AS (
+  SELECT file_name, body FROM reading_files WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+p AS (SELECT file_name, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS pos FROM f),
+e AS (SELECT file_name, CAST(pos AS INTEGER) AS position, json_extract(body, '$[' || pos || ']') AS e FROM p),
+sr AS (
+  SELECT file_name, position,
+    CASE WHEN json_type(e, '$.id') = 'VARCHAR' THEN e ->> '$.id' END AS id,
+    CASE WHEN json_type(e, '$.kind') = 'VARCHAR' THEN e ->> '$.kind' END AS kind,
+    CASE WHEN json_type(e, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(e ->> '$.value' AS DOUBLE) END AS value,
+    CASE WHEN json_type(e, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN CAST(e ->> '$.timestamp' AS BIGINT) END AS "timestamp"
+  FROM e WHERE json_type(e) = 'OBJECT')
+"""
+
+READING_FILE_FLATTEN_SQL = _FILE_READINGS_SQL + 'SELECT file_name, position, id, kind, value, "timestamp" FROM sr'
+
+SENSOR_FILE_ALERTS_SQL = _FILE_READINGS_SQL + """,
+r AS (
+  SELECT *, last_value(value IGNORE NULLS) OVER (PARTITION BY id, kind ORDER BY file_name, position
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_raw
+  FROM sr),
+d AS (
+  SELECT *, CASE WHEN value IS NULL THEN NULL WHEN prev_raw IS NULL OR prev_raw = 0.0 THEN 0.0
+    ELSE abs(prev_raw - value) END AS delta
+  FROM r)
+SELECT file_name, position, 1 AS emit_idx, 'reading' AS record_type, id, kind, value, "timestamp",
+  NULL::VARCHAR AS message, NULL::DOUBLE AS delta,
+  concat_ws('|', 'id=' || id, 'kind=' || kind, 'value=' || value::VARCHAR, 'timestamp=' || "timestamp"::VARCHAR) AS line
+FROM d
+UNION ALL
+SELECT file_name, position, 0, 'alert', id, NULL, value, NULL, 'Sensor offset alert!', delta,
+  concat_ws('|', 'id=' || id, 'value=' || value::VARCHAR, 'message=Sensor offset alert!', 'delta=' || delta::VARCHAR)
+FROM d WHERE delta > 1.0
+"""
+
+READING_FILE_QUARANTINE_SQL = """
+WITH f AS (
+  SELECT file_name, body, CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS ok
+  FROM reading_files),
+p AS (SELECT file_name, body, unnest(range(CASE WHEN ok THEN CAST(json_array_length(body) AS BIGINT) ELSE 0 END)) AS pos
+      FROM f WHERE ok),
+e AS (SELECT file_name, CAST(pos AS INTEGER) AS position, json_extract(body, '$[' || pos || ']') AS e FROM p),
+reasons AS (
+  SELECT file_name, position, unnest(list_filter([
+    CASE WHEN NOT (json_type(e) = 'OBJECT' AND coalesce(json_type(e, '$.id') = 'VARCHAR', false)
+                   AND coalesce(json_type(e, '$.kind') = 'VARCHAR', false)) THEN 'missing_key' END,
+    CASE WHEN NOT coalesce(json_type(e, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false) THEN 'bad_value' END,
+    CASE WHEN NOT coalesce(json_type(e, '$.timestamp') IN ('BIGINT', 'UBIGINT'), false) THEN 'bad_timestamp' END],
+    lambda x: x IS NOT NULL)) AS reason
+  FROM e)
+SELECT file_name, NULL::INTEGER AS position, 'unparsable' AS reason FROM f WHERE NOT ok
+UNION ALL
+SELECT file_name, position, reason FROM reasons
+"""

@@ -291,3 +291,9 @@ SELECT 'readings' AS sink, seq, id, kind, value, "timestamp", NULL::VARCHAR AS m
 UNION ALL
 SELECT 'alerts', seq, id, NULL, value, NULL, 'Sensor offset alert!', delta FROM d WHERE delta > 1.0
 """
+
+ALERTS_TO_TOPIC_SQL = _SCORED_SQL + """
+SELECT seq, concat_ws('|', 'id=' || id, 'value=' || value::VARCHAR, 'message=Sensor offset alert!',
+  'delta=' || delta::VARCHAR) AS value
+FROM d WHERE delta > 1.0
+"""

@@ -90,3 +90,19 @@ def replay_parts(
         stage_ordered(part, order, source, f"stage-{i:03d}", files_per_stage)
         stream = ordered_file_stream(spark, source, schema, files_per_batch)
         run_to_end(job(stream), checkpoint)
+
+
+def run_until_idle(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a query with a continuous micro-batch trigger until its source has nothing new, then stop.
+
+    For sources whose records keep arriving while the job runs (a live
+    stream), where the end of the input is not known when the job starts.
+    """
+    query = writer.option("checkpointLocation", checkpoint).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    err = query.exception()
+    if err is not None:
+        raise RuntimeError(f"streaming query failed: {err}")

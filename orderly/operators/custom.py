@@ -45,8 +45,24 @@ def _clean(v: Any) -> Any:
     return v
 
 
-def _records(pdf: pd.DataFrame) -> list[Record]:
-    return [{k: _clean(v) for k, v in r.items()} for r in pdf.to_dict("records")]
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def integral_fields(schema: T.StructType) -> frozenset[str]:
+    """Integer columns: pandas turns them into floats when they hold nulls."""
+    return frozenset(f.name for f in schema.fields if isinstance(f.dataType, _INTEGRAL))
+
+
+def _records(pdf: pd.DataFrame, ints: frozenset[str] = frozenset()) -> list[Record]:
+    """Rows as dicts of plain Python values: nulls as None, integer columns as int."""
+    out = []
+    for r in pdf.to_dict("records"):
+        rec = {k: _clean(v) for k, v in r.items()}
+        for k in ints:
+            if rec.get(k) is not None:
+                rec[k] = int(rec[k])
+        out.append(rec)
+    return out
 
 
 def _frame(rows: list[Record], schema: T.StructType) -> pd.DataFrame:
@@ -59,9 +75,11 @@ def record_map(df: DataFrame, fn: Callable[[Record], Record], schema: T.StructTy
     out = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     ship_package(df.sparkSession)
 
+    ints = integral_fields(df.schema)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield _frame([fn(r) for r in _records(pdf)], out)
+            yield _frame([fn(r) for r in _records(pdf, ints)], out)
 
     return df.mapInPandas(run, out)
 
@@ -71,10 +89,12 @@ def flat_map(df: DataFrame, fn: Callable[[Record], Iterable[Record]], schema: T.
     out = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     ship_package(df.sparkSession)
 
+    ints = integral_fields(df.schema)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows: list[Record] = []
-            for r in _records(pdf):
+            for r in _records(pdf, ints):
                 rows.extend(fn(r))
             yield _frame(rows, out)
 
@@ -151,13 +171,14 @@ def keyed_process(
     ship_package(df.sparkSession)
     keys = list(keys)
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    ints = integral_fields(df.schema)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current: tuple | None = None
         ctx: KeyContext | None = None
         for pdf in batches:
             rows: list[Record] = []
-            for r in _records(pdf):
+            for r in _records(pdf, ints):
                 k = tuple(r[c] for c in keys)
                 if ctx is None or k != current:
                     current = k

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from orderly.operators.custom import KeyContext, KeyedFunction, MapStateView, _frame, _records, order_columns
+from orderly.operators.custom import (
+    KeyContext,
+    KeyedFunction,
+    MapStateView,
+    _frame,
+    _records,
+    integral_fields,
+    order_columns,
+)
 from orderly.session import use_rocksdb_state
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,8 +31,8 @@ NULL_KEY = "\u0000"
 class KeyedFunctionProcessor(StatefulProcessor):
     """Hosts a ``KeyedFunction``: loads the key's map states, feeds it the rows in order, saves changes."""
 
-    def __init__(self, fn: KeyedFunction, order: Sequence[str], out: T.StructType) -> None:
-        self.fn, self.order, self.out = fn, list(order), out
+    def __init__(self, fn: KeyedFunction, order: Sequence[str], out: T.StructType, ints: frozenset[str]) -> None:
+        self.fn, self.order, self.out, self.ints = fn, list(order), out, ints
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.states = {
@@ -46,7 +54,7 @@ class KeyedFunctionProcessor(StatefulProcessor):
             self.fn.open(ctx)
             self.opened.update((True,))
         out = []
-        for r in _records(pdf.drop(columns=self.order)):
+        for r in _records(pdf.drop(columns=self.order), self.ints):
             out.extend(self.fn.process(r, ctx))
         for name, view in views.items():
             for k in view.dirty:
@@ -65,4 +73,5 @@ def stream_keyed_process(
     staged = df
     for n, c in zip(names, order_columns(order)):
         staged = staged.withColumn(n, c)
-    return staged.groupBy(*keys).transformWithStateInPandas(KeyedFunctionProcessor(fn, names, out), out, "Append", "None")
+    processor = KeyedFunctionProcessor(fn, names, out, integral_fields(df.schema))
+    return staged.groupBy(*keys).transformWithStateInPandas(processor, out, "Append", "None")

@@ -118,8 +118,8 @@ def test_matches_sequential_model_with_hot_key_split(spark, seed):
         rows.append((seq, sid, kind, value, rnd.randrange(10**6)))
     df = spark.createDataFrame(rows, SENSOR_READINGS)
     expected = sequential_alerts(rows)
-    assert alert_seqs(df, skew=None) == pytest.approx(expected)
-    assert alert_seqs(df, skew=SkewPlan(hot_rows=50, piece_rows=17, max_hot_keys=3)) == pytest.approx(expected)
+    assert alert_seqs(df, skew=None) == expected
+    assert alert_seqs(df, skew=SkewPlan(hot_rows=50, piece_rows=17, max_hot_keys=3)) == expected
 
 
 def test_hot_key_split_equals_window_on_table(spark, sf001):

@@ -36,7 +36,7 @@ def _file_sink(df: DataFrame, path: str, partition_by: str | None = None):
     return writer.partitionBy(partition_by) if partition_by else writer
 
 
-def sensor_alerts_stream(spark: SparkSession, tables_dir: str, stages: int = 1, files_per_stage: int = 6) -> DataFrame:
+def sensor_alerts_stream(spark: SparkSession, tables_dir: str, stages: int = 1, files_per_stage: int = 3) -> DataFrame:
     """Jump alerts over readings read as a stream; per-sensor state kept across micro-batches."""
     run = new_run_dir(spark, "sensor-alerts-stream")
     out = f"{run}/output"
@@ -51,7 +51,7 @@ def sensor_alerts_stream(spark: SparkSession, tables_dir: str, stages: int = 1,
 
 def sensor_alerts_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming alert job stopped midway and restarted from its checkpoint."""
-    return sensor_alerts_stream(spark, tables_dir, stages=2, files_per_stage=3)
+    return sensor_alerts_stream(spark, tables_dir, stages=2, files_per_stage=2)
 
 
 def running_total_stream(spark: SparkSession, tables_dir: str, stages: int = 2) -> DataFrame:
@@ -156,7 +156,7 @@ def file_stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     files = reading_files(spark, tables_dir)
     parts = split_by_name(files, "file_name")
-    replay_parts(spark, parts, ["file_name"], schemas.READING_FILES, run, job, files_per_stage=3)
+    replay_parts(spark, parts, ["file_name"], schemas.READING_FILES, run, job, files_per_stage=2)
     result = spark.read.parquet(out)
     return result.filter(F.col("sink") == F.lit("events")).select(*FILE_EVENT_COLUMNS)
 

@@ -30,11 +30,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _collect(rows: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
+    """A key's rows of this micro-batch, in one frame, sorted by the order columns."""
     chunks = [c for c in rows if len(c)]
     if not chunks:
         return pd.DataFrame()
     pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    return pdf.sort_values(list(order), kind="stable", na_position="first").reset_index(drop=True)
+    if len(pdf) > 1:
+        keys = [pdf[c] for c in order]
+        if len(order) == 1 and keys[0].is_monotonic_increasing:
+            return pdf
+        pdf = pdf.sort_values(list(order), kind="stable", na_position="first", ignore_index=True)
+    return pdf
+
+
+def _last_before(valid: np.ndarray) -> np.ndarray:
+    """For each position, the index of the last earlier valid position, or -1."""
+    n = len(valid)
+    upto = np.maximum.accumulate(np.where(valid, np.arange(n), -1))
+    return np.concatenate(([-1], upto[:-1])) if n else upto
 
 
 class PreviousValueProcessor(StatefulProcessor):
@@ -54,14 +67,14 @@ class PreviousValueProcessor(StatefulProcessor):
         pdf = _collect(rows, self.order)
         if pdf.empty:
             return
-        v = pdf[self.value].astype("float64")
-        start = self.last.get()[0] if self.last.exists() else None
-        prev = v.shift(1)
-        prev.iloc[0] = np.nan if start is None else start
-        pdf[self.out] = prev.ffill()
-        seen = v.dropna()
-        if len(seen):
-            self.last.update((float(seen.iloc[-1]),))
+        v = pdf[self.value].to_numpy(dtype="float64", na_value=np.nan)
+        stored = self.last.get()
+        start = np.nan if stored is None or stored[0] is None else float(stored[0])
+        valid = ~np.isnan(v)
+        before = _last_before(valid)
+        pdf[self.out] = np.where(before >= 0, v[np.maximum(before, 0)], start)
+        if valid.any():
+            self.last.update((float(v[np.flatnonzero(valid)[-1]]),))
         yield pdf
 
     def close(self) -> None:
@@ -87,14 +100,15 @@ class RunningSumProcessor(StatefulProcessor):
         if pdf.empty:
             return
         n = pdf[self.value].astype("Int64")
-        start = self.total.get()[0] if self.total.exists() else None
-        running = n.fillna(0).cumsum() + (start or 0)
-        seen = n.notna().cumsum() > 0
-        if start is not None:
-            seen[:] = True
-        pdf[self.out] = running.where(seen, pd.NA).astype("Int64")
-        if bool(seen.iloc[-1]):
-            self.total.update((int(running.iloc[-1]),))
+        present = n.notna().to_numpy()
+        values = n.to_numpy(dtype="int64", na_value=0)
+        stored = self.total.get()
+        start = None if stored is None else int(stored[0])
+        running = np.cumsum(values) + (start or 0)
+        seen = np.ones(len(values), dtype=bool) if start is not None else np.cumsum(present) > 0
+        pdf[self.out] = pd.arrays.IntegerArray(running.astype("int64"), ~seen)
+        if present.any():
+            self.total.update((int(running[-1]),))
         yield pdf
 
     def close(self) -> None:
@@ -125,10 +139,12 @@ class TagLookupProcessor(StatefulProcessor):
         pdf = _collect(rows, self.order)
         if pdf.empty:
             return
-        if not self.lut.exists():
+        if self.lut.exists():
+            stored = self.lut.getValue((self.lookup_tag,))
+            current = stored[0] if stored is not None else None
+        else:
             self.lut.updateValue((self.lookup_tag,), (self.seed,))
-        stored = self.lut.getValue((self.lookup_tag,))
-        current = stored[0] if stored is not None else None
+            current = self.seed
 
         sets = pdf["sets_lookup"].fillna(False).to_numpy(dtype=bool)
         positions = np.where(sets, np.arange(len(pdf)), -1)

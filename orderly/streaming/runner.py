@@ -45,7 +45,7 @@ def replay_in_stages(
     run_root: str,
     job: Callable[[DataFrame], DataStreamWriter],
     stages: int = 2,
-    files_per_stage: int = 4,
+    files_per_stage: int = 2,
     files_per_batch: int = 1,
 ) -> None:
     """Replay ``table`` as a stream in ``order`` and run ``job`` once per stage.
@@ -80,7 +80,7 @@ def replay_parts(
     schema: T.StructType,
     run_root: str,
     job: Callable[[DataFrame], DataStreamWriter],
-    files_per_stage: int = 4,
+    files_per_stage: int = 2,
     files_per_batch: int = 1,
 ) -> None:
     """Like ``replay_in_stages`` with the stages given as frames, in arrival order."""

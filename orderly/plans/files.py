@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderly.functions import payloads as J
 from orderly.operators import sensors as ops
+from orderly.sinks.files import write_partitioned_in_one_job
 from orderly.session import new_run_dir
 from orderly.sources import reading_files as RF
 from orderly.sources.tables import reading_files
@@ -15,16 +17,18 @@ FILE_EVENT_COLUMNS = [
 ]
 
 
-def quarantine_files(files: DataFrame, path: str) -> None:
-    """Write files that are not JSON arrays, with their names and bodies, to a quarantine table."""
-    RF.quarantined_files(files).write.mode("errorifexists").parquet(path)
+def reading_file_flatten(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One typed row per reading object of every file; unparsable files quarantined.
 
-
-def reading_file_flatten(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """One typed row per reading object of every file; unparsable files quarantined."""
+    One scan and one parse feed both sinks (``sink=readings``,
+    ``sink=quarantine`` with the whole file), written in one job.
+    """
     files = reading_files(spark, tables_dir)
-    quarantine_files(files, quarantine_dir or new_run_dir(spark, "file-quarantine"))
-    return RF.file_readings(files).select("file_name", "position", "id", "kind", "value", "timestamp")
+    target = out_dir or new_run_dir(spark, "file-flatten")
+    written = write_partitioned_in_one_job(RF.readings_and_quarantine(files), target, "sink")
+    return written.filter(F.col("sink") == F.lit("readings")).select(
+        "file_name", "position", "id", "kind", "value", "timestamp"
+    )
 
 
 def reading_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,31 +40,83 @@ def file_alerts(files: DataFrame) -> DataFrame:
     """Jump alerts over the readings of files in (file name, array position) order.
 
     On a stream, keyed state carries each sensor's previous value from file to
-    file and batch to batch.  In batch, a numeric file order (from a sort of
-    the names) lets hot sensors be split across tasks.
+    file and batch to batch.  In batch, see ``alerts_and_quarantine``.
     """
-    readings = RF.file_readings(files)
     if files.isStreaming:
         events = ops.jump_alerts(
-            readings, order=[F.col("file_name"), F.col("position")], carry=("file_name", "position")
+            RF.file_readings(files), order=[F.col("file_name"), F.col("position")], carry=("file_name", "position")
         )
         return events.select(*FILE_EVENT_COLUMNS)
-    ids = RF.file_order_ids(files)
-    ordered = readings.join(ids, "file_name")
-    events = ops.jump_alerts(
-        ordered,
-        order=[F.col("file_name"), F.col("position")],
-        carry=("file_name", "position"),
-        position=F.col("file_order"),
+    return alerts_and_quarantine(files).filter(F.col("sink") == F.lit("events")).select(*FILE_EVENT_COLUMNS)
+
+
+def alerts_and_quarantine(files: DataFrame) -> DataFrame:
+    """One pass over the files: readings get jump alerts, unparsable files go to quarantine.
+
+    Each body is parsed once.  Readings are keyed by (id, kind); each
+    unparsable file gets a key of its own, so quarantined bodies spread over
+    all tasks.  Only unparsable bodies travel on (to the quarantine sink);
+    parsed bodies are dropped before their elements are exploded.  A numeric
+    file order (a sort of the names alone) lets hot sensors be split.
+    """
+    parsed = RF.parsed_files(files)
+    bad = RF.not_an_array()
+    rows = parsed.select(
+        "file_name",
+        bad.alias("_bad"),
+        F.when(bad, F.col("body")).alias("body"),
+        F.posexplode_outer("_items").alias("position", "_e"),
+    ).filter(F.col("_bad") | J.is_object(F.col("_e")))
+    fields = J.reading_struct(F.col("_e"))
+    typed = rows.select(
+        "file_name",
+        F.col("position").cast("int").alias("position"),
+        "body",
+        "_bad",
+        F.when(~F.col("_bad"), fields["id"]).alias("id"),
+        F.when(~F.col("_bad"), fields["kind"]).alias("kind"),
+        F.when(~F.col("_bad"), fields["value"]).alias("value"),
+        F.when(~F.col("_bad"), fields["timestamp"]).alias("timestamp"),
+        F.when(F.col("_bad"), F.xxhash64("file_name")).otherwise(F.lit(0)).alias("lane"),
     )
-    return events.select(*FILE_EVENT_COLUMNS)
+    ordered = typed.join(RF.file_order_ids(files), "file_name")
+    scored = ops.previous_value_delta(
+        ordered, keys=("id", "kind", "lane"), order=[F.col("file_name"), F.col("position")], position=F.col("file_order")
+    )
+    null_s, null_d, null_l = F.lit(None).cast("string"), F.lit(None).cast("double"), F.lit(None).cast("long")
+    reading = F.struct(
+        F.lit("events").alias("sink"), F.lit(1).alias("emit_idx"), F.lit("reading").alias("record_type"),
+        F.col("id"), F.col("kind"), F.col("value"), F.col("timestamp"), null_s.alias("message"), null_d.alias("delta"),
+        null_s.alias("body"),
+    )
+    alert = F.struct(
+        F.lit("events").alias("sink"), F.lit(0).alias("emit_idx"), F.lit("alert").alias("record_type"),
+        F.col("id"), null_s.alias("kind"), F.col("value"), null_l.alias("timestamp"),
+        F.lit(ops.ALERT_MESSAGE).alias("message"), F.col("delta"), null_s.alias("body"),
+    )
+    quarantine = F.struct(
+        F.lit("quarantine").alias("sink"), F.lit(None).cast("int").alias("emit_idx"),
+        F.lit("unparsable").alias("record_type"), null_s.alias("id"), null_s.alias("kind"), null_d.alias("value"),
+        null_l.alias("timestamp"), null_s.alias("message"), null_d.alias("delta"), F.col("body"),
+    )
+    rows_out = F.when(F.col("_bad"), F.array(quarantine)).otherwise(F.array(F.when(ops.alert_flag(), alert), reading))
+    out = scored.select(
+        "file_name",
+        F.when(~F.col("_bad"), F.col("position")).alias("position"),
+        F.inline(F.filter(rows_out, lambda r: r.isNotNull())),
+    )
+    return out.withColumn("line", F.when(F.col("sink") == F.lit("events"), ops.sensor_line()))
+
 
+def sensor_file_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read files in array order, quarantine the unparsable ones, and raise jump alerts with text lines.
 
-def sensor_file_alerts(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Read files in array order, quarantine the unparsable ones, and raise jump alerts with text lines."""
+    One scan and one parse of every body feed both sinks, written in one job.
+    """
     files = reading_files(spark, tables_dir)
-    quarantine_files(files, quarantine_dir or new_run_dir(spark, "file-quarantine"))
-    return file_alerts(files)
+    target = out_dir or new_run_dir(spark, "sensor-file-alerts")
+    written = write_partitioned_in_one_job(alerts_and_quarantine(files), target, "sink")
+    return written.filter(F.col("sink") == F.lit("events")).select(*FILE_EVENT_COLUMNS)
 
 
 # DuckDB statements of what the jobs above return, as independent checks.

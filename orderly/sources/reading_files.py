@@ -39,22 +39,55 @@ def file_readings(files: DataFrame) -> DataFrame:
     )
 
 
+def readings_and_quarantine(files: DataFrame) -> DataFrame:
+    """One parse per file: typed reading rows (``sink`` = ``readings``) and, for
+    bodies that are not JSON arrays, the whole file (``sink`` = ``quarantine``).
+
+    No shuffle: every file is handled where it is read.
+    """
+    bad = not_an_array()
+    rows = parsed_files(files).select(
+        "file_name",
+        "received_at",
+        bad.alias("_bad"),
+        F.when(bad, F.col("body")).alias("body"),
+        F.posexplode_outer("_items").alias("position", "_e"),
+    ).filter(F.col("_bad") | J.is_object(F.col("_e")))
+    fields = J.reading_struct(F.col("_e"))
+    return rows.select(
+        F.when(F.col("_bad"), F.lit("quarantine")).otherwise(F.lit("readings")).alias("sink"),
+        "file_name",
+        F.when(~F.col("_bad"), F.col("position")).cast("int").alias("position"),
+        fields["id"].alias("id"),
+        fields["kind"].alias("kind"),
+        fields["value"].alias("value"),
+        fields["timestamp"].alias("timestamp"),
+        F.when(F.col("_bad"), F.col("received_at")).alias("received_at"),
+        "body",
+    )
+
+
 def quarantined_files(files: DataFrame) -> DataFrame:
     """Files whose body is not a JSON array, whole, with the reason."""
     return parsed_files(files).filter(not_an_array()).drop("_items").withColumn("reason", F.lit("unparsable"))
 
 
 def file_problems(files: DataFrame) -> DataFrame:
-    """One row per problem: unparsable files, and objects with missing or mistyped fields."""
-    parsed = parsed_files(files)
-    bad_files = parsed.filter(not_an_array()).select(
-        "file_name", F.lit(None).cast("int").alias("position"), F.lit("unparsable").alias("reason")
-    )
-    elements = file_elements(parsed.filter(~not_an_array()))
-    bad_objects = elements.select(
-        "file_name", F.col("position").cast("int").alias("position"), F.explode(J.reading_problems(F.col("_e"))).alias("reason")
+    """One row per problem: unparsable files, and objects with missing or mistyped fields.
+
+    One parse, one explode: ``posexplode_outer`` keeps a row for a body that
+    is not an array (its elements are null), which becomes the ``unparsable``
+    problem; an empty array yields nothing.
+    """
+    parsed = parsed_files(files).drop("body")
+    rows = parsed.select("file_name", not_an_array().alias("_bad"), F.posexplode_outer("_items").alias("position", "_e"))
+    reasons = F.when(F.col("_bad"), F.array(F.lit("unparsable"))).otherwise(J.reading_problems(F.col("_e")))
+    kept = rows.filter(F.col("_bad") | F.col("_e").isNotNull())
+    return kept.select(
+        "file_name",
+        F.when(~F.col("_bad"), F.col("position")).cast("int").alias("position"),
+        F.explode(reasons).alias("reason"),
     )
-    return bad_files.unionByName(bad_objects)
 
 
 def file_order_ids(files: DataFrame) -> DataFrame:

@@ -84,9 +84,23 @@ def record_map(df: DataFrame, fn: Callable[[Record], Record], schema: T.StructTy
     return df.mapInPandas(run, out)
 
 
-def flat_map(df: DataFrame, fn: Callable[[Record], Iterable[Record]], schema: T.StructType | str) -> DataFrame:
-    """Apply ``fn`` to every record; any number of output records each."""
+def flat_map(
+    df: DataFrame,
+    fn: Callable[..., Iterable[Record]],
+    schema: T.StructType | str,
+    keys: Sequence[str] | None = None,
+    order: Sequence[str | Column] = (),
+    map_states: dict[str, str] | None = None,
+) -> DataFrame:
+    """Apply ``fn`` to every record; any number of output records each.
+
+    Without ``keys`` the function is stateless: ``fn(record)``.  With ``keys``
+    it runs per key in ``order`` with named map states: ``fn(record, ctx)``,
+    the same as a ``KeyedFunction`` whose ``process`` is ``fn``.
+    """
     out = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    if keys:
+        return keyed_process(df, keys, order, _FlatMapFunction(fn, map_states or {}), out)
     ship_package(df.sparkSession)
 
     ints = integral_fields(df.schema)
@@ -155,6 +169,15 @@ class KeyedFunction:
         raise NotImplementedError
 
 
+class _FlatMapFunction(KeyedFunction):
+    def __init__(self, fn: Callable[[Record, KeyContext], Iterable[Record]], map_states: dict[str, str]) -> None:
+        self.fn = fn
+        self.map_states = dict(map_states)
+
+    def process(self, record: Record, ctx: KeyContext) -> Iterable[Record]:
+        return self.fn(record, ctx)
+
+
 def keyed_process(
     df: DataFrame,
     keys: Sequence[str],

@@ -24,18 +24,6 @@ READING_FILES = T.StructType(
     ]
 )
 
-# One object of an uploaded JSON array, or one single-reading payload.
-# Fields are read as raw JSON text so that type checks (string id, numeric
-# value, integral timestamp) can be made explicitly instead of by a lenient cast.
-READING_OBJECT_RAW = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("timestamp", T.StringType()),
-    ]
-)
-
 TAG_MESSAGES = T.StructType(
     [
         T.StructField("seq", T.LongType()),

@@ -37,3 +37,19 @@ def test_keyed_function_with_null_kind_matches_native(spark):
     got = keyed_process(df, ["id"], ["seq"], custom.SensorJumpFunction(), custom.EVENT_SCHEMA)
     native = ops.jump_alerts(df).select(*got.columns)
     assert same(got, native)
+
+
+def test_flat_map_with_keyed_state_counts_per_key(spark):
+    from orderly.operators.custom import flat_map
+
+    rows = [(0, "a", "t", 1.0, 1), (1, "a", "t", 2.0, 2), (2, "b", "t", 3.0, 3), (3, "a", "u", 4.0, 4)]
+    df = spark.createDataFrame(rows, schemas.SENSOR_READINGS)
+
+    def number_readings(r, ctx):
+        seen = ctx.map_state("seen")
+        n = (seen.get(r["kind"]) or 0) + 1
+        seen.put(r["kind"], n)
+        yield {"seq": r["seq"], "nth": n}
+
+    out = flat_map(df, number_readings, "seq bigint, nth bigint", keys=["id"], order=["seq"], map_states={"seen": "bigint"})
+    assert {r.seq: r.nth for r in out.collect()} == {0: 1, 1: 2, 2: 1, 3: 1}

@@ -98,3 +98,36 @@ def file_order_ids(files: DataFrame) -> DataFrame:
     position, hence with name order.  No step gathers the names in one task.
     """
     return files.select("file_name").distinct().orderBy("file_name").withColumn("file_order", F.monotonically_increasing_id())
+
+
+def json_array_files(spark, path: str) -> DataFrame:
+    """Uploaded JSON array files under ``path`` as (file_name, received_at, body) rows.
+
+    Each file is read whole (``wholetext``), one row per file, with its path
+    and modification time from the file metadata; the rows then go through
+    the same parsing as stored bodies.
+    """
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def json_array_file_stream(spark, path: str, files_per_batch: int = 100) -> DataFrame:
+    """New JSON array files under ``path`` as a stream, oldest first, each file read once.
+
+    The file source keeps the list of files it has processed in the query's
+    checkpoint, so a restarted job skips them.
+    """
+    stream = (
+        spark.readStream.option("wholetext", True)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("latestFirst", False)
+        .text(path)
+    )
+    return stream.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("body"),
+    )

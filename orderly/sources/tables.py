@@ -53,3 +53,17 @@ def item_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def simple_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "simple_rows")
+
+
+def table_from_rows(spark: SparkSession, rows: list[tuple], names: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """A table from literal rows: column names given, types inferred unless a schema is given.
+
+    For small, fixed inputs (set-up rows, examples).  Dictionaries are not
+    accepted as rows: inference would turn each key into a column instead of
+    keeping a map, so give a schema with a map column for those.
+    """
+    if schema is not None:
+        return spark.createDataFrame(rows, schema)
+    if any(isinstance(v, dict) for r in rows for v in r):
+        raise TypeError("rows holding dicts need an explicit schema with a map column")
+    return spark.createDataFrame(rows, names)

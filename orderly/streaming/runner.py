@@ -9,7 +9,8 @@ job again on the same checkpoint resumes after the last committed batch, so
 
 from __future__ import annotations
 
-from typing import Callable, Sequence
+from contextlib import contextmanager
+from typing import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderly.sources.replay import ordered_file_stream, stage_ordered
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[int]:
+    """Hold ``spark.sql.shuffle.partitions`` at ``n`` while stateful queries start and run.
+
+    A stateful query fixes its number of state partitions in its checkpoint
+    when it first runs; the default is the cluster's parallelism, so state is
+    spread over every core without hundreds of near-empty state stores on a
+    small input.  The previous setting is restored afterwards.
+    """
+    n = n or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a query over all available input, then stop it cleanly."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -55,11 +75,10 @@ def replay_in_stages(
     checkpoint, so every run after the first is a restart that must carry
     state from before the stop.
     """
-    source = f"{run_root}/input"
-    checkpoint = f"{run_root}/checkpoint"
     keyed = table.withColumn("_split", F.col(split_by) if isinstance(split_by, str) else split_by)
     cuts = split_points(keyed, "_split", stages)
     bounds = [None, *cuts, None]
+    parts = []
     for i in range(stages):
         lo, hi = bounds[i], bounds[i + 1]
         part = keyed
@@ -67,10 +86,8 @@ def replay_in_stages(
             part = part.filter(F.col("_split") > F.lit(lo))
         if hi is not None:
             part = part.filter(F.col("_split") <= F.lit(hi))
-        part = part.drop("_split")
-        stage_ordered(part, order, source, f"stage-{i:03d}", files_per_stage)
-        stream = ordered_file_stream(spark, source, schema, files_per_batch)
-        run_to_end(job(stream), checkpoint)
+        parts.append(part.drop("_split"))
+    replay_parts(spark, parts, order, schema, run_root, job, files_per_stage, files_per_batch)
 
 
 def replay_parts(
@@ -88,8 +105,9 @@ def replay_parts(
     checkpoint = f"{run_root}/checkpoint"
     for i, part in enumerate(parts):
         stage_ordered(part, order, source, f"stage-{i:03d}", files_per_stage)
-        stream = ordered_file_stream(spark, source, schema, files_per_batch)
-        run_to_end(job(stream), checkpoint)
+        with state_partitions(spark):
+            stream = ordered_file_stream(spark, source, schema, files_per_batch)
+            run_to_end(job(stream), checkpoint)
 
 
 def run_until_idle(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -10,7 +10,9 @@ key to one task, and a single sensor or account may hold a third of the data.
 
 1. A cheap per-key count (partial aggregation, so no key is ever gathered)
    finds the keys with more than ``hot_rows`` rows.  At most ``max_hot_keys``
-   of the largest are split; the list is therefore bounded and broadcast.
+   of the largest are split; the list is therefore bounded.  It is computed
+   first, as one small job: with no hot key the plan is the plain window
+   (one scan); otherwise the list enters the plan as a broadcast literal.
    Keys beyond the bound simply stay whole, which is exact, only slower.
 2. A hot key's rows are cut into pieces of about ``piece_rows`` rows by
    ranges of a numeric *position* that rises with the scan order.
@@ -86,13 +88,13 @@ def hot_keys(df: DataFrame, keys: Sequence[str], position: Column, skew: SkewPla
     )
 
 
-def assign_pieces(df: DataFrame, keys: Sequence[str], position: Column, skew: SkewPlan) -> DataFrame:
-    """Add ``_piece``: 0 for ordinary keys, a position range index for hot keys.
+def assign_pieces(df: DataFrame, keys: Sequence[str], position: Column, hot: DataFrame) -> DataFrame:
+    """Add ``_piece``: 0 for ordinary keys, a position range index for the ``hot`` keys.
 
     Rows whose position is null sort after all others, so they get the last
     piece of their key.
     """
-    hot = F.broadcast(hot_keys(df, keys, position, skew))
+    hot = F.broadcast(hot)
     cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
     joined = df.withColumn("_pos", position).join(hot, cond, "left")
     span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
@@ -139,21 +141,25 @@ def ordered_scan(
     unique within a key, or ties give an arbitrary answer.
     ``position`` is a numeric column that never decreases along ``order``
     (null meaning "after everything"); it is used only to cut hot keys.
-    With ``skew=None`` the plain window is used.
+    With ``skew=None`` the plain window is used.  Finding hot keys runs one
+    small job when this function is called.
     """
     keys = list(keys)
     staged = df
     for a in aggs:
         staged = staged.withColumn(f"_in_{a.name}", a.value)
 
-    if skew is None or position is None:
+    hot_rows = hot_keys(df, keys, position, skew).collect() if skew is not None and position is not None else []
+    if not hot_rows:
         w = Window.partitionBy(*keys).orderBy(*order)
         out = staged
         for a in aggs:
             out = out.withColumn(a.name, _window_agg(a, w))
         return out.drop(*[f"_in_{a.name}" for a in aggs])
 
-    pieces = assign_pieces(staged, keys, position, skew)
+    hot_schema = hot_keys(df, keys, position, skew).schema
+    hot = df.sparkSession.createDataFrame(hot_rows, hot_schema)
+    pieces = assign_pieces(staged, keys, position, hot)
     summary = (
         pieces.filter(F.col("_hot"))
         .groupBy(*keys, PIECE)

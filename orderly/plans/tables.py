@@ -5,9 +5,8 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderly import schemas
 from orderly.session import new_run_dir
@@ -19,15 +18,27 @@ log = logging.getLogger(__name__)
 SINK_DDL = "(id BIGINT, data STRING)"
 
 
-def schema_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """A schema as rows: 1-based position, column name, lower-case type name, nullable."""
-    rows = [(i + 1, f.name, f.dataType.simpleString().lower(), f.nullable) for i, f in enumerate(schema.fields)]
-    return spark.createDataFrame(rows, "position int, column_name string, data_type string, nullable boolean")
+def schema_report(df: DataFrame, view: str = "schema_source") -> DataFrame:
+    """A table's columns as rows: 1-based position, name, lower-case type name, nullable.
+
+    Names and types come from Spark's own ``DESCRIBE`` of a temporary view
+    over the table; nullability from the table's schema.
+    """
+    df.createOrReplaceTempView(view)
+    described = df.sparkSession.sql(f"DESCRIBE TABLE {view}").filter(~F.col("col_name").startswith("#"))
+    nullable = [f.name for f in df.schema.fields if f.nullable]
+    order = F.monotonically_increasing_id()
+    return described.select(
+        F.row_number().over(Window.orderBy(order)).cast("int").alias("position"),
+        F.col("col_name").alias("column_name"),
+        F.lower(F.col("data_type")).alias("data_type"),
+        F.col("col_name").isin(*nullable).alias("nullable"),
+    )
 
 
 def table_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The columns of the simple table, read with its declared schema, as rows."""
-    return schema_rows(spark, simple_rows(spark, tables_dir).schema)
+    return schema_report(simple_rows(spark, tables_dir))
 
 
 def declare_sink(spark: SparkSession, name: str, location: str, ddl: str = SINK_DDL) -> None:
@@ -73,3 +84,9 @@ SELECT 'first' AS sink, id, data FROM simple_rows
 UNION ALL
 SELECT 'second' AS sink, id, data FROM simple_rows
 """
+
+TABLE_SCHEMA_REPORT_SQL = """
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name,
+  CASE column_type WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END AS data_type, true AS nullable
+FROM (DESCRIBE simple_rows)
+"""

@@ -11,7 +11,6 @@ import math
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderly.operators.custom import KeyContext, KeyedFunction, Record, flat_map, keyed_process, record_map
 from orderly.operators.sensors import ALERT_MESSAGE, THRESHOLD, sensor_line

@@ -23,11 +23,8 @@ from orderly.plans.files import FILE_EVENT_COLUMNS, file_alerts
 from orderly.plans.kinesis import ARRIVAL_ORDER, parsed_records
 from orderly.plans.sensors import EVENT_COLUMNS
 from orderly.session import new_run_dir
-from orderly.sinks.items import JdbcItemStore
-from orderly.sinks.jdbc import read_table
 from orderly.sources import reading_files as RF
-from orderly.sources.tables import item_writes, kafka_records, keyed_counts, kinesis_records, reading_files
-from orderly.sources.tables import sensor_readings, simple_rows, tag_messages
+from orderly.sources.tables import kafka_records, keyed_counts, kinesis_records, reading_files, sensor_readings, tag_messages
 from orderly.streaming.runner import replay_in_stages, replay_parts
 
 

@@ -79,21 +79,30 @@ def split_pairs(line: Column, sep: str = PAIR_SEP) -> Column:
     return F.transform(segs, to_pair)
 
 
-def dedup_pairs(pairs: Column) -> Column:
-    """Keep well-formed pairs, one per tag, in first-seen order with the last value."""
-    good = F.filter(pairs, lambda p: p["ok"])
-
-    def first_seen(p: Column, i: Column) -> Column:
-        return ~F.exists(F.slice(good, F.lit(1), i), lambda q: q["tag"] == p["tag"])
-
-    firsts = F.filter(good, first_seen)
-    return F.transform(
-        firsts,
-        lambda p: F.struct(
-            p["tag"].alias("tag"),
-            F.element_at(F.filter(good, lambda q: q["tag"] == p["tag"]), -1)["value"].alias("value"),
-        ),
-    )
+def _fold_pairs(pairs: Column) -> Column:
+    """One left fold over parsed pairs: ``struct(tags, vals, bad)``.
+
+    ``tags`` holds each well-formed tag once, in first-seen order, and
+    ``vals`` its last value; ``bad`` is true when any segment was malformed.
+    The pairs array is evaluated once; the lambdas only touch the fold's
+    accumulator (higher-order functions are interpreted, and an expression
+    referenced inside a lambda would be re-evaluated for every element).
+    """
+    empty = F.array().cast("array<string>")
+    init = F.struct(empty.alias("tags"), empty.alias("vals"), F.lit(False).alias("bad"))
+
+    def merge(acc: Column, p: Column) -> Column:
+        at = F.array_position(acc["tags"], p["tag"]).cast("int")
+        replaced = F.transform(acc["vals"], lambda v, i: F.when(i == at - 1, p["value"]).otherwise(v))
+        tags = F.when(~p["ok"] | (at > 0), acc["tags"]).otherwise(F.concat(acc["tags"], F.array(p["tag"])))
+        vals = (
+            F.when(~p["ok"], acc["vals"])
+            .when(at > 0, replaced)
+            .otherwise(F.concat(acc["vals"], F.array(p["value"])))
+        )
+        return F.struct(tags.alias("tags"), vals.alias("vals"), (acc["bad"] | ~p["ok"]).alias("bad"))
+
+    return F.aggregate(pairs, init, merge)
 
 
 def parse_tag_line(line: Column, sep: str = PAIR_SEP) -> Column:
@@ -103,17 +112,23 @@ def parse_tag_line(line: Column, sep: str = PAIR_SEP) -> Column:
     an empty tag is dropped and marks the line malformed.  Null or empty text
     gives an empty map.
     """
-    pairs = split_pairs(F.coalesce(line, F.lit("")), sep)
-    kept = dedup_pairs(pairs)
-    msg = F.map_from_entries(kept)
-    return F.struct(
-        msg.alias("msg"),
-        F.size(kept).cast("int").alias("n_pairs"),
-        F.exists(pairs, lambda p: ~p["ok"]).alias("malformed"),
+    folded = _fold_pairs(split_pairs(F.coalesce(line, F.lit("")), sep))
+    return F.aggregate(
+        F.array(folded),
+        F.lit(None).cast("struct<msg:map<string,string>,n_pairs:int,malformed:boolean>"),
+        lambda _, f: F.struct(
+            F.map_from_arrays(f["tags"], f["vals"]).alias("msg"),
+            F.size(f["tags"]).cast("int").alias("n_pairs"),
+            f["bad"].alias("malformed"),
+        ),
     )
 
 
 def normalize_tag_line(line: Column, sep: str = PAIR_SEP) -> Column:
     """Canonical form of a line: one pair per tag, first-seen order, last value."""
-    kept = dedup_pairs(split_pairs(F.coalesce(line, F.lit("")), sep))
-    return F.array_join(F.transform(kept, lambda p: F.concat(p["tag"], F.lit(KV_SEP), p["value"])), sep)
+    folded = _fold_pairs(split_pairs(F.coalesce(line, F.lit("")), sep))
+    return F.aggregate(
+        F.array(folded),
+        F.lit(None).cast("string"),
+        lambda _, f: F.array_join(F.zip_with(f["tags"], f["vals"], lambda t, v: F.concat(t, F.lit(KV_SEP), v)), sep),
+    )

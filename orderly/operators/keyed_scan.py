@@ -46,6 +46,8 @@ class SkewPlan:
     hot_rows: int = 2_000_000
     piece_rows: int = 500_000
     max_hot_keys: int = 10_000
+    # Fraction of rows the key statistics are computed from (1.0: all rows).
+    sample_fraction: float = 1.0
 
 
 DEFAULT_SKEW = SkewPlan()
@@ -72,12 +74,15 @@ def _keyed_cols(keys: Sequence[str]) -> list[Column]:
 def hot_keys(df: DataFrame, keys: Sequence[str], position: Column, skew: SkewPlan) -> DataFrame:
     """The largest keys above ``skew.hot_rows`` rows, with their position range.
 
-    Bounded to ``skew.max_hot_keys`` rows, so it is safe to broadcast.
+    ``df`` holds the rows to count, already sampled at ``skew.sample_fraction``
+    (counts are scaled back up).  Bounded to ``skew.max_hot_keys`` rows, so it
+    is safe to broadcast.
     """
+    scale = 1.0 / skew.sample_fraction
     stats = (
         df.select(*_keyed_cols(keys), position.alias("_pos"))
         .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
+        .agg((F.count(F.lit(1)) * F.lit(scale)).alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
     )
     hot = stats.filter(F.col("_n") > F.lit(skew.hot_rows)).orderBy(F.desc("_n")).limit(skew.max_hot_keys)
     return hot.select(
@@ -92,7 +97,9 @@ def assign_pieces(df: DataFrame, keys: Sequence[str], position: Column, hot: Dat
     """Add ``_piece``: 0 for ordinary keys, a position range index for the ``hot`` keys.
 
     Rows whose position is null sort after all others, so they get the last
-    piece of their key.
+    piece of their key.  Indexes are clamped to the key's pieces, so the cut is
+    monotone in position whatever rows the range came from: statistics from a
+    sample or a superset of the rows only change how even the pieces are.
     """
     hot = F.broadcast(hot)
     cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
@@ -102,7 +109,7 @@ def assign_pieces(df: DataFrame, keys: Sequence[str], position: Column, hot: Dat
     piece = (
         F.when(F.col("_pieces").isNull(), F.lit(0))
         .when(F.col("_pos").isNull(), F.col("_pieces"))
-        .otherwise(F.least(idx, F.col("_pieces") - F.lit(1)))
+        .otherwise(F.greatest(F.lit(0), F.least(idx, F.col("_pieces") - F.lit(1))))
     ).cast("long")
     hot_cols = [f"_hk{i}" for i in range(len(keys))]
     return joined.withColumn(PIECE, piece).withColumn("_hot", F.col("_pieces").isNotNull()).drop(
@@ -133,6 +140,7 @@ def ordered_scan(
     aggs: Sequence[ScanAgg],
     position: Column | None = None,
     skew: SkewPlan | None = DEFAULT_SKEW,
+    stats_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per ``ScanAgg``: the aggregate over earlier rows of the key.
 
@@ -142,14 +150,24 @@ def ordered_scan(
     ``position`` is a numeric column that never decreases along ``order``
     (null meaning "after everything"); it is used only to cut hot keys.
     With ``skew=None`` the plain window is used.  Finding hot keys runs one
-    small job when this function is called.
+    small job when this function is called.  ``stats_source`` gives cheaper rows
+    to count keys on, with the key and position columns of ``df``: a superset
+    of its rows (the scan before a dedup), or a sample taken at
+    ``skew.sample_fraction`` before an expensive parse.  Without it, ``df`` is
+    counted (sampled when the fraction is below one).
     """
     keys = list(keys)
     staged = df
     for a in aggs:
         staged = staged.withColumn(f"_in_{a.name}", a.value)
 
-    hot_rows = hot_keys(df, keys, position, skew).collect() if skew is not None and position is not None else []
+    hot_rows: list = []
+    if skew is not None and position is not None:
+        counted = stats_source
+        if counted is None:
+            counted = df if skew.sample_fraction >= 1.0 else df.sample(skew.sample_fraction, seed=17)
+        hot_plan = hot_keys(counted, keys, position, skew)
+        hot_rows = hot_plan.collect()
     if not hot_rows:
         w = Window.partitionBy(*keys).orderBy(*order)
         out = staged
@@ -157,8 +175,7 @@ def ordered_scan(
             out = out.withColumn(a.name, _window_agg(a, w))
         return out.drop(*[f"_in_{a.name}" for a in aggs])
 
-    hot_schema = hot_keys(df, keys, position, skew).schema
-    hot = df.sparkSession.createDataFrame(hot_rows, hot_schema)
+    hot = df.sparkSession.createDataFrame(hot_rows, hot_plan.schema)
     pieces = assign_pieces(staged, keys, position, hot)
     summary = (
         pieces.filter(F.col("_hot"))

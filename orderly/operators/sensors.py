@@ -38,6 +38,7 @@ def previous_value(
     position: Column | None = None,
     skew: SkewPlan | None = DEFAULT_SKEW,
     name: str = "prev_raw",
+    stats_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prev_raw``: the latest earlier non-null ``value`` of the key group.
 
@@ -50,7 +51,9 @@ def previous_value(
 
         return stream_previous_value(df, keys, order, value, name)
     position = position if position is not None else F.col("seq")
-    return ordered_scan(df, keys, order, [ScanAgg(name, F.col(value), "last", "before")], position, skew)
+    return ordered_scan(
+        df, keys, order, [ScanAgg(name, F.col(value), "last", "before")], position, skew, stats_source
+    )
 
 
 def with_delta(df: DataFrame, value: str = "value", zero_is_missing: bool = True, prev_raw: str = "prev_raw") -> DataFrame:
@@ -70,9 +73,11 @@ def previous_value_delta(
     zero_is_missing: bool = True,
     position: Column | None = None,
     skew: SkewPlan | None = DEFAULT_SKEW,
+    stats_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prev`` and ``delta`` to every reading."""
-    return with_delta(previous_value(df, keys, order, value, position, skew), value, zero_is_missing)
+    prev = previous_value(df, keys, order, value, position, skew, stats_source=stats_source)
+    return with_delta(prev, value, zero_is_missing)
 
 
 def alert_flag(threshold: float = THRESHOLD) -> Column:
@@ -151,9 +156,10 @@ def jump_alerts(
     zero_is_missing: bool = True,
     position: Column | None = None,
     skew: SkewPlan | None = DEFAULT_SKEW,
+    stats_source: DataFrame | None = None,
 ) -> DataFrame:
     """Readings interleaved with jump alerts, each alert just before its reading."""
-    scored = previous_value_delta(df, keys, order, value, zero_is_missing, position, skew)
+    scored = previous_value_delta(df, keys, order, value, zero_is_missing, position, skew, stats_source)
     return emit_alerts(scored, carry, threshold, message)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderly.functions import payloads as J
 from orderly.operators import sensors as ops
+from orderly.operators.keyed_scan import SkewPlan
 from orderly.sinks.files import write_partitioned_in_one_job
 from orderly.session import new_run_dir
 from orderly.sources import reading_files as RF
@@ -50,14 +51,14 @@ def file_alerts(files: DataFrame) -> DataFrame:
     return alerts_and_quarantine(files).filter(F.col("sink") == F.lit("events")).select(*FILE_EVENT_COLUMNS)
 
 
-def alerts_and_quarantine(files: DataFrame) -> DataFrame:
-    """One pass over the files: readings get jump alerts, unparsable files go to quarantine.
+def typed_files(files: DataFrame) -> DataFrame:
+    """Files parsed once into reading rows, plus one row per unparsable file.
 
-    Each body is parsed once.  Readings are keyed by (id, kind); each
-    unparsable file gets a key of its own, so quarantined bodies spread over
-    all tasks.  Only unparsable bodies travel on (to the quarantine sink);
-    parsed bodies are dropped before their elements are exploded.  A numeric
-    file order (a sort of the names alone) lets hot sensors be split.
+    Readings get lane 0 and are keyed by (id, kind); each unparsable file gets
+    a lane of its own, so quarantined bodies spread over all tasks.  Only
+    unparsable bodies travel on; parsed bodies are dropped before their
+    elements are exploded.  ``file_order`` is a number that rises with the
+    file name (a sort of the names alone), used to split hot sensors.
     """
     parsed = RF.parsed_files(files)
     bad = RF.not_an_array()
@@ -79,9 +80,29 @@ def alerts_and_quarantine(files: DataFrame) -> DataFrame:
         F.when(~F.col("_bad"), fields["timestamp"]).alias("timestamp"),
         F.when(F.col("_bad"), F.xxhash64("file_name")).otherwise(F.lit(0)).alias("lane"),
     )
-    ordered = typed.join(RF.file_order_ids(files), "file_name")
+    return typed.join(RF.file_order_ids(files), "file_name")
+
+
+# Keys are counted on a 1% sample of the files, parsed the same way.
+SAMPLED_SKEW = SkewPlan(sample_fraction=0.01)
+
+
+def alerts_and_quarantine(files: DataFrame, skew: SkewPlan = SAMPLED_SKEW) -> DataFrame:
+    """One pass over the files: readings get jump alerts, unparsable files go to quarantine.
+
+    Each body is parsed once (see ``typed_files``); one generator emits the
+    alert and reading records (``sink`` = ``events``) or the quarantined file
+    (``sink`` = ``quarantine``).
+    """
+    ordered = typed_files(files)
+    stats = typed_files(files.sample(skew.sample_fraction, seed=17)) if skew.sample_fraction < 1.0 else None
     scored = ops.previous_value_delta(
-        ordered, keys=("id", "kind", "lane"), order=[F.col("file_name"), F.col("position")], position=F.col("file_order")
+        ordered,
+        keys=("id", "kind", "lane"),
+        order=[F.col("file_name"), F.col("position")],
+        position=F.col("file_order"),
+        skew=skew,
+        stats_source=stats,
     )
     null_s, null_d, null_l = F.lit(None).cast("string"), F.lit(None).cast("double"), F.lit(None).cast("long")
     reading = F.struct(

@@ -117,8 +117,10 @@ def reading_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_sensor_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jump alerts after redelivered copies are removed."""
-    deduped = first_arrivals(sensor_readings(spark, tables_dir), ["id", "kind", "value", "timestamp"], "seq")
-    return ops.jump_alerts(deduped).select(*EVENT_COLUMNS)
+    raw = sensor_readings(spark, tables_dir)
+    deduped = first_arrivals(raw, ["id", "kind", "value", "timestamp"], "seq")
+    # Keys are counted on the raw scan (a superset of the kept rows), so the dedup runs once.
+    return ops.jump_alerts(deduped, stats_source=raw).select(*EVENT_COLUMNS)
 
 
 def reading_problems(df: DataFrame) -> DataFrame:

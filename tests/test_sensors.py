@@ -155,3 +155,18 @@ def test_top_alerting_sensors_ranks_ties_by_id_then_kind(spark, sf001):
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
     keys = [(-r.alerts, r.id is None, r.id or "", r.kind is None, r.kind or "") for r in rows]
     assert keys == sorted(keys)
+
+
+def test_sampled_or_superset_key_counts_keep_results_exact(spark, sf001):
+    df = spark.read.schema(SENSOR_READINGS).parquet(f"{sf001}/sensor_readings.parquet")
+    plain = ops.previous_value_delta(df, skew=None).select("seq", "prev", "delta")
+    sampled = ops.previous_value_delta(
+        df, skew=SkewPlan(hot_rows=300, piece_rows=150, max_hot_keys=20, sample_fraction=0.2)
+    ).select("seq", "prev", "delta")
+    subset = df.filter(F.col("seq") % 3 != 0)
+    superset_counts = ops.previous_value_delta(
+        subset, skew=SkewPlan(hot_rows=300, piece_rows=150, max_hot_keys=20), stats_source=df
+    ).select("seq", "prev", "delta")
+    subset_plain = ops.previous_value_delta(subset, skew=None).select("seq", "prev", "delta")
+    assert sampled.exceptAll(plain).count() == 0 and plain.exceptAll(sampled).count() == 0
+    assert superset_counts.exceptAll(subset_plain).count() == 0 and subset_plain.exceptAll(superset_counts).count() == 0

@@ -33,7 +33,7 @@ def _file_sink(df: DataFrame, path: str, partition_by: str | None = None):
     return writer.partitionBy(partition_by) if partition_by else writer
 
 
-def sensor_alerts_stream(spark: SparkSession, tables_dir: str, stages: int = 1, files_per_stage: int = 3) -> DataFrame:
+def sensor_alerts_stream(spark: SparkSession, tables_dir: str, stages: int = 1, files_per_stage: int = 2) -> DataFrame:
     """Jump alerts over readings read as a stream; per-sensor state kept across micro-batches."""
     run = new_run_dir(spark, "sensor-alerts-stream")
     out = f"{run}/output"

@@ -30,30 +30,52 @@ def _schema_plus(schema: T.StructType, *fields: T.StructField) -> T.StructType:
     return T.StructType(list(schema.fields) + list(fields))
 
 
+# Hash buckets of keys per stateful call; fixed for the life of a checkpoint.
+KEY_BUCKETS = 1024
+
+
+def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Add ``state_key`` (the key as JSON text, nulls kept distinct) and its hash ``bucket``."""
+    cols = [F.col(k) for k in keys]
+    return df.withColumn("state_key", F.to_json(F.array(*cols))).withColumn(
+        "bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets))
+    )
+
+
 def stream_previous_value(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str = "value", out: str = "prev_raw"
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    value: str = "value",
+    out: str = "prev_raw",
+    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Add ``out``: the latest earlier non-null ``value`` of the key, kept in state across batches."""
     use_rocksdb_state(df.sparkSession)
-    staged, names = _with_order(df, order)
-    schema = _schema_plus(staged.schema, T.StructField(out, T.DoubleType()))
-    result = staged.groupBy(*keys).transformWithStateInPandas(
-        PreviousValueProcessor(names, value, out), schema, "Append", "None"
+    staged, names = _with_order(_bucketed(df, keys, buckets), order)
+    inner = T.StructType([f for f in staged.schema.fields if f.name != "bucket"])
+    result = staged.groupBy("bucket").transformWithStateInPandas(
+        PreviousValueProcessor(names, value, out), _schema_plus(inner, T.StructField(out, T.DoubleType())), "Append", "None"
     )
-    return result.drop(*names)
+    return result.drop(*names, "state_key")
 
 
 def stream_running_sum(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str = "n", out: str = "total"
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    value: str = "n",
+    out: str = "total",
+    buckets: int = KEY_BUCKETS,
 ) -> DataFrame:
     """Add ``out``: the key's running total of ``value``, kept in state across batches."""
     use_rocksdb_state(df.sparkSession)
-    staged, names = _with_order(df, order)
-    schema = _schema_plus(staged.schema, T.StructField(out, T.LongType()))
-    result = staged.groupBy(*keys).transformWithStateInPandas(
-        RunningSumProcessor(names, value, out), schema, "Append", "None"
+    staged, names = _with_order(_bucketed(df, keys, buckets), order)
+    inner = T.StructType([f for f in staged.schema.fields if f.name != "bucket"])
+    result = staged.groupBy("bucket").transformWithStateInPandas(
+        RunningSumProcessor(names, value, out), _schema_plus(inner, T.StructField(out, T.LongType())), "Append", "None"
     )
-    return result.drop(*names)
+    return result.drop(*names, "state_key")
 
 
 def stream_lookup(

@@ -8,9 +8,15 @@ same expression the batch jobs use.
 
 Within a micro-batch a key's rows may arrive in several Arrow chunks and in
 any order: they are joined and sorted by the order columns.  State is read
-once and written once per key per micro-batch; the work in between is
+once and written once per group per micro-batch; the work in between is
 vectorized pandas.  Across micro-batches order is the source's, so a stream
 equals its batch job when the source delivers each key's rows in order.
+
+Calling Python once per key per micro-batch has a fixed cost, so the value
+processors group keys into hash buckets: one call handles all keys of a
+bucket, and the bucket's state is a map from the key (as JSON text) to its
+value.  The number of buckets is part of the state layout and must not
+change for an existing checkpoint.
 """
 
 from __future__ import annotations
@@ -36,46 +42,39 @@ def _collect(rows: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame
         return pd.DataFrame()
     pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
     if len(pdf) > 1:
-        keys = [pdf[c] for c in order]
-        if len(order) == 1 and keys[0].is_monotonic_increasing:
-            return pdf
         pdf = pdf.sort_values(list(order), kind="stable", na_position="first", ignore_index=True)
     return pdf
 
 
-def _last_before(valid: np.ndarray) -> np.ndarray:
-    """For each position, the index of the last earlier valid position, or -1."""
-    n = len(valid)
-    upto = np.maximum.accumulate(np.where(valid, np.arange(n), -1))
-    return np.concatenate(([-1], upto[:-1])) if n else upto
-
-
 class PreviousValueProcessor(StatefulProcessor):
-    """Adds ``prev_raw``: the latest earlier non-null ``value`` of the key.
+    """Adds ``prev_raw``: the latest earlier non-null ``value`` of the row's key.
 
-    State: the last non-null value seen (``value double``).  A row without a
-    value leaves it unchanged.
+    Groups are hash buckets of keys; ``state_key`` names the key.  State: the
+    last non-null value of every key of the bucket (``map<string,double>``).
+    A row without a value leaves its key's entry unchanged.
     """
 
     def __init__(self, order: Sequence[str], value: str = "value", out: str = "prev_raw") -> None:
         self.order, self.value, self.out = list(order), value, out
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last_value", "value double")
+        self.last = handle.getValueState("last_values", "values map<string,double>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _collect(rows, self.order)
+        pdf = _collect(rows, ["state_key", *self.order])
         if pdf.empty:
             return
-        v = pdf[self.value].to_numpy(dtype="float64", na_value=np.nan)
         stored = self.last.get()
-        start = np.nan if stored is None or stored[0] is None else float(stored[0])
-        valid = ~np.isnan(v)
-        before = _last_before(valid)
-        pdf[self.out] = np.where(before >= 0, v[np.maximum(before, 0)], start)
-        if valid.any():
-            self.last.update((float(v[np.flatnonzero(valid)[-1]]),))
-        yield pdf
+        state = dict(stored[0]) if stored is not None and stored[0] is not None else {}
+        keys = pdf["state_key"]
+        v = pdf[self.value].astype("float64")
+        prev = v.groupby(keys, sort=False).shift(1).groupby(keys, sort=False).ffill()
+        pdf[self.out] = prev.fillna(keys.map(state).astype("float64"))
+        seen = v.notna()
+        if seen.any():
+            state.update(v[seen].groupby(keys[seen], sort=False).last().to_dict())
+            self.last.update((state,))
+        yield pdf.drop(columns=["bucket"])
 
     def close(self) -> None:
         pass
@@ -84,32 +83,37 @@ class PreviousValueProcessor(StatefulProcessor):
 class RunningSumProcessor(StatefulProcessor):
     """Adds ``total``: the key's sum of non-null ``value`` up to and including the row.
 
-    State: the total so far (``total long``), absent while the key has had no
-    non-null value, so the total stays null until then.  Integer arithmetic
-    is exact (values are carried as 64-bit integers).
+    Groups are hash buckets of keys; ``state_key`` names the key.  State: the
+    total of every key of the bucket that has had a non-null value
+    (``map<string,bigint>``), so a total stays null until then.  Integer
+    arithmetic is exact (64-bit integers throughout).
     """
 
     def __init__(self, order: Sequence[str], value: str = "n", out: str = "total") -> None:
         self.order, self.value, self.out = list(order), value, out
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", "total long")
+        self.totals = handle.getValueState("totals", "totals map<string,bigint>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _collect(rows, self.order)
+        pdf = _collect(rows, ["state_key", *self.order])
         if pdf.empty:
             return
+        stored = self.totals.get()
+        state = dict(stored[0]) if stored is not None and stored[0] is not None else {}
+        keys = pdf["state_key"]
         n = pdf[self.value].astype("Int64")
-        present = n.notna().to_numpy()
-        values = n.to_numpy(dtype="int64", na_value=0)
-        stored = self.total.get()
-        start = None if stored is None else int(stored[0])
-        running = np.cumsum(values) + (start or 0)
-        seen = np.ones(len(values), dtype=bool) if start is not None else np.cumsum(present) > 0
-        pdf[self.out] = pd.arrays.IntegerArray(running.astype("int64"), ~seen)
+        present = n.notna()
+        running = n.fillna(0).groupby(keys, sort=False).cumsum()
+        start = pd.array([state.get(k) for k in keys], dtype="Int64")
+        total = running + pd.Series(start, index=pdf.index).fillna(0)
+        seen = pd.Series(start, index=pdf.index).notna() | (present.groupby(keys, sort=False).cumsum() > 0)
+        pdf[self.out] = total.where(seen, pd.NA).astype("Int64")
         if present.any():
-            self.total.update((int(running[-1]),))
-        yield pdf
+            last = total[present].groupby(keys[present], sort=False).last()
+            state.update({k: int(t) for k, t in last.items()})
+            self.totals.update((state,))
+        yield pdf.drop(columns=["bucket"])
 
     def close(self) -> None:
         pass

@@ -71,3 +71,10 @@ def test_keyed_function_stream_equals_batch(spark, sf0001):
     got = spark.read.parquet(f"{run}/out")
     native = ops.jump_alerts(table).select(*got.columns)
     assert same(got.select(*got.columns), native)
+
+
+def test_stream_record_lookup_equals_batch(spark, sf0001):
+    from orderly.plans import kinesis
+
+    got = streams.kinesis_tag_lookup_stream(spark, sf0001)
+    assert same(got, kinesis.kinesis_tag_lookup(spark, sf0001))

@@ -45,20 +45,24 @@ def _data_files(spark: SparkSession, folder: str) -> list:
 
 
 def stamp_in_order(spark: SparkSession, root: str, stage_folder: str) -> int:
-    """Give the stage's files increasing modification times after every file under ``root``.
+    """Give the stage's files increasing modification times after every other file under ``root``.
 
     Files are ordered by name, which for Spark's writer is partition order.
     Returns the number of files stamped.
     """
-    fs, _ = _fs(spark, root)
-    existing = [st.getModificationTime() for st in _data_files(spark, root) if not st.getPath().toString().startswith(
-        _fs(spark, stage_folder)[1].toString()
-    )]
-    base = max([int(time.time() * 1000)] + [m + 1000 for m in existing])
-    files = sorted(_data_files(spark, stage_folder), key=lambda st: st.getPath().getName())
-    for i, st in enumerate(files):
-        fs.setTimes(st.getPath(), base + i * 1000, -1)
-    return len(files)
+    fs, stage_path = _fs(spark, stage_folder)
+    stage_prefix = fs.makeQualified(stage_path).toString().rstrip("/") + "/"
+    stage_files = []
+    latest = int(time.time() * 1000)
+    for st in _data_files(spark, root):
+        if fs.makeQualified(st.getPath()).toString().startswith(stage_prefix):
+            stage_files.append(st)
+        else:
+            latest = max(latest, st.getModificationTime() + 1000)
+    stage_files.sort(key=lambda st: st.getPath().getName())
+    for i, st in enumerate(stage_files):
+        fs.setTimes(st.getPath(), latest + i * 1000, -1)
+    return len(stage_files)
 
 
 def stage_ordered(

@@ -183,6 +183,9 @@ def stream_source_class(name: str, factory: Callable[[dict], StreamClient]) -> t
 
 def register(spark, name: str, factory: Callable[[dict], StreamClient]) -> str:
     """Register the source/sink with the session under ``name``; returns the format name."""
+    from orderly.session import ship_package
+
+    ship_package(spark)
     spark.dataSource.register(stream_source_class(name, factory))
     return name
 

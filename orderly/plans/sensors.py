@@ -195,6 +195,47 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_quantiles(df, ["kind"], F.col("value"), {"p50": 0.5, "p99": 0.99}).select("kind", "n", "p50", "p99")
 
 
+HOUR_MS = 3_600_000
+STALE_AFTER_MS = 6 * HOUR_MS
+
+
+def alert_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings and jump alerts per kind per hour of event time, for choosing a threshold per kind.
+
+    The hour is the reading's epoch-millisecond timestamp floored to the hour
+    (null timestamps form their own hour).  Alerts follow the arrival-order
+    rule; only their counting uses event time.  A partial aggregate after the
+    one window shuffle.
+    """
+    scored = ops.previous_value_delta(sensor_readings(spark, tables_dir))
+    hour = (F.floor(F.col("timestamp") / F.lit(HOUR_MS)) * F.lit(HOUR_MS)).cast("long")
+    return scored.groupBy("kind", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(ops.alert_flag(), F.lit(1))).alias("alerts"),
+    )
+
+
+def stale_sensors(spark: SparkSession, tables_dir: str, stale_after_ms: int = STALE_AFTER_MS) -> DataFrame:
+    """Sensor and kind pairs whose last reading is older than ``stale_after_ms`` before the newest one.
+
+    The last reading of a pair is its latest arrival with a timestamp; the
+    newest timestamp of the whole table is the clock.  Both are partial
+    aggregates; the clock is one number, used as a literal.
+    """
+    df = sensor_readings(spark, tables_dir)
+    clock = df.agg(F.max("timestamp")).first()[0]
+    if clock is None:
+        return spark.createDataFrame([], "id string, kind string, last_seq bigint, last_timestamp bigint, idle_ms bigint")
+    timed = F.when(F.col("timestamp").isNotNull(), F.col("seq"))
+    last = df.groupBy("id", "kind").agg(
+        F.max(timed).alias("last_seq"), F.max_by("timestamp", timed).alias("last_timestamp")
+    )
+    idle = (F.lit(clock) - F.col("last_timestamp")).cast("long")
+    return last.filter(F.col("last_seq").isNotNull()).select(
+        "id", "kind", "last_seq", "last_timestamp", idle.alias("idle_ms")
+    ).filter(F.col("idle_ms") > F.lit(stale_after_ms))
+
+
 # DuckDB statements of what the jobs above return, over the input tables
 # registered as views.  They serve as independent checks of the Spark plans.
 
@@ -299,3 +340,19 @@ SELECT seq, concat_ws('|', 'id=' || id, 'value=' || value::VARCHAR, 'message=Sen
   'delta=' || delta::VARCHAR) AS value
 FROM d WHERE delta > 1.0
 """
+
+ALERT_RATE_BY_HOUR_SQL = _SCORED_SQL + """
+SELECT kind, CAST(floor("timestamp" / 3600000) * 3600000 AS BIGINT) AS hour_start, count(*) AS readings,
+  count(*) FILTER (WHERE delta > 1.0) AS alerts
+FROM d GROUP BY ALL
+"""
+
+STALE_SENSORS_SQL = """
+WITH c AS (SELECT max("timestamp") AS clock FROM sensor_readings),
+l AS (
+  SELECT id, kind, max(seq) FILTER (WHERE "timestamp" IS NOT NULL) AS last_seq,
+    arg_max("timestamp", seq) FILTER (WHERE "timestamp" IS NOT NULL) AS last_timestamp
+  FROM sensor_readings GROUP BY id, kind)
+SELECT id, kind, last_seq, last_timestamp, CAST(clock - last_timestamp AS BIGINT) AS idle_ms
+FROM l, c WHERE last_seq IS NOT NULL AND clock - last_timestamp > 21600000
+"""

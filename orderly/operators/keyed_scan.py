@@ -30,13 +30,14 @@ the one-task window exactly.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PIECE = "_piece"
 CARRY_ROW = "_carry_row"
+POSITION = "_position"
 
 
 @dataclass(frozen=True)
@@ -93,6 +94,13 @@ def hot_keys(df: DataFrame, keys: Sequence[str], position: Column, skew: SkewPla
     )
 
 
+def hot_key_names(df: DataFrame, keys: Sequence[str], skew: SkewPlan) -> DataFrame:
+    """The hot keys alone (no positions): at most ``skew.max_hot_keys`` rows."""
+    scale = 1.0 / skew.sample_fraction
+    counts = df.groupBy(*keys).agg((F.count(F.lit(1)) * F.lit(scale)).alias("_n"))
+    return counts.filter(F.col("_n") > F.lit(skew.hot_rows)).orderBy(F.desc("_n")).limit(skew.max_hot_keys).select(*keys)
+
+
 def assign_pieces(df: DataFrame, keys: Sequence[str], position: Column, hot: DataFrame) -> DataFrame:
     """Add ``_piece``: 0 for ordinary keys, a position range index for the ``hot`` keys.
 
@@ -141,6 +149,7 @@ def ordered_scan(
     position: Column | None = None,
     skew: SkewPlan | None = DEFAULT_SKEW,
     stats_source: DataFrame | None = None,
+    add_position: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add one column per ``ScanAgg``: the aggregate over earlier rows of the key.
 
@@ -155,6 +164,11 @@ def ordered_scan(
     of its rows (the scan before a dedup), or a sample taken at
     ``skew.sample_fraction`` before an expensive parse.  Without it, ``df`` is
     counted (sampled when the fraction is below one).
+
+    ``add_position`` (instead of ``position``) adds a ``_position`` column when
+    the position costs work of its own (a join): keys are counted first, and
+    positions are added only if some key is hot - then to the hot keys' counted
+    rows and to the data, otherwise never.
     """
     keys = list(keys)
     staged = df
@@ -162,12 +176,22 @@ def ordered_scan(
         staged = staged.withColumn(f"_in_{a.name}", a.value)
 
     hot_rows: list = []
-    if skew is not None and position is not None:
+    names: list = []
+    if skew is not None and (position is not None or add_position is not None):
         counted = stats_source
         if counted is None:
             counted = df if skew.sample_fraction >= 1.0 else df.sample(skew.sample_fraction, seed=17)
-        hot_plan = hot_keys(counted, keys, position, skew)
-        hot_rows = hot_plan.collect()
+        if add_position is not None:
+            names = hot_key_names(counted, keys, skew).collect()
+            if names:
+                hot_names = df.sparkSession.createDataFrame(names, counted.select(*keys).schema)
+                cond = [counted[k].eqNullSafe(hot_names[k]) for k in keys]
+                counted = add_position(counted.join(F.broadcast(hot_names), cond, "left_semi"))
+                position = F.col(POSITION)
+                staged = add_position(staged)
+        if position is not None:
+            hot_plan = hot_keys(counted, keys, position, skew)
+            hot_rows = hot_plan.collect()
     if not hot_rows:
         w = Window.partitionBy(*keys).orderBy(*order)
         out = staged
@@ -196,7 +220,7 @@ def ordered_scan(
     out = both
     for a in aggs:
         out = out.withColumn(a.name, _window_agg(a, w))
-    return out.filter(~F.col(CARRY_ROW)).drop(PIECE, CARRY_ROW, *[f"_in_{a.name}" for a in aggs])
+    return out.filter(~F.col(CARRY_ROW)).drop(PIECE, CARRY_ROW, POSITION, *[f"_in_{a.name}" for a in aggs])
 
 
 def _window_agg(a: ScanAgg, w: Window) -> Column:

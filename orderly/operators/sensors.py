@@ -17,7 +17,7 @@ column expression in both modes.
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ def previous_value(
     skew: SkewPlan | None = DEFAULT_SKEW,
     name: str = "prev_raw",
     stats_source: DataFrame | None = None,
+    add_position: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``prev_raw``: the latest earlier non-null ``value`` of the key group.
 
@@ -50,9 +51,10 @@ def previous_value(
         from orderly.streaming.keyed import stream_previous_value
 
         return stream_previous_value(df, keys, order, value, name)
-    position = position if position is not None else F.col("seq")
+    if add_position is None and position is None:
+        position = F.col("seq")
     return ordered_scan(
-        df, keys, order, [ScanAgg(name, F.col(value), "last", "before")], position, skew, stats_source
+        df, keys, order, [ScanAgg(name, F.col(value), "last", "before")], position, skew, stats_source, add_position
     )
 
 
@@ -74,9 +76,10 @@ def previous_value_delta(
     position: Column | None = None,
     skew: SkewPlan | None = DEFAULT_SKEW,
     stats_source: DataFrame | None = None,
+    add_position: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``prev`` and ``delta`` to every reading."""
-    prev = previous_value(df, keys, order, value, position, skew, stats_source=stats_source)
+    prev = previous_value(df, keys, order, value, position, skew, stats_source=stats_source, add_position=add_position)
     return with_delta(prev, value, zero_is_missing)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderly.functions import payloads as J
 from orderly.operators import sensors as ops
-from orderly.operators.keyed_scan import SkewPlan
+from orderly.operators.keyed_scan import POSITION, SkewPlan
 from orderly.sinks.files import write_partitioned_in_one_job
 from orderly.session import new_run_dir
 from orderly.sources import reading_files as RF
@@ -57,8 +57,7 @@ def typed_files(files: DataFrame) -> DataFrame:
     Readings get lane 0 and are keyed by (id, kind); each unparsable file gets
     a lane of its own, so quarantined bodies spread over all tasks.  Only
     unparsable bodies travel on; parsed bodies are dropped before their
-    elements are exploded.  ``file_order`` is a number that rises with the
-    file name (a sort of the names alone), used to split hot sensors.
+    elements are exploded.
     """
     parsed = RF.parsed_files(files)
     bad = RF.not_an_array()
@@ -80,7 +79,7 @@ def typed_files(files: DataFrame) -> DataFrame:
         F.when(~F.col("_bad"), fields["timestamp"]).alias("timestamp"),
         F.when(F.col("_bad"), F.xxhash64("file_name")).otherwise(F.lit(0)).alias("lane"),
     )
-    return typed.join(RF.file_order_ids(files), "file_name")
+    return typed
 
 
 # Keys are counted on a 1% sample of the files, parsed the same way.
@@ -94,15 +93,22 @@ def alerts_and_quarantine(files: DataFrame, skew: SkewPlan = SAMPLED_SKEW) -> Da
     alert and reading records (``sink`` = ``events``) or the quarantined file
     (``sink`` = ``quarantine``).
     """
-    ordered = typed_files(files)
+    typed = typed_files(files)
     stats = typed_files(files.sample(skew.sample_fraction, seed=17)) if skew.sample_fraction < 1.0 else None
+
+    def with_file_order(rows: DataFrame) -> DataFrame:
+        # A number rising with the file name (a sort of the names alone); joined
+        # only when some sensor is hot enough to be split.
+        ids = RF.file_order_ids(files).withColumnRenamed("file_order", POSITION)
+        return rows.join(ids, "file_name")
+
     scored = ops.previous_value_delta(
-        ordered,
+        typed,
         keys=("id", "kind", "lane"),
         order=[F.col("file_name"), F.col("position")],
-        position=F.col("file_order"),
         skew=skew,
         stats_source=stats,
+        add_position=with_file_order,
     )
     null_s, null_d, null_l = F.lit(None).cast("string"), F.lit(None).cast("double"), F.lit(None).cast("long")
     reading = F.struct(

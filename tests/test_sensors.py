@@ -170,3 +170,15 @@ def test_sampled_or_superset_key_counts_keep_results_exact(spark, sf001):
     subset_plain = ops.previous_value_delta(subset, skew=None).select("seq", "prev", "delta")
     assert sampled.exceptAll(plain).count() == 0 and plain.exceptAll(sampled).count() == 0
     assert superset_counts.exceptAll(subset_plain).count() == 0 and subset_plain.exceptAll(superset_counts).count() == 0
+
+
+def test_file_alerts_split_hot_sensors_by_file_order_exactly(spark, sf001):
+    from orderly.plans import files as file_plans
+    from orderly.schemas import READING_FILES
+
+    files = spark.read.schema(READING_FILES).parquet(f"{sf001}/reading_files.parquet")
+    split = file_plans.alerts_and_quarantine(files, SkewPlan(hot_rows=100, piece_rows=40, max_hot_keys=5, sample_fraction=0.5))
+    plain = file_plans.alerts_and_quarantine(files, SkewPlan(hot_rows=10**12))
+    cols = ["sink", "file_name", "position", "emit_idx", "record_type", "id", "value", "delta", "line"]
+    a, b = split.select(*cols), plain.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -54,15 +54,21 @@ def integral_fields(schema: T.StructType) -> frozenset[str]:
 
 
 def _records(pdf: pd.DataFrame, ints: frozenset[str] = frozenset()) -> list[Record]:
-    """Rows as dicts of plain Python values: nulls as None, integer columns as int."""
-    out = []
-    for r in pdf.to_dict("records"):
-        rec = {k: _clean(v) for k, v in r.items()}
-        for k in ints:
-            if rec.get(k) is not None:
-                rec[k] = int(rec[k])
-        out.append(rec)
-    return out
+    """Rows as dicts of plain Python values: nulls as None, integer columns as int.
+
+    Nulls and integer columns are fixed per column (vectorized), not per value.
+    """
+    cols = {}
+    for name in pdf.columns:
+        col = pdf[name]
+        if name in ints:
+            cols[name] = [None if pd.isna(v) else int(v) for v in col.tolist()] if col.hasnans else col.tolist()
+        elif col.dtype.kind == "f":
+            cols[name] = col.astype(object).where(col.notna(), None).tolist()
+        else:
+            cols[name] = [_clean(v) for v in col.tolist()] if col.dtype == object else col.tolist()
+    names = list(cols)
+    return [dict(zip(names, row)) for row in zip(*cols.values())] if names else [{} for _ in range(len(pdf))]
 
 
 def _frame(rows: list[Record], schema: T.StructType) -> pd.DataFrame:

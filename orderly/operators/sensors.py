@@ -3,8 +3,8 @@
 The rule, per group of keys (sensor id and kind) in scan order:
 
 * ``prev`` is the latest earlier non-null value of the group.  By default a
-  stored ``0.0`` counts as "no value yet" (``zero_is_missing``), as the
-  original job's ``state or value`` did.
+  stored ``0.0`` counts as "no value yet" (``zero_is_missing``): a reading
+  after a zero is compared with itself.
 * ``delta = |prev - value|``; ``0.0`` when there is no prev; null for a row
   without a value.  A row without a value never changes the next row's prev.
 * An alert is raised when ``delta > threshold`` strictly.  It is emitted just

@@ -1,4 +1,4 @@
-"""Running totals: the original example, null handling, laws, and the hot-key split."""
+"""Running totals: a small known example, null handling, laws, and the hot-key split."""
 
 import random
 

@@ -1,4 +1,4 @@
-"""Jump alerts: the fixture from the original sample, edge cases, a sequential model, plans."""
+"""Jump alerts: an eight-reading sample with known lines, edge cases, a sequential model, plans."""
 
 import random
 

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderly.llm.repetition import quality
 from orderly.llm.token_counts import token_counts
 from orderly.llm.token_files import read_token_files, write_token_files
 from orderly.session import new_run_dir
@@ -31,3 +32,8 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "token-files")
     write_token_files(documents(spark, tables_dir), folder, tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return read_token_files(spark, folder)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length, symbol and repetition figures per document, and whether it is good enough to train on."""
+    return quality(documents(spark, tables_dir)).select("doc_id", "quality.*")

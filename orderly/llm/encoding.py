@@ -30,7 +30,10 @@ import pyarrow as pa
 from orderly.llm.words import Bytes
 
 #: Bytes encoded at a time: the batches are balanced by bytes, not by rows.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
+
+#: Distinct pieces in one call of a tokenizer library.
+CALL_PIECES = 10_000
 
 #: Visible ASCII characters, and first bytes of two-byte characters except combining marks.
 _VISIBLE = np.zeros(256, bool)
@@ -103,13 +106,21 @@ class Encoder:
             pieces = pa.LargeStringArray.from_buffers(
                 to - at, pa.py_buffer(edges[at : to + 1] - edges[at]), pa.py_buffer(data[edges[at] : edges[to]])
             ).dictionary_encode()
-            found = self._encode(pieces.dictionary.to_pylist())
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            sizes, ids = self._distinct(pieces.dictionary, keep_ids)
             which = pieces.indices.to_numpy(zero_copy_only=False)
-            ids = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())) if keep_ids else None
             yield owners[at:to], sizes[which], (np.cumsum(sizes) - sizes)[which], ids
             at = to
 
+    def _distinct(self, pieces: pa.Array, keep_ids: bool) -> tuple[np.ndarray, np.ndarray | None]:
+        """The token count of each piece, and the ids of all.  The libraries' results are large, so only some are held at a time."""
+        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        for at in range(0, len(pieces), CALL_PIECES):
+            found = self._encode(pieces.slice(at, CALL_PIECES).to_pylist())
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            if keep_ids:
+                ids.append(np.fromiter((i for some in found for i in some), np.uint32, int(sizes[-1].sum())))
+        return np.concatenate(sizes), np.concatenate(ids) if keep_ids else None
+
     def _pieces(self, texts: Bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes to encode, the edges of the pieces in them, and the text of each piece (empty texts have none)."""
         data, offsets = texts

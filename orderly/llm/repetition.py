@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from orderly.llm.words import IS_SPACE, Bytes, Words, find_words, sum_per_text, text_bytes, word_ids
+from orderly.llm.words import IS_SPACE, Bytes, Words, find_words, slices, sum_per_text, text_bytes, word_ids
 from orderly.session import ship_package
 
 
@@ -147,7 +147,7 @@ def quality(docs: DataFrame, rules: Rules = Rules(), text: str = "text") -> Data
     """
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, place):
             found = measure(batch.column(place), rules)
             column = pa.StructArray.from_arrays([pa.array(v) for v in found.values()], names=list(found))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], [*names, "quality"])

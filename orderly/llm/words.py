@@ -7,6 +7,7 @@ words are found on the column's bytes without making a Python string per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +54,20 @@ def text_bytes(texts: pa.Array) -> Bytes:
     return Bytes(data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, or of one row if its text is longer.
+
+    Work on a batch takes memory in proportion to its text, so this bounds a task's memory.
+    """
+    for batch in batches:
+        ends, at = text_bytes(batch.column(column)).offsets[1:], 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def find_words(texts: Bytes, lower: bool = False) -> Words:
     """All words in order of position; ``lower`` turns A to Z into lower case and leaves other letters alone."""
     data, offsets = texts

@@ -67,10 +67,8 @@ def linked(points: np.ndarray, radius: int) -> np.ndarray:
         before = label.copy()
         for a in range(0, len(points), rows):
             near = np.bitwise_count(points[a : a + rows, None] ^ points) <= radius
-            if before is not None and not (near.sum(axis=1) > 1).any():
-                continue
-            least = np.where(near, label, len(points)).min(axis=1)
-            label[a : a + rows] = least
+            if near.sum() > len(near):  # else each point is near itself only
+                label[a : a + rows] = np.where(near, label, len(points)).min(axis=1)
         label = label[label]
         if np.array_equal(label, before):
             return label

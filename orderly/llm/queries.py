@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderly.llm.near_duplicates import near_duplicates
 from orderly.llm.repetition import quality
 from orderly.llm.token_counts import token_counts
 from orderly.llm.token_files import read_token_files, write_token_files
@@ -37,3 +39,9 @@ def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length, symbol and repetition figures per document, and whether it is good enough to train on."""
     return quality(documents(spark, tables_dir)).select("doc_id", "quality.*")
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that are copies of each other but for a few words, for keeping one of each."""
+    found = near_duplicates(documents(spark, tables_dir), max_bits=3, shingle=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -21,11 +21,13 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from orderly.llm.words import Bytes
 
@@ -35,6 +37,9 @@ BATCH_BYTES = 8 << 20
 #: Distinct pieces in one call of a tokenizer library.
 CALL_PIECES = 10_000
 
+#: Distinct pieces that a process remembers; beyond that it starts anew.
+KNOWN_PIECES = 1_000_000
+
 #: Visible ASCII characters, and first bytes of two-byte characters except combining marks.
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = True
@@ -50,6 +55,18 @@ class Encoded(NamedTuple):
     counts: np.ndarray
 
 
+class Known(NamedTuple):
+    """Pieces encoded lately: their token counts, and where their ids start in ``ids``."""
+
+    pieces: pa.Array
+    sizes: np.ndarray
+    starts: np.ndarray
+    ids: np.ndarray
+
+
+_NOTHING = Known(pa.array([], pa.large_string()), *(np.zeros(0, t) for t in (np.int64, np.int64, np.uint32)))
+
+
 class Encoder:
     """A tokenizer file: ``.json`` for the tokenizers library, ``.model`` for sentencepiece.
 
@@ -61,6 +78,7 @@ class Encoder:
     def __init__(self, path: str):
         self.separators: bytes = b""
         self.drops_separator = False
+        self.known = _NOTHING
         if path.endswith(".model"):
             import sentencepiece
 
@@ -84,21 +102,22 @@ class Encoder:
     def counts(self, texts: Bytes) -> np.ndarray:
         """The number of tokens of each text."""
         counts = np.zeros(len(texts.offsets) - 1, np.int64)
-        for owners, lengths, _, _ in self._batches(texts):
-            counts += np.bincount(owners, lengths, len(counts)).astype(np.int64)
+        for owners, places in self._batches(texts):
+            counts += np.bincount(owners, self.known.sizes[places], len(counts)).astype(np.int64)
         return counts
 
     def encode(self, texts: Bytes) -> Encoded:
         """The token ids of each text."""
-        counts, parts = np.zeros(len(texts.offsets) - 1, np.int64), []
-        for owners, lengths, starts, ids in self._batches(texts, keep_ids=True):
-            counts += np.bincount(owners, lengths, len(counts)).astype(np.int64)
-            put = np.cumsum(lengths) - lengths
-            parts.append(ids[np.arange(lengths.sum()) + np.repeat(starts - put, lengths)])
-        return Encoded(np.concatenate(parts) if parts else np.zeros(0, np.uint32), counts)
-
-    def _batches(self, texts: Bytes, keep_ids: bool = False):
-        """Per batch of pieces: the text of each piece, its token count, and where its ids start in the last array."""
+        counts, parts = np.zeros(len(texts.offsets) - 1, np.int64), [np.zeros(0, np.uint32)]
+        for owners, places in self._batches(texts):
+            sizes = self.known.sizes[places]
+            counts += np.bincount(owners, sizes, len(counts)).astype(np.int64)
+            shift = self.known.starts[places] - (np.cumsum(sizes) - sizes)
+            parts.append(self.known.ids[np.arange(sizes.sum()) + np.repeat(shift, sizes)])
+        return Encoded(np.concatenate(parts), counts)
+
+    def _batches(self, texts: Bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per batch of pieces: the text of each piece, and its place among the known pieces."""
         data, edges, owners = self._pieces(texts)
         at = 0
         while at < len(owners):
@@ -106,20 +125,25 @@ class Encoder:
             pieces = pa.LargeStringArray.from_buffers(
                 to - at, pa.py_buffer(edges[at : to + 1] - edges[at]), pa.py_buffer(data[edges[at] : edges[to]])
             ).dictionary_encode()
-            sizes, ids = self._distinct(pieces.dictionary, keep_ids)
-            which = pieces.indices.to_numpy(zero_copy_only=False)
-            yield owners[at:to], sizes[which], (np.cumsum(sizes) - sizes)[which], ids
+            yield owners[at:to], self._learn(pieces.dictionary)[pieces.indices.to_numpy(zero_copy_only=False)]
             at = to
 
-    def _distinct(self, pieces: pa.Array, keep_ids: bool) -> tuple[np.ndarray, np.ndarray | None]:
-        """The token count of each piece, and the ids of all.  The libraries' results are large, so only some are held at a time."""
-        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
-        for at in range(0, len(pieces), CALL_PIECES):
-            found = self._encode(pieces.slice(at, CALL_PIECES).to_pylist())
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Encode the pieces not met lately, and give the place of each piece among the known ones."""
+        if len(self.known.pieces) > KNOWN_PIECES:
+            self.known = _NOTHING
+        places = pc.index_in(pieces, value_set=self.known.pieces)
+        new = pieces.filter(places.is_null())
+        known, sizes, ids = self.known, [self.known.sizes], [self.known.ids]
+        for at in range(0, len(new), CALL_PIECES):  # the libraries' results are large, so only some are held at a time
+            found = self._encode(new.slice(at, CALL_PIECES).to_pylist())
             sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-            if keep_ids:
-                ids.append(np.fromiter((i for some in found for i in some), np.uint32, int(sizes[-1].sum())))
-        return np.concatenate(sizes), np.concatenate(ids) if keep_ids else None
+            ids.append(np.fromiter((i for some in found for i in some), np.uint32, int(sizes[-1].sum())))
+        places = places.to_numpy(zero_copy_only=False)
+        places = np.where(np.isnan(places), len(known.pieces) + np.cumsum(np.isnan(places)) - 1, places).astype(np.int64)
+        all_sizes = np.concatenate(sizes)
+        self.known = Known(pa.concat_arrays([known.pieces, new]), all_sizes, np.cumsum(all_sizes) - all_sizes, np.concatenate(ids))
+        return places
 
     def _pieces(self, texts: Bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes to encode, the edges of the pieces in them, and the text of each piece (empty texts have none)."""

@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -16,8 +17,6 @@ from orderly.llm.token_files import SequenceFile, read_token_files, write_token_
 from orderly.llm.words import text_bytes
 from orderly.session import new_run_dir
 
-import pyarrow as pa
-
 #: Made-up texts with unusual white space, marks and special strings.
 ODD = [
     "", " ", "\n", "a", "a b", " a  b ", "a \n b", "  a \n b", "é ́e x", "<s> </s> <|endoftext|> a<|endoftext|> b",
@@ -46,6 +45,7 @@ def test_small_batches_change_nothing(tokenizers, monkeypatch):
     column, model = text_bytes(pa.array(ODD)), encoder(f"{tokenizers}/byte_bpe_50k.json")
     whole = model.encode(column)
     monkeypatch.setattr(encoding, "BATCH_BYTES", 7)
+    monkeypatch.setattr(encoding, "KNOWN_PIECES", 5)
     assert model.encode(column).ids.tolist() == whole.ids.tolist()
 
 

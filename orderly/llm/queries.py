@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderly.llm.mixing import copies
 from orderly.llm.near_duplicates import near_duplicates
 from orderly.llm.repetition import quality
 from orderly.llm.token_counts import token_counts
@@ -45,3 +46,10 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that are copies of each other but for a few words, for keeping one of each."""
     found = near_duplicates(documents(spark, tables_dir), max_bits=3, shingle=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A training mix of one and a half times the corpus, with a set weight per source: the words taken of each document."""
+    taken = copies(documents(spark, tables_dir), F.col("doc_id"))
+    words = (F.col("size") * F.col("copies")).alias("taken")
+    return taken.select(F.col("key").alias("doc_id"), "size", "source_size", "target", words, "copies")

@@ -29,7 +29,7 @@ from orderly.session import new_run_dir, ship_package
 WEIGHTS = (5, 2, 1)
 
 #: Texts in a group.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 
 
 def with_sizes(docs: DataFrame, text: str = "text", size: str = "size") -> DataFrame:

@@ -60,7 +60,7 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string")
 
 
-@pytest.mark.parametrize("group_rows", [20_000, 7])
+@pytest.mark.parametrize("group_rows", [2_000, 7])
 def test_mix_meets_targets(docs, monkeypatch, group_rows):
     monkeypatch.setattr(mixing, "GROUP_ROWS", group_rows)
     key = F.xxhash64("doc_id", "text")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from orderly.llm.mixing import copies
 from orderly.llm.near_duplicates import near_duplicates
 from orderly.llm.repetition import quality
+from orderly.llm.secrets import secrets
 from orderly.llm.token_counts import token_counts
 from orderly.llm.token_files import read_token_files, write_token_files
+from orderly.llm.toxicity import toxicity, train
 from orderly.session import new_run_dir
 from orderly.sources.tables import table_path
 
@@ -53,3 +55,31 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken = copies(documents(spark, tables_dir), F.col("doc_id"))
     words = (F.col("size") * F.col("copies")).alias("taken")
     return taken.select(F.col("key").alias("doc_id"), "size", "source_size", "target", words, "copies")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in documents, by kind and place, so that they can be masked before training."""
+    found = secrets(documents(spark, tables_dir).select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def count(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), digest, listed("secrets").alias("spans"))
+
+
+def held_out(parts: int):
+    """Whether a document is kept back from training: remainder 2 of the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == 2
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled documents that aren't held out."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
+    model = train(docs.join(labels.where(~held_out(4) & F.col("toxic").isNotNull()), "doc_id"))
+    return toxicity(docs.withColumn("held_out", held_out(4)), model)

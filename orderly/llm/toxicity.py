@@ -114,17 +114,18 @@ def _typical(table: list, sign: int, least: float) -> bytes:
     return b" " + b" ".join(bytes(k) for k in kept[::-1])
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", order: str = "doc_id") -> Model:
+def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", id: str = "doc_id") -> Model:
     """A model from texts labelled 1 (toxic) or 0; other labels are ignored.
 
     At most ``TRAINING_TEXTS`` texts of each label are used, picked by a hash of
-    ``order``.  If a label is missing, every text gets the share of toxic texts.
+    their id.  If a label is missing, every text gets the share of toxic texts.
     """
-    spark = labelled.sparkSession
-    ship_package(spark)
-    picked = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"), F.xxhash64(order).alias("order"))
-    samples = [picked.where(F.col("toxic") == y).orderBy("order").limit(TRAINING_TEXTS) for y in (0, 1)]
-    sample = samples[0].union(samples[1]).repartition(32, "order").persist()
+    ship_package(docs.sparkSession)
+    known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("toxic"), F.xxhash64(id).alias("order"))
+    picked = [known.where(F.col("toxic") == y).orderBy("order").limit(TRAINING_TEXTS) for y in (0, 1)]
+    picked = F.broadcast(picked[0].union(picked[1]))  # twice TRAINING_TEXTS rows at most
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    sample = texts.join(picked, "id").repartition(32, "order").persist()
     seen = sample.where("order % 2 = 0")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

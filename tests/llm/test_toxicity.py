@@ -23,14 +23,14 @@ def labelled(spark):
 
 
 def test_unseen_texts_are_told_apart(labelled):
-    model = train(labelled.where("doc_id % 4 <> 2"))
+    model = train(labelled, labelled.where("doc_id % 4 <> 2"))
     found = toxicity(labelled.where("doc_id % 4 = 2"), model).collect()
     assert sum(r.predicted == r.toxic for r in found) > 0.95 * len(found)
     assert all((r.score >= 0.3) == r.predicted and 0 <= r.score <= 1 for r in found)
 
 
 def test_odd_texts(spark, labelled):
-    model = train(labelled)
+    model = train(labelled, labelled)
     rows = [(1, None), (1, ""), (None, "x" * 100_000), (2, "  \n"), (3, "nitwit " * 30_000), (3, "nitwit " * 30_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "7 AS score", "'a' AS extra")
     found = toxicity(docs, model).collect()
@@ -40,7 +40,7 @@ def test_odd_texts(spark, labelled):
 
 
 def test_without_labels_every_text_scores_alike(spark, labelled):
-    model = train(labelled.where("toxic = 0"))
+    model = train(labelled, labelled.where("toxic = 0"))
     found = toxicity(labelled, model).collect()
     assert len({r.score for r in found}) == 1 and found[0].predicted == 0
-    assert 0 <= toxicity(labelled, train(labelled.limit(0))).first().score <= 1
+    assert 0 <= toxicity(labelled, train(labelled, labelled.limit(0))).first().score <= 1

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderly.llm.language_model import score
+from orderly.llm.leaks import leaks
 from orderly.llm.mixing import copies
 from orderly.llm.near_duplicates import near_duplicates
 from orderly.llm.repetition import quality
@@ -81,5 +83,18 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from the labelled documents that aren't held out."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
-    model = train(docs.join(labels.where(~held_out(4) & F.col("toxic").isNotNull()), "doc_id"))
+    model = train(docs, labels.where(~held_out(4)))
     return toxicity(docs.withColumn("held_out", held_out(4)), model)
+
+
+def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How predictable each document is, from the documents that aren't held out."""
+    docs = documents(spark, tables_dir)
+    found = score(docs, ~held_out(7))
+    return found.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain passages of the evaluation benchmark, and which."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return leaks(documents(spark, tables_dir), benchmark)

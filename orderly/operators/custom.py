@@ -25,10 +25,12 @@ import sys
 from typing import Any, Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderly.session import ship_package
 
@@ -81,13 +83,13 @@ def record_map(df: DataFrame, fn: Callable[[Record], Record], schema: T.StructTy
     out = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     ship_package(df.sparkSession)
 
-    ints = integral_fields(df.schema)
+    arrow = to_arrow_schema(out)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield _frame([fn(r) for r in _records(pdf, ints)], out)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([fn(r) for r in batch.to_pylist()], arrow)
 
-    return df.mapInPandas(run, out)
+    return df.mapInArrow(run, out)
 
 
 def flat_map(
@@ -109,16 +111,13 @@ def flat_map(
         return keyed_process(df, keys, order, _FlatMapFunction(fn, map_states or {}), out)
     ship_package(df.sparkSession)
 
-    ints = integral_fields(df.schema)
+    arrow = to_arrow_schema(out)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows: list[Record] = []
-            for r in _records(pdf, ints):
-                rows.extend(fn(r))
-            yield _frame(rows, out)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([o for r in batch.to_pylist() for o in fn(r)], arrow)
 
-    return df.mapInPandas(run, out)
+    return df.mapInArrow(run, out)
 
 
 class MapStateView:
@@ -200,23 +199,23 @@ def keyed_process(
     ship_package(df.sparkSession)
     keys = list(keys)
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    ints = integral_fields(df.schema)
+    arrow = to_arrow_schema(out)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current: tuple | None = None
         ctx: KeyContext | None = None
-        for pdf in batches:
+        for batch in batches:
             rows: list[Record] = []
-            for r in _records(pdf, ints):
+            for r in batch.to_pylist():
                 k = tuple(r[c] for c in keys)
                 if ctx is None or k != current:
                     current = k
                     ctx = KeyContext(k, {name: MapStateView() for name in fn.map_states})
                     fn.open(ctx)
                 rows.extend(fn.process(r, ctx))
-            yield _frame(rows, out)
+            yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    return ordered.mapInPandas(run, out)
+    return ordered.mapInArrow(run, out)
 
 
 def order_columns(order: Sequence[str | Column]) -> list[Column]:

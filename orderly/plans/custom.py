@@ -1,9 +1,4 @@
-"""Jobs written as callers' record functions instead of column expressions.
-
-They show the user-function surface on the sensor readings and double as
-checks: the keyed function below is the jump-alert rule written record by
-record with a named map state, and must agree with the native plan.
-"""
+"""Jobs written as callers' record functions instead of column expressions."""
 
 from __future__ import annotations
 
@@ -13,51 +8,34 @@ from typing import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderly.operators.custom import KeyContext, KeyedFunction, Record, flat_map, keyed_process, record_map
-from orderly.operators.sensors import ALERT_MESSAGE, THRESHOLD, sensor_line
 from orderly.sources.tables import sensor_readings
 
-EVENT_SCHEMA = (
-    "seq bigint, emit_idx int, record_type string, id string, kind string, value double, timestamp bigint, "
-    "message string, delta double"
-)
+RUN_SCHEMA = "seq bigint, id string, kind string, value double, rising bigint"
 READING_FIELDS = ("id", "kind", "value", "timestamp")
 
 
-class SensorJumpFunction(KeyedFunction):
-    """The jump-alert rule for one sensor, with a map state of last values by kind.
+class RisingRuns(KeyedFunction):
+    """How many readings in a row have risen, per kind of one sensor.
 
-    ``LUT`` maps kind -> last value.  The stored value counts as missing when
-    it is 0.0 (the ``or`` of the rule).  A reading without a value passes
-    through and leaves the state alone.
+    The first reading of a kind, and any that doesn't exceed the one before, starts at 0.
+    Readings without a value are left out.
     """
 
-    map_states = {"LUT": "double"}
-
-    def __init__(self, threshold: float = THRESHOLD, message: str = ALERT_MESSAGE) -> None:
-        self.threshold, self.message = threshold, message
+    map_states = {"latest": "double", "length": "bigint"}
 
-    def process(self, r: Record, ctx: KeyContext) -> Iterable[Record]:
-        lut = ctx.map_state("LUT")
-        value = r["value"]
-        reading = {**{k: r[k] for k in ("seq", *READING_FIELDS)}, "emit_idx": 1, "record_type": "reading"}
-        if value is None:
-            return [reading]
-        prev = lut.get(r["kind"]) or value
-        delta = abs(prev - value)
-        out = []
-        if delta > self.threshold:
-            out.append({"seq": r["seq"], "emit_idx": 0, "record_type": "alert", "id": r["id"], "value": value,
-                        "message": self.message, "delta": delta})
-        lut.put(r["kind"], value)
-        out.append(reading)
-        return out
+    def process(self, record: Record, ctx: KeyContext) -> Iterable[Record]:
+        kind, value = record["kind"], record["value"]
+        if value is not None:
+            latest, length = ctx.map_state("latest"), ctx.map_state("length")
+            rises = latest.contains(kind) and value > latest.get(kind)
+            length.put(kind, length.get(kind) + 1 if rises else 0)
+            latest.put(kind, value)
+            yield {"seq": record["seq"], "id": record["id"], "kind": kind, "value": value, "rising": length.get(kind)}
 
 
 def custom_keyed_process(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Jump alerts computed by a caller's keyed function keyed by sensor id, with map state per kind."""
-    df = sensor_readings(spark, tables_dir)
-    events = keyed_process(df, ["id"], ["seq"], SensorJumpFunction(), EVENT_SCHEMA)
-    return events.withColumn("line", sensor_line())
+    """For each reading, how long its sensor's values have been rising, for spotting drifts before they become alerts."""
+    return keyed_process(sensor_readings(spark, tables_dir), ["id"], ["seq"], RisingRuns(), RUN_SCHEMA)
 
 
 def python_text(v: object) -> str:

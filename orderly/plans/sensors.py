@@ -218,17 +218,18 @@ def alert_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_sensors(spark: SparkSession, tables_dir: str, stale_after_ms: int = STALE_AFTER_MS) -> DataFrame:
     """Sensor and kind pairs whose last reading is older than ``stale_after_ms`` before the newest one.
 
-    The last reading of a pair is its latest arrival with a timestamp; the
-    newest timestamp of the whole table is the clock.  Both are partial
+    The last reading of a pair is the one with the newest timestamp, whenever it
+    arrived; timestamps of 0 come from clock resets and don't count.  The newest
+    timestamp of the whole table is the clock.  Both are partial
     aggregates; the clock is one number, used as a literal.
     """
     df = sensor_readings(spark, tables_dir)
     clock = df.agg(F.max("timestamp")).first()[0]
     if clock is None:
         return spark.createDataFrame([], "id string, kind string, last_seq bigint, last_timestamp bigint, idle_ms bigint")
-    timed = F.when(F.col("timestamp").isNotNull(), F.col("seq"))
-    last = df.groupBy("id", "kind").agg(
-        F.max(timed).alias("last_seq"), F.max_by("timestamp", timed).alias("last_timestamp")
+    newest = F.max(F.when(F.col("timestamp") > 0, F.struct("timestamp", "seq")))
+    last = df.groupBy("id", "kind").agg(newest.alias("last")).select(
+        "id", "kind", F.col("last.seq").alias("last_seq"), F.col("last.timestamp").alias("last_timestamp")
     )
     idle = (F.lit(clock) - F.col("last_timestamp")).cast("long")
     return last.filter(F.col("last_seq").isNotNull()).select(
@@ -350,8 +351,8 @@ FROM d GROUP BY ALL
 STALE_SENSORS_SQL = """
 WITH c AS (SELECT max("timestamp") AS clock FROM sensor_readings),
 l AS (
-  SELECT id, kind, max(seq) FILTER (WHERE "timestamp" IS NOT NULL) AS last_seq,
-    arg_max("timestamp", seq) FILTER (WHERE "timestamp" IS NOT NULL) AS last_timestamp
+  SELECT id, kind, arg_max(seq, ("timestamp", seq)) FILTER (WHERE "timestamp" > 0) AS last_seq,
+    max("timestamp") FILTER (WHERE "timestamp" > 0) AS last_timestamp
   FROM sensor_readings GROUP BY id, kind)
 SELECT id, kind, last_seq, last_timestamp, CAST(clock - last_timestamp AS BIGINT) AS idle_ms
 FROM l, c WHERE last_seq IS NOT NULL AND clock - last_timestamp > 21600000

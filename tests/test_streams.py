@@ -64,13 +64,12 @@ def test_keyed_function_stream_equals_batch(spark, sf0001):
     run = run_root(spark, "keyed-fn")
 
     def job(stream):
-        events = keyed_process(stream, ["id"], ["seq"], custom.SensorJumpFunction(), custom.EVENT_SCHEMA)
+        events = keyed_process(stream, ["id"], ["seq"], custom.RisingRuns(), custom.RUN_SCHEMA)
         return events.writeStream.format("parquet").option("path", f"{run}/out")
 
     replay_in_stages(spark, table, ["seq"], "seq", schemas.SENSOR_READINGS, run, job, stages=2, files_per_stage=2)
-    got = spark.read.parquet(f"{run}/out")
-    native = ops.jump_alerts(table).select(*got.columns)
-    assert same(got.select(*got.columns), native)
+    batch = keyed_process(table, ["id"], ["seq"], custom.RisingRuns(), custom.RUN_SCHEMA)
+    assert same(spark.read.parquet(f"{run}/out"), batch)
 
 
 def test_stream_record_lookup_equals_batch(spark, sf0001):

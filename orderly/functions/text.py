@@ -49,6 +49,12 @@ def record_line(fields: Sequence[tuple[str, Column]], sep: str = PAIR_SEP) -> Co
     return F.concat_ws(sep, *[field_pair(n, c) for n, c in fields])
 
 
+def pair_line(key: Column, value: Column) -> Column:
+    """``('key', value)``; nulls are written as ``None``, and the key is not escaped."""
+    quoted = F.coalesce(F.concat(F.lit("'"), key, F.lit("'")), F.lit("None"))
+    return F.concat(F.lit("("), quoted, F.lit(", "), F.coalesce(value.cast("string"), F.lit("None")), F.lit(")"))
+
+
 def map_line(msg: Column, sep: str = PAIR_SEP) -> Column:
     """``tag=value`` entries of a string map, in stored entry order.
 

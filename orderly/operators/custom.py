@@ -75,7 +75,7 @@ def _records(pdf: pd.DataFrame, ints: frozenset[str] = frozenset()) -> list[Reco
 
 def _frame(rows: list[Record], schema: T.StructType) -> pd.DataFrame:
     names = schema.fieldNames()
-    return pd.DataFrame([[r.get(n) for n in names] for r in rows], columns=names)
+    return pd.DataFrame([[r.get(n) for n in names] for r in rows], columns=names, dtype=object)
 
 
 def record_map(df: DataFrame, fn: Callable[[Record], Record], schema: T.StructType | str) -> DataFrame:

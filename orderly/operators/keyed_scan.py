@@ -9,13 +9,12 @@ key to one task, and a single sensor or account may hold a third of the data.
 ``ordered_scan`` keeps the window plan for ordinary keys and splits hot keys:
 
 1. A cheap per-key count (partial aggregation, so no key is ever gathered)
-   finds the keys with more than ``hot_rows`` rows.  At most ``max_hot_keys``
-   of the largest are split; the list is therefore bounded.  It is computed
-   first, as one small job: with no hot key the plan is the plain window
-   (one scan); otherwise the list enters the plan as a broadcast literal.
-   Keys beyond the bound simply stay whole, which is exact, only slower.
-2. A hot key's rows are cut into pieces of about ``piece_rows`` rows by
-   ranges of a numeric *position* that rises with the scan order.
+   finds the keys with more than ``hot_rows`` rows: at most one for every
+   ``hot_rows`` rows of the input, which bounds the list.  It is computed first,
+   as one small job: with no hot key the plan is the plain window (one scan).
+2. A hot key's rows are cut into pieces of about ``piece_rows`` rows at
+   approximate quantiles of a numeric *position* that rises with the scan
+   order, so a few outlying positions don't make the pieces uneven.
 3. Each piece is summarised (its sum, or its last set value), and a small
    window over the pieces of a key gives each piece its *carry*: the aggregate
    of all earlier pieces.
@@ -29,6 +28,7 @@ the one-task window exactly.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Callable, Sequence
 
@@ -46,10 +46,15 @@ class SkewPlan:
 
     hot_rows: int = 2_000_000
     piece_rows: int = 500_000
-    max_hot_keys: int = 10_000
     # Fraction of rows the key statistics are computed from (1.0: all rows).
     sample_fraction: float = 1.0
 
+    @classmethod
+    def by_share(cls, rows: int, share: float) -> SkewPlan:
+        """Split every key that has over ``share`` of all ``rows`` into pieces of that size, or the default size if smaller."""
+        part = max(1, int(rows * share))
+        return cls(min(cls.hot_rows, part), min(cls.piece_rows, part))
+
 
 DEFAULT_SKEW = SkewPlan()
 
@@ -72,57 +77,45 @@ def _keyed_cols(keys: Sequence[str]) -> list[Column]:
     return [F.col(k) for k in keys]
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], position: Column, skew: SkewPlan) -> DataFrame:
-    """The largest keys above ``skew.hot_rows`` rows, with their position range.
+def hot_keys(df: DataFrame, keys: Sequence[str], skew: SkewPlan) -> DataFrame:
+    """The keys with more than ``skew.hot_rows`` rows, and their number of rows ``_n``.
 
     ``df`` holds the rows to count, already sampled at ``skew.sample_fraction``
-    (counts are scaled back up).  Bounded to ``skew.max_hot_keys`` rows, so it
-    is safe to broadcast.
+    (counts are scaled back up).
     """
-    scale = 1.0 / skew.sample_fraction
-    stats = (
-        df.select(*_keyed_cols(keys), position.alias("_pos"))
-        .groupBy(*keys)
-        .agg((F.count(F.lit(1)) * F.lit(scale)).alias("_n"), F.min("_pos").alias("_lo"), F.max("_pos").alias("_hi"))
-    )
-    hot = stats.filter(F.col("_n") > F.lit(skew.hot_rows)).orderBy(F.desc("_n")).limit(skew.max_hot_keys)
-    return hot.select(
-        *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)],
-        F.col("_lo"),
-        F.col("_hi"),
-        F.ceil(F.col("_n") / F.lit(skew.piece_rows)).cast("long").alias("_pieces"),
-    )
+    counts = df.groupBy(*keys).agg((F.count(F.lit(1)) / F.lit(skew.sample_fraction)).alias("_n"))
+    return counts.filter(F.col("_n") > F.lit(skew.hot_rows))
 
 
-def hot_key_names(df: DataFrame, keys: Sequence[str], skew: SkewPlan) -> DataFrame:
-    """The hot keys alone (no positions): at most ``skew.max_hot_keys`` rows."""
-    scale = 1.0 / skew.sample_fraction
-    counts = df.groupBy(*keys).agg((F.count(F.lit(1)) * F.lit(scale)).alias("_n"))
-    return counts.filter(F.col("_n") > F.lit(skew.hot_rows)).orderBy(F.desc("_n")).limit(skew.max_hot_keys).select(*keys)
+def _join_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame, how: str) -> DataFrame:
+    """Join the short list of hot keys, nulls equal to nulls; its key columns are dropped."""
+    renamed = hot.withColumnsRenamed({k: f"_hk{i}" for i, k in enumerate(keys)})
+    cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
+    return df.join(F.broadcast(renamed), cond, how).drop(*[f"_hk{i}" for i in range(len(keys))])
 
 
-def assign_pieces(df: DataFrame, keys: Sequence[str], position: Column, hot: DataFrame) -> DataFrame:
-    """Add ``_piece``: 0 for ordinary keys, a position range index for the ``hot`` keys.
+def position_cuts(df: DataFrame, keys: Sequence[str], position: Column, hot: DataFrame, pieces: int) -> DataFrame:
+    """Per hot key, the positions ``_cuts`` (ascending) that divide its rows into ``pieces`` equal parts."""
+    shares = [i / pieces for i in range(1, pieces)]
+    rows = _join_hot(df.withColumn("_pos", position), keys, hot.select(*keys), "left_semi")
+    return rows.groupBy(*keys).agg(F.percentile_approx("_pos", shares, max(10_000, 20 * pieces)).alias("_cuts"))
+
+
+def assign_pieces(df: DataFrame, keys: Sequence[str], position: Column, cuts: DataFrame, pieces: int) -> DataFrame:
+    """Add ``_piece``: 0 for ordinary keys, the number of cuts below the row's position for hot ones.
 
     Rows whose position is null sort after all others, so they get the last
-    piece of their key.  Indexes are clamped to the key's pieces, so the cut is
-    monotone in position whatever rows the range came from: statistics from a
-    sample or a superset of the rows only change how even the pieces are.
+    piece of their key.  The piece never falls as the position rises, whatever rows the cuts
+    came from: statistics from a sample or a superset of the rows only change how even the pieces are.
     """
-    hot = F.broadcast(hot)
-    cond = [F.col(k).eqNullSafe(F.col(f"_hk{i}")) for i, k in enumerate(keys)]
-    joined = df.withColumn("_pos", position).join(hot, cond, "left")
-    span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-    idx = F.floor((F.col("_pos") - F.col("_lo")).cast("double") / span * F.col("_pieces")).cast("long")
-    piece = (
-        F.when(F.col("_pieces").isNull(), F.lit(0))
-        .when(F.col("_pos").isNull(), F.col("_pieces"))
-        .otherwise(F.greatest(F.lit(0), F.least(idx, F.col("_pieces") - F.lit(1))))
-    ).cast("long")
-    hot_cols = [f"_hk{i}" for i in range(len(keys))]
-    return joined.withColumn(PIECE, piece).withColumn("_hot", F.col("_pieces").isNotNull()).drop(
-        *hot_cols, "_lo", "_hi", "_pieces", "_pos"
+    joined = _join_hot(df.withColumn("_pos", position), keys, cuts, "left")
+    # Binary search: add each power of two while the cut there is still below the position.
+    steps = F.array(*[F.lit(2**i) for i in reversed(range(pieces.bit_length()))])
+    below = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get("_cuts", at + step - 1) < F.col("_pos"), at + step).otherwise(at)
     )
+    piece = F.when(F.col("_cuts").isNull(), 0).when(F.col("_pos").isNull(), F.size("_cuts") + 1).otherwise(below)
+    return joined.withColumn(PIECE, piece).withColumn("_hot", F.col("_cuts").isNotNull()).drop("_cuts", "_pos")
 
 
 def _piece_summary(agg: ScanAgg, order: Sequence[Column]) -> Column:
@@ -175,32 +168,29 @@ def ordered_scan(
     for a in aggs:
         staged = staged.withColumn(f"_in_{a.name}", a.value)
 
-    hot_rows: list = []
-    names: list = []
+    hot = None
     if skew is not None and (position is not None or add_position is not None):
         counted = stats_source
         if counted is None:
             counted = df if skew.sample_fraction >= 1.0 else df.sample(skew.sample_fraction, seed=17)
-        if add_position is not None:
-            names = hot_key_names(counted, keys, skew).collect()
-            if names:
-                hot_names = df.sparkSession.createDataFrame(names, counted.select(*keys).schema)
-                cond = [counted[k].eqNullSafe(hot_names[k]) for k in keys]
-                counted = add_position(counted.join(F.broadcast(hot_names), cond, "left_semi"))
-                position = F.col(POSITION)
-                staged = add_position(staged)
-        if position is not None:
-            hot_plan = hot_keys(counted, keys, position, skew)
-            hot_rows = hot_plan.collect()
-    if not hot_rows:
+        found = hot_keys(counted, keys, skew)
+        names = found.collect()
+        hot = df.sparkSession.createDataFrame(names, found.schema) if names else None
+    if hot is None:
         w = Window.partitionBy(*keys).orderBy(*order)
         out = staged
         for a in aggs:
             out = out.withColumn(a.name, _window_agg(a, w))
         return out.drop(*[f"_in_{a.name}" for a in aggs])
 
-    hot = df.sparkSession.createDataFrame(hot_rows, hot_plan.schema)
-    pieces = assign_pieces(staged, keys, position, hot)
+    if add_position is not None:
+        position = F.col(POSITION)
+        counted = add_position(_join_hot(counted, keys, hot.select(*keys), "left_semi"))
+        staged = add_position(staged)
+    parts = max(2, math.ceil(max(r["_n"] for r in names) / skew.piece_rows))
+    cuts = position_cuts(counted, keys, position, hot, parts)
+    cuts = df.sparkSession.createDataFrame(cuts.collect(), cuts.schema)
+    pieces = assign_pieces(staged, keys, position, cuts, parts)
     summary = (
         pieces.filter(F.col("_hot"))
         .groupBy(*keys, PIECE)

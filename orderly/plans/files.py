@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly.functions import payloads as J
 from orderly.operators import sensors as ops
-from orderly.operators.keyed_scan import POSITION, SkewPlan
-from orderly.sinks.files import write_partitioned_in_one_job
+from orderly.operators.keyed_scan import DEFAULT_SKEW, POSITION, SkewPlan
+from orderly.sinks.files import write_and_read_back, write_partitioned_in_one_job
 from orderly.session import new_run_dir
 from orderly.sources import reading_files as RF
 from orderly.sources.tables import reading_files
@@ -37,113 +39,34 @@ def reading_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RF.file_problems(reading_files(spark, tables_dir)).select("file_name", "position", "reason")
 
 
-def file_alerts(files: DataFrame) -> DataFrame:
-    """Jump alerts over the readings of files in (file name, array position) order.
+def file_alerts(readings: DataFrame, skew: SkewPlan = DEFAULT_SKEW) -> DataFrame:
+    """Jump alerts over readings of files in (file name, array position) order.
 
     On a stream, keyed state carries each sensor's previous value from file to
-    file and batch to batch.  In batch, see ``alerts_and_quarantine``.
-    """
-    if files.isStreaming:
-        events = ops.jump_alerts(
-            RF.file_readings(files), order=[F.col("file_name"), F.col("position")], carry=("file_name", "position")
-        )
-        return events.select(*FILE_EVENT_COLUMNS)
-    return alerts_and_quarantine(files).filter(F.col("sink") == F.lit("events")).select(*FILE_EVENT_COLUMNS)
-
-
-def typed_files(files: DataFrame) -> DataFrame:
-    """Files parsed once into reading rows, plus one row per unparsable file.
-
-    Readings get lane 0 and are keyed by (id, kind); each unparsable file gets
-    a lane of its own, so quarantined bodies spread over all tasks.  Only
-    unparsable bodies travel on; parsed bodies are dropped before their
-    elements are exploded.
+    file and batch to batch.
     """
-    parsed = RF.parsed_files(files)
-    bad = RF.not_an_array()
-    rows = parsed.select(
-        "file_name",
-        bad.alias("_bad"),
-        F.when(bad, F.col("body")).alias("body"),
-        F.posexplode_outer("_items").alias("position", "_e"),
-    ).filter(F.col("_bad") | J.is_object(F.col("_e")))
-    fields = J.reading_struct(F.col("_e"))
-    typed = rows.select(
-        "file_name",
-        F.col("position").cast("int").alias("position"),
-        "body",
-        "_bad",
-        F.when(~F.col("_bad"), fields["id"]).alias("id"),
-        F.when(~F.col("_bad"), fields["kind"]).alias("kind"),
-        F.when(~F.col("_bad"), fields["value"]).alias("value"),
-        F.when(~F.col("_bad"), fields["timestamp"]).alias("timestamp"),
-        F.when(F.col("_bad"), F.xxhash64("file_name")).otherwise(F.lit(0)).alias("lane"),
-    )
-    return typed
-
-
-# Keys are counted on a 1% sample of the files, parsed the same way.
-SAMPLED_SKEW = SkewPlan(sample_fraction=0.01)
-
 
-def alerts_and_quarantine(files: DataFrame, skew: SkewPlan = SAMPLED_SKEW) -> DataFrame:
-    """One pass over the files: readings get jump alerts, unparsable files go to quarantine.
-
-    Each body is parsed once (see ``typed_files``); one generator emits the
-    alert and reading records (``sink`` = ``events``) or the quarantined file
-    (``sink`` = ``quarantine``).
-    """
-    typed = typed_files(files)
-    stats = typed_files(files.sample(skew.sample_fraction, seed=17)) if skew.sample_fraction < 1.0 else None
-
-    def with_file_order(rows: DataFrame) -> DataFrame:
-        # A number rising with the file name (a sort of the names alone); joined
-        # only when some sensor is hot enough to be split.
-        ids = RF.file_order_ids(files).withColumnRenamed("file_order", POSITION)
-        return rows.join(ids, "file_name")
+    @cache
+    def file_order() -> DataFrame:
+        # Numbers that rise with the file name; made only if some sensor is hot enough to be split.
+        ids = RF.file_order_ids(readings).withColumnRenamed("file_order", POSITION)
+        return write_and_read_back(ids, new_run_dir(readings.sparkSession, "file-order"))
 
     scored = ops.previous_value_delta(
-        typed,
-        keys=("id", "kind", "lane"),
+        readings,
         order=[F.col("file_name"), F.col("position")],
         skew=skew,
-        stats_source=stats,
-        add_position=with_file_order,
-    )
-    null_s, null_d, null_l = F.lit(None).cast("string"), F.lit(None).cast("double"), F.lit(None).cast("long")
-    reading = F.struct(
-        F.lit("events").alias("sink"), F.lit(1).alias("emit_idx"), F.lit("reading").alias("record_type"),
-        F.col("id"), F.col("kind"), F.col("value"), F.col("timestamp"), null_s.alias("message"), null_d.alias("delta"),
-        null_s.alias("body"),
+        add_position=lambda rows: rows.join(file_order(), "file_name"),
     )
-    alert = F.struct(
-        F.lit("events").alias("sink"), F.lit(0).alias("emit_idx"), F.lit("alert").alias("record_type"),
-        F.col("id"), null_s.alias("kind"), F.col("value"), null_l.alias("timestamp"),
-        F.lit(ops.ALERT_MESSAGE).alias("message"), F.col("delta"), null_s.alias("body"),
-    )
-    quarantine = F.struct(
-        F.lit("quarantine").alias("sink"), F.lit(None).cast("int").alias("emit_idx"),
-        F.lit("unparsable").alias("record_type"), null_s.alias("id"), null_s.alias("kind"), null_d.alias("value"),
-        null_l.alias("timestamp"), null_s.alias("message"), null_d.alias("delta"), F.col("body"),
-    )
-    rows_out = F.when(F.col("_bad"), F.array(quarantine)).otherwise(F.array(F.when(ops.alert_flag(), alert), reading))
-    out = scored.select(
-        "file_name",
-        F.when(~F.col("_bad"), F.col("position")).alias("position"),
-        F.inline(F.filter(rows_out, lambda r: r.isNotNull())),
-    )
-    return out.withColumn("line", F.when(F.col("sink") == F.lit("events"), ops.sensor_line()))
+    return ops.emit_alerts(scored, ["file_name", "position"]).select(*FILE_EVENT_COLUMNS)
 
 
 def sensor_file_alerts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read files in array order, quarantine the unparsable ones, and raise jump alerts with text lines.
 
-    One scan and one parse of every body feed both sinks, written in one job.
+    One scan and one parse write readings and quarantined files; the alerts are computed from the readings.
     """
-    files = reading_files(spark, tables_dir)
-    target = out_dir or new_run_dir(spark, "sensor-file-alerts")
-    written = write_partitioned_in_one_job(alerts_and_quarantine(files), target, "sink")
-    return written.filter(F.col("sink") == F.lit("events")).select(*FILE_EVENT_COLUMNS)
+    return file_alerts(reading_file_flatten(spark, tables_dir, out_dir))
 
 
 # DuckDB statements of what the jobs above return, as independent checks.
@@ -194,8 +117,8 @@ reasons AS (
   SELECT file_name, position, unnest(list_filter([
     CASE WHEN NOT (json_type(e) = 'OBJECT' AND coalesce(json_type(e, '$.id') = 'VARCHAR', false)
                    AND coalesce(json_type(e, '$.kind') = 'VARCHAR', false)) THEN 'missing_key' END,
-    CASE WHEN NOT coalesce(json_type(e, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false) THEN 'bad_value' END,
-    CASE WHEN NOT coalesce(json_type(e, '$.timestamp') IN ('BIGINT', 'UBIGINT'), false) THEN 'bad_timestamp' END],
+    CASE WHEN json_type(e) = 'OBJECT' AND NOT coalesce(json_type(e, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), false) THEN 'bad_value' END,
+    CASE WHEN json_type(e) = 'OBJECT' AND NOT coalesce(json_type(e, '$.timestamp') IN ('BIGINT', 'UBIGINT'), false) THEN 'bad_timestamp' END],
     lambda x: x IS NOT NULL)) AS reason
   FROM e)
 SELECT file_name, NULL::INTEGER AS position, 'unparsable' AS reason FROM f WHERE NOT ok

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from orderly.functions.text import record_line
 from orderly.operators import sensors as ops
 from orderly.operators.dedup import first_arrivals
+from orderly.operators.keyed_scan import SkewPlan
 from orderly.operators.sketches import approx_distinct, approx_quantiles
 from orderly.sinks.files import write_and_read_back, write_partitioned_in_one_job
 from orderly.session import new_run_dir
-from orderly.sources.tables import sensor_readings
+from orderly.sources.tables import read_table, sensor_readings
 
 EVENT_COLUMNS = ["seq", "emit_idx", "record_type", "id", "kind", "value", "timestamp", "message", "delta", "line"]
 
@@ -27,6 +28,16 @@ def sensor_jump_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.jump_alerts(sensor_readings(spark, tables_dir)).select(*EVENT_COLUMNS)
 
 
+def sensor_alerts_hot_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jump alerts on readings that come from one sensor for a large part.
+
+    A sensor with over a sixteenth of the readings is split into pieces of at most that size,
+    so no task handles the whole history of a dominant one.
+    """
+    readings = read_table(spark, tables_dir, "hub_readings")
+    return ops.jump_alerts(readings, skew=SkewPlan.by_share(readings.count(), 1 / 16)).select(*EVENT_COLUMNS)
+
+
 def sensor_alerts_zero_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The jump-alert job with a stored 0.0 treated as a real previous value."""
     return ops.jump_alerts(sensor_readings(spark, tables_dir), zero_is_missing=False).select(*EVENT_COLUMNS)

@@ -1,10 +1,8 @@
 """Streaming jobs: the keyed jobs run on input read as a stream.
 
-Every job replays its stored table as an ordered stream of files (see
-``orderly.sources.replay``) - in production the same job reads the live
-source instead - runs to the end of the input with a checkpoint, and, where
-the job is about surviving restarts, is stopped after the first part of the
-input and restarted on the same checkpoint for the rest.  Results are written
+Every job replays its stored table as a stream of files, slice after slice
+(see ``orderly.streaming.runner.replay``); in production the same job reads the live
+source instead.  Each slice is one micro-batch of a run that resumes from the checkpoint.  Results are written
 to a file sink (exactly once, through its commit log) and read back.
 """
 
@@ -14,18 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly import schemas
-from orderly.functions.text import map_line
+from orderly.functions.text import map_line, pair_line
 from orderly.operators import lookup as L
 from orderly.operators import sensors as ops
 from orderly.operators.totals import running_sum
 from orderly.plans import kafka as kafka_plans
 from orderly.plans.files import FILE_EVENT_COLUMNS, file_alerts
-from orderly.plans.kinesis import ARRIVAL_ORDER, parsed_records
+from orderly.plans.kinesis import arrival_order, arrival_position, parsed_records
 from orderly.plans.sensors import EVENT_COLUMNS
 from orderly.session import new_run_dir
+from orderly.sinks.console import print_stream
 from orderly.sources import reading_files as RF
 from orderly.sources.tables import kafka_records, keyed_counts, kinesis_records, reading_files, sensor_readings, tag_messages
-from orderly.streaming.runner import replay_in_stages, replay_parts
+from orderly.streaming.runner import replay
 
 
 def _file_sink(df: DataFrame, path: str, partition_by: str | None = None):
@@ -33,7 +32,7 @@ def _file_sink(df: DataFrame, path: str, partition_by: str | None = None):
     return writer.partitionBy(partition_by) if partition_by else writer
 
 
-def sensor_alerts_stream(spark: SparkSession, tables_dir: str, stages: int = 1, files_per_stage: int = 2) -> DataFrame:
+def sensor_alerts_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
     """Jump alerts over readings read as a stream; per-sensor state kept across micro-batches."""
     run = new_run_dir(spark, "sensor-alerts-stream")
     out = f"{run}/output"
@@ -41,17 +40,16 @@ def sensor_alerts_stream(spark: SparkSession, tables_dir: str, stages: int = 1,
     def job(stream: DataFrame):
         return _file_sink(ops.jump_alerts(stream).select(*EVENT_COLUMNS), out)
 
-    replay_in_stages(spark, sensor_readings(spark, tables_dir), ["seq"], "seq", schemas.SENSOR_READINGS, run, job,
-                     stages=stages, files_per_stage=files_per_stage)
+    replay(spark, sensor_readings(spark, tables_dir), "seq", schemas.SENSOR_READINGS, run, job, parts)
     return spark.read.schema(schemas.SENSOR_EVENTS).parquet(out)
 
 
 def sensor_alerts_stream_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The streaming alert job stopped midway and restarted from its checkpoint."""
-    return sensor_alerts_stream(spark, tables_dir, stages=2, files_per_stage=2)
+    """The streaming alert job stopped twice and restarted from its checkpoint."""
+    return sensor_alerts_stream(spark, tables_dir, parts=3)
 
 
-def running_total_stream(spark: SparkSession, tables_dir: str, stages: int = 2) -> DataFrame:
+def running_total_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
     """Running totals over keyed integers read as a stream, stopped and restarted once."""
     run = new_run_dir(spark, "running-total-stream")
     out = f"{run}/output"
@@ -59,7 +57,7 @@ def running_total_stream(spark: SparkSession, tables_dir: str, stages: int = 2)
     def job(stream: DataFrame):
         return _file_sink(running_sum(stream, ["key"], value="n", out="total").select("seq", "key", "total"), out)
 
-    replay_in_stages(spark, keyed_counts(spark, tables_dir), ["seq"], "seq", schemas.KEYED_COUNTS, run, job, stages=stages)
+    replay(spark, keyed_counts(spark, tables_dir), "seq", schemas.KEYED_COUNTS, run, job, parts)
     return spark.read.schema("seq bigint, key string, total bigint").parquet(out)
 
 
@@ -73,12 +71,11 @@ def _tag_lookup_job(out: str):
     return job
 
 
-def run_tag_lookup_stream(spark: SparkSession, tables_dir: str, stages: int = 2) -> tuple[str, str]:
+def run_tag_lookup_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> tuple[str, str]:
     """Run the streaming lookup to the end; return (output folder, checkpoint folder)."""
     run = new_run_dir(spark, "tag-lookup-stream")
     out = f"{run}/output"
-    replay_in_stages(spark, tag_messages(spark, tables_dir), ["seq"], "seq", schemas.TAG_MESSAGES, run,
-                     _tag_lookup_job(out), stages=stages)
+    replay(spark, tag_messages(spark, tables_dir), "seq", schemas.TAG_MESSAGES, run, _tag_lookup_job(out), parts)
     return out, f"{run}/checkpoint"
 
 
@@ -97,74 +94,79 @@ def lookup_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def kinesis_tag_lookup_stream(spark: SparkSession, tables_dir: str, stages: int = 2) -> DataFrame:
+def kinesis_tag_lookup_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
     """Tag lines read as a stream, parsed, and looked up per sender with state across batches."""
     run = new_run_dir(spark, "kinesis-lookup-stream")
     out = f"{run}/output"
-    order = [F.col(c) for c in ARRIVAL_ORDER]
 
     def job(stream: DataFrame):
         parsed = parsed_records(stream)
         keyed = parsed.withColumn("key", L.tag("msg", L.KEY_TAG)).withColumn("msg_type", L.tag("msg", L.TYPE_TAG))
         looked = L.lookup_as_of(keyed.select("shard_id", "sequence_number", "approximate_arrival_timestamp", "msg",
-                                             "key", "msg_type", "malformed"), order=order)
+                                             "key", "msg_type", "malformed"), order=arrival_order())
         return _file_sink(looked.select("shard_id", "sequence_number", "key", "msg_type", "lookup", "malformed"), out)
 
-    replay_in_stages(spark, kinesis_records(spark, tables_dir), list(ARRIVAL_ORDER),
-                     F.unix_micros("approximate_arrival_timestamp"), schemas.KINESIS_RECORDS, run, job, stages=stages)
+    replay(spark, kinesis_records(spark, tables_dir), arrival_position(), schemas.KINESIS_RECORDS, run, job, parts)
     return spark.read.schema(
         "shard_id string, sequence_number string, key string, msg_type string, lookup string, malformed boolean"
     ).parquet(out)
 
 
-def kafka_sensor_alerts_stream(spark: SparkSession, tables_dir: str, stages: int = 2) -> DataFrame:
-    """Readings decoded from the raw topic as a stream, with jump alerts; non-readings quarantined."""
+def kafka_sensor_alerts_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
+    """Readings decoded from the raw topic as a stream, with jump alerts; other payloads are quarantined whole."""
     run = new_run_dir(spark, "kafka-alerts-stream")
     out = f"{run}/output"
 
     def job(stream: DataFrame):
-        records = stream.filter(F.col("topic") == F.lit(kafka_plans.READINGS_TOPIC))
-        events = kafka_plans.readings_alerts(kafka_plans.single_readings(records)).withColumn("sink", F.lit("events"))
-        rejects = kafka_plans.classified(records).filter(F.col("kind") != F.lit("reading"))
-        quarantine = rejects.select("partition", "offset", F.col("kind").alias("record_type"), F.lit("quarantine").alias("sink"))
-        both = events.unionByName(quarantine, allowMissingColumns=True)
-        return _file_sink(both, out, "sink")
+        typed = kafka_plans.readings_and_quarantine(stream.filter(F.col("topic") == F.lit(kafka_plans.READINGS_TOPIC)))
+        readings = typed.filter(F.col("sink") == F.lit("readings"))
+        events = kafka_plans.readings_alerts(readings).withColumn("sink", F.lit("events"))
+        quarantine = typed.filter(F.col("sink") == F.lit("quarantine")).select(
+            "sink", "partition", "offset", "payload_kind", "payload"
+        )
+        return _file_sink(events.unionByName(quarantine, allowMissingColumns=True), out, "sink")
 
-    order = ["timestamp", "partition", "offset"]
-    replay_in_stages(spark, kafka_records(spark, tables_dir), order, F.unix_micros("timestamp"),
-                     schemas.KAFKA_RECORDS, run, job, stages=stages)
-    result = spark.read.parquet(out)
-    return result.filter(F.col("sink") == F.lit("events")).select(*kafka_plans.ALERT_COLUMNS)
+    replay(spark, kafka_records(spark, tables_dir), F.unix_micros("timestamp"), schemas.KAFKA_RECORDS, run, job, parts)
+    return spark.read.parquet(f"{out}/sink=events").select(*kafka_plans.ALERT_COLUMNS)
 
 
-def file_stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reading files picked up as a stream in name order; alert state carried across files and batches.
+def run_file_stream(spark: SparkSession, tables_dir: str) -> str:
+    """Run the alert job over reading files that arrive in name order, with a stop halfway; return its output folder.
 
-    The files arrive in two parts (names up to the median, then the rest) with
-    a stop and restart in between; unparsable files go to the quarantine sink.
+    The folder has two tables: the readings with their alerts (``sink=events``) and the
+    problems found on the way (``sink=quarantine``).
     """
     run = new_run_dir(spark, "file-stream-alerts")
     out = f"{run}/output"
 
     def job(stream: DataFrame):
-        events = file_alerts(stream).withColumn("sink", F.lit("events"))
-        quarantine = RF.quarantined_files(stream).select("file_name", F.lit("quarantine").alias("sink"))
-        return _file_sink(events.unionByName(quarantine, allowMissingColumns=True), out, "sink")
+        events = file_alerts(RF.file_readings(stream)).withColumn("sink", F.lit("events"))
+        problems = RF.file_problems(stream).withColumn("sink", F.lit("quarantine"))
+        return _file_sink(events.unionByName(problems, allowMissingColumns=True), out, "sink")
 
-    files = reading_files(spark, tables_dir)
-    parts = split_by_name(files, "file_name")
-    replay_parts(spark, parts, ["file_name"], schemas.READING_FILES, run, job, files_per_stage=2)
-    result = spark.read.parquet(out)
-    return result.filter(F.col("sink") == F.lit("events")).select(*FILE_EVENT_COLUMNS)
+    replay(spark, reading_files(spark, tables_dir), "file_name", schemas.READING_FILES, run, job)
+    return out
 
 
-def split_by_name(df: DataFrame, column: str) -> list[DataFrame]:
-    """Two parts of ``df``: rows up to the median value of ``column``, and the rest.
+def file_stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading files picked up as a stream in name order; alert state carried across files and batches."""
+    events = spark.read.parquet(run_file_stream(spark, tables_dir)).filter(F.col("sink") == F.lit("events"))
+    return events.select(*FILE_EVENT_COLUMNS)
 
-    The median comes from a sort with an offset, a one-row result.
-    """
-    n = df.select(column).distinct().count()
-    if n < 2:
-        return [df]
-    cut = df.select(column).distinct().orderBy(column).offset(n // 2).limit(1).first()[0]
-    return [df.filter(F.col(column) < F.lit(cut)), df.filter(F.col(column) >= F.lit(cut))]
+
+def file_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreadable files and faulty readings that the streaming file job has recorded, with their reasons."""
+    problems = spark.read.parquet(run_file_stream(spark, tables_dir)).filter(F.col("sink") == F.lit("quarantine"))
+    return problems.select("file_name", "position", "reason", "body")
+
+
+def running_total_print(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals printed as they are read, one ``('key', total)`` record per input row."""
+    run = new_run_dir(spark, "running-total-print")
+
+    def job(stream: DataFrame):
+        totals = running_sum(stream, ["key"], value="n", out="total")
+        return _file_sink(print_stream(totals.select(pair_line(F.col("key"), F.col("total")).alias("line"))), f"{run}/printed")
+
+    replay(spark, keyed_counts(spark, tables_dir), "seq", schemas.KEYED_COUNTS, run, job)
+    return spark.read.schema("line string").parquet(f"{run}/printed")

@@ -81,6 +81,7 @@ SIMPLE_ROWS = T.StructType(
 )
 
 TABLE_SCHEMAS = {
+    "hub_readings": SENSOR_READINGS,
     "sensor_readings": SENSOR_READINGS,
     "reading_files": READING_FILES,
     "tag_messages": TAG_MESSAGES,

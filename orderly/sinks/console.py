@@ -2,18 +2,17 @@
 
 For tables, rows are first cast to the sink's declared schema (so a table
 declared ``id BIGINT, data STRING`` prints those types), then each task prints
-its own rows: nothing is gathered on the Spark driver.  For streams, Spark's
-console sink prints each micro-batch.
+its own rows: nothing is gathered on the Spark driver.
 """
 
 from __future__ import annotations
 
-from typing import Iterable
+from typing import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
 
 
 def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -34,6 +33,16 @@ def print_table(df: DataFrame, schema: T.StructType | None = None, prefix: str =
     rows.foreachPartition(show)
 
 
-def print_stream(df: DataFrame, truncate: bool = False) -> DataStreamWriter:
-    """A streaming writer that prints each micro-batch to the console."""
-    return df.writeStream.format("console").option("truncate", str(truncate).lower()).outputMode("append")
+def print_stream(lines: DataFrame) -> DataFrame:
+    """Print every row of a frame with one text column, and pass the rows on to the stream's sink.
+
+    Each task prints its rows in their order, all of them and in full.  A task that runs again prints again.
+    """
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for line in batch.column(0).to_pylist():
+                print(line)
+            yield batch
+
+    return lines.mapInArrow(show, lines.schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly import schemas
-from orderly.sources.replay import ordered_file_stream
+from orderly.sources.replay import file_stream
 
 
 def kafka_stream(
@@ -47,7 +47,7 @@ def kafka_stream(
     return reader.load()
 
 
-def kafka_file_stream(spark: SparkSession, root: str, topics: Sequence[str], files_per_batch: int = 1) -> DataFrame:
+def kafka_file_stream(spark: SparkSession, root: str, topics: Sequence[str]) -> DataFrame:
     """Stored bus records under ``root`` read as a stream, restricted to ``topics``."""
-    stream = ordered_file_stream(spark, root, schemas.KAFKA_RECORDS, files_per_batch)
+    stream = file_stream(spark, root, schemas.KAFKA_RECORDS)
     return stream.filter(F.col("topic").isin(*topics))

@@ -67,26 +67,23 @@ def readings_and_quarantine(files: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_files(files: DataFrame) -> DataFrame:
-    """Files whose body is not a JSON array, whole, with the reason."""
-    return parsed_files(files).filter(not_an_array()).drop("_items").withColumn("reason", F.lit("unparsable"))
-
-
 def file_problems(files: DataFrame) -> DataFrame:
     """One row per problem: unparsable files, and objects with missing or mistyped fields.
 
     One parse, one explode: ``posexplode_outer`` keeps a row for a body that
     is not an array (its elements are null), which becomes the ``unparsable``
-    problem; an empty array yields nothing.
+    problem and keeps the ``body``; an empty array yields nothing.
     """
-    parsed = parsed_files(files).drop("body")
-    rows = parsed.select("file_name", not_an_array().alias("_bad"), F.posexplode_outer("_items").alias("position", "_e"))
+    bad = not_an_array()
+    body = F.when(bad, F.col("body")).alias("body")
+    rows = parsed_files(files).select("file_name", bad.alias("_bad"), body, F.posexplode_outer("_items").alias("position", "_e"))
     reasons = F.when(F.col("_bad"), F.array(F.lit("unparsable"))).otherwise(J.reading_problems(F.col("_e")))
     kept = rows.filter(F.col("_bad") | F.col("_e").isNotNull())
     return kept.select(
         "file_name",
         F.when(~F.col("_bad"), F.col("position")).cast("int").alias("position"),
         F.explode(reasons).alias("reason"),
+        "body",
     )
 
 

@@ -1,98 +1,63 @@
-"""Replaying a stored table as an ordered stream of files.
+"""Replaying a stored table as a stream of files, one slice of its order after the other.
 
-A streaming job needs its input in arrival order, micro-batch after
-micro-batch.  ``stage_ordered`` writes a table as range-partitioned files
-(one file per slice of the order) and stamps each file's modification time in
-that order, because Spark's file source hands files to micro-batches by
-modification time.  ``ordered_file_stream`` then reads the folder as a stream,
-``files_per_batch`` files per micro-batch.
-
-Stages can be added later (new input that arrives while a job is stopped):
-each stage goes to its own sub-folder and gets later times than every file
-already there, so a restarted job reads it next.
-
-Only file metadata is touched from the Spark driver; rows move executor to
-storage.
+A streaming job needs its input in arrival order, micro-batch after micro-batch.
+``cut_points`` divides the order into slices, ``stage_slice`` writes one slice as
+new files, and ``file_stream`` reads all of them as a stream.  A job that runs over what is there
+before the next slice is staged takes each slice as one micro-batch, whatever
+its number of files.  Keyed processors sort a key's rows within a micro-batch, so files need no order.
 """
 
 from __future__ import annotations
 
-import time
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
+def cut_points(df: DataFrame, column: str, parts: int) -> list:
+    """At most ``parts - 1`` values of ``column`` that cut ``df`` into ranges of about equal size.
 
-def _data_files(spark: SparkSession, folder: str) -> list:
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
+    Text has no quantiles, so its distinct values are numbered in order first.
+    Only the cut values reach the Spark driver.
+    """
+    shares = [i / parts for i in range(1, parts)]
+    if not shares:
+        return []
+    if not isinstance(df.schema[column].dataType, T.StringType):
+        return sorted(set(df.approxQuantile(column, shares, 0.001)))
+    numbered = df.select(column).distinct().orderBy(column).withColumn("_number", F.monotonically_increasing_id())
+    numbers = numbered.approxQuantile("_number", shares, 0.001)
+    if not numbers:
         return []
+    values = numbered.agg(*[F.max(F.when(F.col("_number") <= n, F.col(column))) for n in numbers]).first()
+    return sorted({v for v in values if v is not None})
+
+
+def slices(df: DataFrame, split_by: str | Column, parts: int) -> list[DataFrame]:
+    """``df`` cut into ranges of ``split_by``, in ascending order; nulls come first."""
+    keyed = df.withColumn("_split", F.col(split_by) if isinstance(split_by, str) else split_by)
+    bounds = [None, *cut_points(keyed, "_split", parts), None]
     out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory():
-            out.extend(_data_files(spark, st.getPath().toString()))
-        elif not name.startswith(("_", ".")):
-            out.append(st)
+    for low, high in zip(bounds, bounds[1:]):
+        after = F.lit(True) if low is None else F.coalesce(F.col("_split") > F.lit(low), F.lit(False))
+        upto = F.lit(True) if high is None else F.coalesce(F.col("_split") <= F.lit(high), F.lit(True))
+        out.append(keyed.filter(after & upto).drop("_split"))
     return out
 
 
-def stamp_in_order(spark: SparkSession, root: str, stage_folder: str) -> int:
-    """Give the stage's files increasing modification times after every other file under ``root``.
+def stage_slice(df: DataFrame, root: str, number: int, order: Sequence[str | Column] = ()) -> None:
+    """Write a slice as new files under ``root``, as many as ``df`` has partitions.
 
-    Files are ordered by name, which for Spark's writer is partition order.
-    Returns the number of files stamped.
+    With ``order`` each file holds one range of the order, sorted, for jobs that
+    pass rows on as they read them.
     """
-    fs, stage_path = _fs(spark, stage_folder)
-    stage_prefix = fs.makeQualified(stage_path).toString().rstrip("/") + "/"
-    stage_files = []
-    latest = int(time.time() * 1000)
-    for st in _data_files(spark, root):
-        if fs.makeQualified(st.getPath()).toString().startswith(stage_prefix):
-            stage_files.append(st)
-        else:
-            latest = max(latest, st.getModificationTime() + 1000)
-    stage_files.sort(key=lambda st: st.getPath().getName())
-    for i, st in enumerate(stage_files):
-        fs.setTimes(st.getPath(), latest + i * 1000, -1)
-    return len(stage_files)
-
-
-def stage_ordered(
-    df: DataFrame,
-    order: Sequence[str | Column],
-    root: str,
-    stage: str,
-    files: int,
-    fmt: str = "parquet",
-) -> str:
-    """Write ``df`` under ``root/stage`` as ``files`` files in ``order``; return the stage folder."""
-    folder = f"{root.rstrip('/')}/{stage}"
-    ordered = df.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    ordered.write.mode("errorifexists").format(fmt).save(folder)
-    stamp_in_order(df.sparkSession, root, folder)
-    return folder
+    if order:
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/slice-{number:05d}")
 
 
-def ordered_file_stream(
-    spark: SparkSession,
-    root: str,
-    schema: T.StructType,
-    files_per_batch: int = 1,
-    fmt: str = "parquet",
-) -> DataFrame:
-    """Read every stage under ``root`` as a stream, oldest file first."""
-    return (
-        spark.readStream.schema(schema)
-        .format(fmt)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .load(f"{root.rstrip('/')}/*")
-    )
+def file_stream(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Every slice under ``root`` as a stream; files already read are skipped."""
+    return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/*")

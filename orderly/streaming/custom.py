@@ -21,6 +21,7 @@ from orderly.operators.custom import (
     order_columns,
 )
 from orderly.session import use_rocksdb_state
+from orderly.streaming.keyed import fill_integers, with_order
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,8 +32,10 @@ NULL_KEY = "\u0000"
 class KeyedFunctionProcessor(StatefulProcessor):
     """Hosts a ``KeyedFunction``: loads the key's map states, feeds it the rows in order, saves changes."""
 
-    def __init__(self, fn: KeyedFunction, order: Sequence[str], out: T.StructType, ints: frozenset[str]) -> None:
-        self.fn, self.order, self.out, self.ints = fn, list(order), out, ints
+    def __init__(
+        self, fn: KeyedFunction, order: Sequence[str], out: T.StructType, ints: frozenset[str], flags: dict[str, str]
+    ) -> None:
+        self.fn, self.order, self.out, self.ints, self.flags = fn, list(order), out, ints, flags
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.states = {
@@ -45,6 +48,8 @@ class KeyedFunctionProcessor(StatefulProcessor):
         if not chunks:
             return
         pdf = pd.concat(chunks, ignore_index=True).sort_values(self.order, kind="stable", na_position="first")
+        for column, flag in self.flags.items():
+            pdf[column] = pdf[column].astype(object).where(~pdf[flag], None)
         views = {
             name: MapStateView({(None if k[0] == NULL_KEY else k[0]): v[0] for k, v in state.iterator()})
             for name, state in self.states.items()
@@ -54,7 +59,7 @@ class KeyedFunctionProcessor(StatefulProcessor):
             self.fn.open(ctx)
             self.opened.update((True,))
         out = []
-        for r in _records(pdf.drop(columns=self.order), self.ints):
+        for r in _records(pdf.drop(columns=[*self.order, *self.flags.values()], errors="ignore"), self.ints):
             out.extend(self.fn.process(r, ctx))
         for name, view in views.items():
             for k in view.dirty:
@@ -69,9 +74,7 @@ def stream_keyed_process(
     df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], fn: KeyedFunction, out: T.StructType
 ) -> DataFrame:
     use_rocksdb_state(df.sparkSession)
-    names = [f"ord{i}" for i in range(len(order))]
-    staged = df
-    for n, c in zip(names, order_columns(order)):
-        staged = staged.withColumn(n, c)
-    processor = KeyedFunctionProcessor(fn, names, out, integral_fields(df.schema))
+    staged, names = with_order(df, order_columns(order))
+    staged, flags = fill_integers(staged, keys)
+    processor = KeyedFunctionProcessor(fn, names, out, integral_fields(df.schema), flags)
     return staged.groupBy(*keys).transformWithStateInPandas(processor, out, "Append", "None")

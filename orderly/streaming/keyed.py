@@ -19,15 +19,36 @@ from orderly.session import use_rocksdb_state
 from orderly.streaming.processors import PreviousValueProcessor, RunningSumProcessor, TagLookupProcessor
 
 
-def _with_order(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, list[str]]:
-    names = [f"ord{i}" for i in range(len(order))]
-    for n, c in zip(names, order):
-        df = df.withColumn(n, c)
+def with_order(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, list[str]]:
+    """Add the order as plain columns; each has a flag before it that sorts nulls first."""
+    names = []
+    for i, column in enumerate(order):
+        df = df.withColumns({f"ord{i}_set": column.isNotNull(), f"ord{i}": column})
+        names += [f"ord{i}_set", f"ord{i}"]
     return df, names
 
 
-def _schema_plus(schema: T.StructType, *fields: T.StructField) -> T.StructType:
-    return T.StructType(list(schema.fields) + list(fields))
+def fill_integers(df: DataFrame, but: Sequence[str] = ()) -> tuple[DataFrame, dict[str, str]]:
+    """Replace nulls of bigint columns by 0, and note them in flag columns (returned by column).
+
+    Pandas turns an integer column with nulls into doubles, which changes integers over 2**53.
+    """
+    flags = {f.name: f"null{i}" for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, T.LongType) and f.name not in but}
+    if not flags:
+        return df, flags
+    flagged = df.withColumns({flag: F.col(c).isNull() for c, flag in flags.items()})
+    return flagged.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in flags}), flags
+
+
+def _restore_integers(df: DataFrame, flags: dict[str, str]) -> DataFrame:
+    if not flags:
+        return df
+    return df.withColumns({c: F.when(~F.col(flag), F.col(c)) for c, flag in flags.items()}).drop(*flags.values())
+
+
+def _schema_plus(schema: T.StructType, without: Sequence[str], *fields: T.StructField) -> T.StructType:
+    kept = [T.StructField(f.name, f.dataType) for f in schema.fields if f.name not in without]
+    return T.StructType(kept + list(fields))
 
 
 # Hash buckets of keys per stateful call; fixed for the life of a checkpoint.
@@ -52,12 +73,11 @@ def stream_previous_value(
 ) -> DataFrame:
     """Add ``out``: the latest earlier non-null ``value`` of the key, kept in state across batches."""
     use_rocksdb_state(df.sparkSession)
-    staged, names = _with_order(_bucketed(df, keys, buckets), order)
-    inner = T.StructType([f for f in staged.schema.fields if f.name != "bucket"])
-    result = staged.groupBy("bucket").transformWithStateInPandas(
-        PreviousValueProcessor(names, value, out), _schema_plus(inner, T.StructField(out, T.DoubleType())), "Append", "None"
-    )
-    return result.drop(*names, "state_key")
+    staged, names = with_order(_bucketed(df, keys, buckets), order)
+    staged, flags = fill_integers(staged.withColumn("state_value", F.col(value).cast("double")), ["bucket"])
+    schema = _schema_plus(staged.schema, ["bucket", "state_value"], T.StructField(out, T.DoubleType()))
+    result = staged.groupBy("bucket").transformWithStateInPandas(PreviousValueProcessor(names, out), schema, "Append", "None")
+    return _restore_integers(result, flags).drop(*names, "state_key")
 
 
 def stream_running_sum(
@@ -70,12 +90,13 @@ def stream_running_sum(
 ) -> DataFrame:
     """Add ``out``: the key's running total of ``value``, kept in state across batches."""
     use_rocksdb_state(df.sparkSession)
-    staged, names = _with_order(_bucketed(df, keys, buckets), order)
-    inner = T.StructType([f for f in staged.schema.fields if f.name != "bucket"])
-    result = staged.groupBy("bucket").transformWithStateInPandas(
-        RunningSumProcessor(names, value, out), _schema_plus(inner, T.StructField(out, T.LongType())), "Append", "None"
-    )
-    return result.drop(*names, "state_key")
+    staged, names = with_order(_bucketed(df, keys, buckets), order)
+    added = F.coalesce(F.col(value).cast("long"), F.lit(0))
+    staged = staged.withColumns({"has_value": F.col(value).isNotNull(), "state_value": added})
+    staged, flags = fill_integers(staged, ["bucket", "state_value"])
+    schema = _schema_plus(staged.schema, ["bucket", "state_value", "has_value"], T.StructField(out, T.LongType()))
+    result = staged.groupBy("bucket").transformWithStateInPandas(RunningSumProcessor(names, out), schema, "Append", "None")
+    return _restore_integers(result, flags).drop(*names, "state_key")
 
 
 def stream_lookup(
@@ -100,7 +121,7 @@ def stream_lookup(
     mtype = F.try_element_at(m, F.lit(type_tag))
     is_update = F.coalesce(mtype == F.lit(update), F.lit(False))
     has = F.coalesce(F.map_contains_key(m, F.lit(lookup_tag)), F.lit(False))
-    staged, names = _with_order(df, order)
+    staged, names = with_order(df, order)
     staged = (
         staged.withColumn("is_update", is_update)
         .withColumn("is_probe", F.coalesce(mtype == F.lit(probe), F.lit(False)))
@@ -110,11 +131,9 @@ def stream_lookup(
         .withColumn("vals", F.map_values(m))
         .drop(msg)
     )
-    out_schema = _schema_plus(
-        T.StructType([f for f in staged.schema.fields if f.name not in ("tags", "vals")]),
-        T.StructField("lookup", T.StringType()),
-    )
+    staged, flags = fill_integers(staged, [key])
+    out_schema = _schema_plus(staged.schema, ["tags", "vals"], T.StructField("lookup", T.StringType()))
     looked = staged.groupBy(key).transformWithStateInPandas(
         TagLookupProcessor(names, lookup_tag, seed), out_schema, "Append", "None"
     )
-    return looked.drop(*names, "is_update", "is_probe", "sets_lookup", "lookup_value")
+    return _restore_integers(looked, flags).drop(*names, "is_update", "is_probe", "sets_lookup", "lookup_value")

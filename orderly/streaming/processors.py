@@ -47,15 +47,15 @@ def _collect(rows: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame
 
 
 class PreviousValueProcessor(StatefulProcessor):
-    """Adds ``prev_raw``: the latest earlier non-null ``value`` of the row's key.
+    """Adds ``prev_raw``: the latest earlier non-null ``state_value`` of the row's key.
 
     Groups are hash buckets of keys; ``state_key`` names the key.  State: the
     last non-null value of every key of the bucket (``map<string,double>``).
     A row without a value leaves its key's entry unchanged.
     """
 
-    def __init__(self, order: Sequence[str], value: str = "value", out: str = "prev_raw") -> None:
-        self.order, self.value, self.out = list(order), value, out
+    def __init__(self, order: Sequence[str], out: str = "prev_raw") -> None:
+        self.order, self.out = list(order), out
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last_values", "values map<string,double>")
@@ -67,30 +67,30 @@ class PreviousValueProcessor(StatefulProcessor):
         stored = self.last.get()
         state = dict(stored[0]) if stored is not None and stored[0] is not None else {}
         keys = pdf["state_key"]
-        v = pdf[self.value].astype("float64")
+        v = pdf["state_value"].astype("float64")
         prev = v.groupby(keys, sort=False).shift(1).groupby(keys, sort=False).ffill()
         pdf[self.out] = prev.fillna(keys.map(state).astype("float64"))
         seen = v.notna()
         if seen.any():
             state.update(v[seen].groupby(keys[seen], sort=False).last().to_dict())
             self.last.update((state,))
-        yield pdf.drop(columns=["bucket"])
+        yield pdf.drop(columns=["bucket", "state_value"])
 
     def close(self) -> None:
         pass
 
 
 class RunningSumProcessor(StatefulProcessor):
-    """Adds ``total``: the key's sum of non-null ``value`` up to and including the row.
+    """Adds ``total``: the key's sum of ``state_value`` up to and including the row.
 
     Groups are hash buckets of keys; ``state_key`` names the key.  State: the
     total of every key of the bucket that has had a non-null value
-    (``map<string,bigint>``), so a total stays null until then.  Integer
-    arithmetic is exact (64-bit integers throughout).
+    (``map<string,bigint>``), so a total stays null until then.  Rows without a
+    value come as 0 with ``has_value`` false, which keeps all integers exact.
     """
 
-    def __init__(self, order: Sequence[str], value: str = "n", out: str = "total") -> None:
-        self.order, self.value, self.out = list(order), value, out
+    def __init__(self, order: Sequence[str], out: str = "total") -> None:
+        self.order, self.out = list(order), out
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.totals = handle.getValueState("totals", "totals map<string,bigint>")
@@ -102,9 +102,8 @@ class RunningSumProcessor(StatefulProcessor):
         stored = self.totals.get()
         state = dict(stored[0]) if stored is not None and stored[0] is not None else {}
         keys = pdf["state_key"]
-        n = pdf[self.value].astype("Int64")
-        present = n.notna()
-        running = n.fillna(0).groupby(keys, sort=False).cumsum()
+        present = pdf["has_value"].astype(bool)
+        running = pdf["state_value"].astype("Int64").groupby(keys, sort=False).cumsum()
         start = pd.array([state.get(k) for k in keys], dtype="Int64")
         total = running + pd.Series(start, index=pdf.index).fillna(0)
         seen = pd.Series(start, index=pdf.index).notna() | (present.groupby(keys, sort=False).cumsum() > 0)
@@ -113,7 +112,7 @@ class RunningSumProcessor(StatefulProcessor):
             last = total[present].groupby(keys[present], sort=False).last()
             state.update({k: int(t) for k, t in last.items()})
             self.totals.update((state,))
-        yield pdf.drop(columns=["bucket"])
+        yield pdf.drop(columns=["bucket", "state_value", "has_value"])
 
     def close(self) -> None:
         pass

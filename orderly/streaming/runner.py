@@ -13,11 +13,13 @@ from contextlib import contextmanager
 from typing import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderly.sources.replay import ordered_file_stream, stage_ordered
+from orderly.sources.replay import file_stream, slices, stage_slice
+
+#: Rows of one micro-batch of a replayed table, at most.
+SLICE_ROWS = 50_000_000
 
 
 @contextmanager
@@ -48,66 +50,30 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def split_points(df: DataFrame, column: str, parts: int) -> list[float]:
-    """Approximate quantile cut points of ``column`` that split ``df`` into ``parts`` stages."""
-    if parts <= 1:
-        return []
-    probs = [i / parts for i in range(1, parts)]
-    return df.approxQuantile(column, probs, 0.001)
-
-
-def replay_in_stages(
+def replay(
     spark: SparkSession,
     table: DataFrame,
-    order: Sequence[str | Column],
     split_by: str | Column,
     schema: T.StructType,
     run_root: str,
     job: Callable[[DataFrame], DataStreamWriter],
-    stages: int = 2,
-    files_per_stage: int = 2,
-    files_per_batch: int = 1,
+    parts: int = 2,
+    order: Sequence[str | Column] = (),
+    slice_rows: int = SLICE_ROWS,
 ) -> None:
-    """Replay ``table`` as a stream in ``order`` and run ``job`` once per stage.
+    """Replay ``table`` as a stream in the order of ``split_by``, slice after slice.
 
-    The table is cut into ``stages`` ranges of ``split_by``.  Before each run
-    the next range is staged as new input; each run resumes from the same
-    checkpoint, so every run after the first is a restart that must carry
-    state from before the stop.
+    There are at least ``parts`` slices, and more where one would hold over
+    ``slice_rows`` rows.  Each is staged as new input, and the job then runs over it as
+    one micro-batch.  Every run after the first resumes from the checkpoint and
+    carries on with the state from before the stop.  ``order`` sorts the staged files,
+    for jobs that pass rows on as they read them.
     """
-    keyed = table.withColumn("_split", F.col(split_by) if isinstance(split_by, str) else split_by)
-    cuts = split_points(keyed, "_split", stages)
-    bounds = [None, *cuts, None]
-    parts = []
-    for i in range(stages):
-        lo, hi = bounds[i], bounds[i + 1]
-        part = keyed
-        if lo is not None:
-            part = part.filter(F.col("_split") > F.lit(lo))
-        if hi is not None:
-            part = part.filter(F.col("_split") <= F.lit(hi))
-        parts.append(part.drop("_split"))
-    replay_parts(spark, parts, order, schema, run_root, job, files_per_stage, files_per_batch)
-
-
-def replay_parts(
-    spark: SparkSession,
-    parts: Sequence[DataFrame],
-    order: Sequence[str | Column],
-    schema: T.StructType,
-    run_root: str,
-    job: Callable[[DataFrame], DataStreamWriter],
-    files_per_stage: int = 2,
-    files_per_batch: int = 1,
-) -> None:
-    """Like ``replay_in_stages`` with the stages given as frames, in arrival order."""
-    source = f"{run_root}/input"
-    checkpoint = f"{run_root}/checkpoint"
-    for i, part in enumerate(parts):
-        stage_ordered(part, order, source, f"stage-{i:03d}", files_per_stage)
+    parts = max(parts, -(-table.count() // slice_rows))
+    for number, part in enumerate(slices(table, split_by, parts)):
+        stage_slice(part, f"{run_root}/input", number, order)
         with state_partitions(spark):
-            stream = ordered_file_stream(spark, source, schema, files_per_batch)
-            run_to_end(job(stream), checkpoint)
+            run_to_end(job(file_stream(spark, f"{run_root}/input", schema)), f"{run_root}/checkpoint")
 
 
 def run_until_idle(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -31,7 +31,7 @@ def test_hot_key_split_matches_sequential_sum(spark):
         if n is not None:
             totals[key] = totals.get(key, 0) + n
         expected[seq] = totals.get(key)
-    split = running_sum(df, ["key"], skew=SkewPlan(hot_rows=100, piece_rows=64, max_hot_keys=2))
+    split = running_sum(df, ["key"], skew=SkewPlan(hot_rows=100, piece_rows=64))
     assert {r.seq: r.total for r in split.collect()} == expected
 
 

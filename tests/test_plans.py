@@ -53,7 +53,7 @@ def test_running_sum_matches_sequential_model(spark, rows, parts, hot):
         if n is not None:
             totals[key] = totals.get(key, 0) + n
         expected[seq] = totals.get(key)
-    skew = SkewPlan(hot_rows=3, piece_rows=2, max_hot_keys=2) if hot else None
+    skew = SkewPlan(hot_rows=3, piece_rows=2) if hot else None
     got = {r.seq: r.total for r in running_sum(df, ["key"], skew=skew).collect()}
     assert got == expected
 
@@ -91,6 +91,6 @@ def test_lookup_matches_sequential_model(spark, msgs, parts, hot):
             t.update(m)
     df = spark.createDataFrame(data, TAG_MESSAGES).repartition(parts)
     keyed = df.withColumn("key", L.tag("msg", "49"))
-    skew = SkewPlan(hot_rows=3, piece_rows=2, max_hot_keys=3) if hot else None
+    skew = SkewPlan(hot_rows=3, piece_rows=2) if hot else None
     out = L.lookup_as_of(keyed, skew=skew).filter(L.tag("msg", "35") == F.lit("P"))
     assert {r.seq: r.lookup for r in out.collect()} == expected

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderly.operators import sensors as ops
-from orderly.operators.keyed_scan import SkewPlan
+from orderly.operators.keyed_scan import SkewPlan, assign_pieces, hot_keys, position_cuts
 from orderly.plans import sensors as plans
 from orderly.schemas import SENSOR_READINGS
 
@@ -119,12 +119,12 @@ def test_matches_sequential_model_with_hot_key_split(spark, seed):
     df = spark.createDataFrame(rows, SENSOR_READINGS)
     expected = sequential_alerts(rows)
     assert alert_seqs(df, skew=None) == expected
-    assert alert_seqs(df, skew=SkewPlan(hot_rows=50, piece_rows=17, max_hot_keys=3)) == expected
+    assert alert_seqs(df, skew=SkewPlan(hot_rows=50, piece_rows=17)) == expected
 
 
 def test_hot_key_split_equals_window_on_table(spark, sf001):
     df = spark.read.schema(SENSOR_READINGS).parquet(f"{sf001}/sensor_readings.parquet")
-    split = ops.previous_value_delta(df, skew=SkewPlan(hot_rows=300, piece_rows=200, max_hot_keys=50))
+    split = ops.previous_value_delta(df, skew=SkewPlan(hot_rows=300, piece_rows=200))
     plain = ops.previous_value_delta(df, skew=None)
     a = split.select("seq", "prev", "delta")
     b = plain.select("seq", "prev", "delta")
@@ -161,11 +161,11 @@ def test_sampled_or_superset_key_counts_keep_results_exact(spark, sf001):
     df = spark.read.schema(SENSOR_READINGS).parquet(f"{sf001}/sensor_readings.parquet")
     plain = ops.previous_value_delta(df, skew=None).select("seq", "prev", "delta")
     sampled = ops.previous_value_delta(
-        df, skew=SkewPlan(hot_rows=300, piece_rows=150, max_hot_keys=20, sample_fraction=0.2)
+        df, skew=SkewPlan(hot_rows=300, piece_rows=150, sample_fraction=0.2)
     ).select("seq", "prev", "delta")
     subset = df.filter(F.col("seq") % 3 != 0)
     superset_counts = ops.previous_value_delta(
-        subset, skew=SkewPlan(hot_rows=300, piece_rows=150, max_hot_keys=20), stats_source=df
+        subset, skew=SkewPlan(hot_rows=300, piece_rows=150), stats_source=df
     ).select("seq", "prev", "delta")
     subset_plain = ops.previous_value_delta(subset, skew=None).select("seq", "prev", "delta")
     assert sampled.exceptAll(plain).count() == 0 and plain.exceptAll(sampled).count() == 0
@@ -175,10 +175,58 @@ def test_sampled_or_superset_key_counts_keep_results_exact(spark, sf001):
 def test_file_alerts_split_hot_sensors_by_file_order_exactly(spark, sf001):
     from orderly.plans import files as file_plans
     from orderly.schemas import READING_FILES
+    from orderly.sources import reading_files as RF
 
     files = spark.read.schema(READING_FILES).parquet(f"{sf001}/reading_files.parquet")
-    split = file_plans.alerts_and_quarantine(files, SkewPlan(hot_rows=100, piece_rows=40, max_hot_keys=5, sample_fraction=0.5))
-    plain = file_plans.alerts_and_quarantine(files, SkewPlan(hot_rows=10**12))
-    cols = ["sink", "file_name", "position", "emit_idx", "record_type", "id", "value", "delta", "line"]
-    a, b = split.select(*cols), plain.select(*cols)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    readings = RF.file_readings(files)
+    split = file_plans.file_alerts(readings, SkewPlan(hot_rows=100, piece_rows=40, sample_fraction=0.5))
+    plain = file_plans.file_alerts(readings, None)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_pieces_stay_even_with_outlying_positions(spark):
+    """One clock reset to 0 and a run of nulls: pieces follow the rows, not the range of times."""
+    rows = [(0, "hot", 0)] + [(i, "hot", 1_700_000_000_000 + i * i) for i in range(1, 4000)] + [(4000, "hot", None)]
+    rows += [(5000 + i, "calm", i) for i in range(50)] + [(6000 + i, None, i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "seq long, id string, timestamp long")
+    hot = hot_keys(df, ["id"], SkewPlan(hot_rows=500, piece_rows=400))
+    assert {(r.id, r["_n"]) for r in hot.collect()} == {("hot", 4001), (None, 2000)}
+    cuts = position_cuts(df, ["id"], F.col("timestamp"), hot, 10)
+    pieces = assign_pieces(df, ["id"], F.col("timestamp"), cuts, 10)
+    assert pieces.filter("not _hot").select("id", "_piece").distinct().collect() == [("calm", 0)]
+    sizes = [r["count"] for r in pieces.filter("id = 'hot' and timestamp is not null").groupBy("_piece").count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 800
+    ordered = [r["_piece"] for r in pieces.filter("id = 'hot'").orderBy("seq").collect()]
+    assert ordered == sorted(ordered)
+
+
+def test_event_time_alerts_are_the_same_when_split(spark, sf001):
+    df = spark.read.schema(SENSOR_READINGS).parquet(f"{sf001}/sensor_readings.parquet")
+    order = [F.col("timestamp").isNull(), F.col("timestamp"), F.col("seq")]
+    split, plain = (
+        ops.jump_alerts(df, order=order, position=F.col("timestamp"), skew=skew)
+        for skew in (SkewPlan(hot_rows=300, piece_rows=100), None)
+    )
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_dominant_sensor_is_split_without_changing_alerts(spark, sf001):
+    df = spark.read.schema(SENSOR_READINGS).parquet(f"{sf001}/hub_readings.parquet")
+    got, plain = plans.sensor_alerts_hot_sensor(spark, sf001), ops.jump_alerts(df, skew=None).select(*plans.EVENT_COLUMNS)
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+    assert "_piece" in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_summaries_of_a_small_table(spark, tmp_path):
+    rows = [
+        (1, "a", "t", 1.0, 10), (2, "a", "t", 3.5, 20), (3, "a", "t", None, 30), (4, "a", "t", 3.0, 40),
+        (5, "a", "t", 3.5, 20), (6, "b", "t", 7.0, None), (7, "b", "t", 9.0, 50),
+    ]
+    spark.createDataFrame(rows, SENSOR_READINGS).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    folder = str(tmp_path)
+    assert {tuple(r) for r in plans.jump_alerts_only(spark, folder).select("seq", "id", "value", "delta").collect()} == {
+        (2, "a", 3.5, 2.5), (7, "b", 9.0, 2.0)
+    }
+    assert {(r.id, r.last_value) for r in plans.sensor_last_values(spark, folder).collect()} == {("a", 3.5), ("b", 9.0)}
+    assert {r.seq for r in plans.reading_dedup(spark, folder).collect()} == {1, 2, 3, 4, 6, 7}
+    assert {(r.id, r.readings, r.alerts) for r in plans.alert_summary(spark, folder).collect()} == {("a", 5, 1), ("b", 2, 1)}

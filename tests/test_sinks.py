@@ -2,14 +2,16 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderly import schemas
 from orderly.plans import tables
 from orderly.plans.items import embedded_url, item_target, latest_items
 from orderly.operators.dedup import latest_per_key
 from orderly.sinks.items import JdbcItemStore, _put_with_retry
-from orderly.sinks.jdbc import JdbcTarget, read_table, upsert
+from orderly.sinks.jdbc import JdbcTarget, column_definitions, create_table_if_missing, read_table, upsert
 
 
 def same(a, b):
@@ -38,6 +40,22 @@ def test_relational_upsert_keeps_one_row_per_key(spark):
     assert read_table(spark, target).count() == 3
 
 
+def test_table_definitions_name_types_the_database_has(spark):
+    schema = T._parse_datatype_string("id string, value double, raw binary, n bigint")
+    target = JdbcTarget("jdbc:postgresql://db/plant", "T", key_types={"n": "NUMERIC(20)"})
+    assert column_definitions(target, schema, ["id"]) == '"id" TEXT NOT NULL, "value" DOUBLE PRECISION, "raw" BYTEA, "n" NUMERIC(20)'
+    with pytest.raises(Exception, match="CREATE TABLE|Syntax error"):
+        create_table_if_missing(spark, JdbcTarget(embedded_url("test_types"), "T", key_types={"id": "NO SUCH TYPE"}), schema, ["id"])
+
+
+def test_table_is_read_back_in_ranges(spark):
+    df = spark.range(100).select(F.col("id").alias("n"), F.col("id").cast("string").alias("s"))
+    target = JdbcTarget(embedded_url("test_ranges"), "NUMBERS")
+    upsert(df, target, ["n"])
+    back = read_table(spark, target, "n")
+    assert back.rdd.getNumPartitions() > 1 and same(back, df)
+
+
 def test_fanout_scans_once_and_fills_both_sinks(spark, sf0001):
     source = spark.read.schema(schemas.SIMPLE_ROWS).parquet(f"{sf0001}/simple_rows.parquet")
     out = f"/tmp/orderly-test-fanout-{uuid.uuid4().hex[:8]}"

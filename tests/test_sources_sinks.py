@@ -37,8 +37,8 @@ def test_json_array_files_read_in_array_order(spark):
     with open(os.path.join(folder, "b.json"), "w") as fh:
         fh.write('[\n  {"id": "2", "kind"')
     files = RF.json_array_files(spark, folder)
-    events = file_plans.alerts_and_quarantine(files)
-    got = sorted((r.sink, os.path.basename(r.file_name), r.position, r.emit_idx) for r in events.collect())
-    assert got == [("events", "a.json", 0, 1), ("events", "a.json", 1, 0), ("events", "a.json", 1, 1),
-                   ("quarantine", "b.json", None, None)]
+    events = file_plans.file_alerts(RF.file_readings(files))
+    got = sorted((os.path.basename(r.file_name), r.position, r.emit_idx) for r in events.collect())
+    assert got == [("a.json", 0, 1), ("a.json", 1, 0), ("a.json", 1, 1)]
+    assert [(os.path.basename(r.file_name), r.body) for r in RF.file_problems(files).collect()] == [("b.json", '[\n  {"id": "2", "kind"')]
     assert events.filter(F.col("record_type") == "alert").first().delta == 8.5

@@ -153,12 +153,10 @@ def test_file_readings_match_python(spark, odd):
                 kind = e.get("kind") if isinstance(e.get("kind"), str) else None
                 expected.append((r.file_name, i, sid, kind, py_number(e.get("value")), py_int(e.get("timestamp"))))
     assert got == sorted(expected)
-    assert sorted(r.file_name for r in RF.quarantined_files(files).collect()) == sorted(bad)
+    assert sorted(r.file_name for r in RF.file_problems(files).filter("reason = 'unparsable'").collect()) == sorted(bad)
 
 
 def test_one_pass_jobs_quarantine_exactly_the_bad_records(spark, odd):
-    from orderly.plans import files as file_plans
-
     files = spark.read.schema(READING_FILES).parquet(f"{odd}/reading_files.parquet")
     bad = set()
     for r in files.collect():
@@ -168,14 +166,13 @@ def test_one_pass_jobs_quarantine_exactly_the_bad_records(spark, odd):
             ok = False
         if not ok:
             bad.add((r.file_name, r.body))
-    for out in (file_plans.alerts_and_quarantine(files), RF.readings_and_quarantine(files)):
-        got = {(r.file_name, r.body) for r in out.filter(F.col("sink") == "quarantine").collect()}
-        assert got == bad
+    out = RF.readings_and_quarantine(files).filter(F.col("sink") == "quarantine")
+    assert {(r.file_name, r.body) for r in out.collect()} == bad
 
     records = spark.read.schema(KAFKA_RECORDS).parquet(f"{odd}/kafka_records.parquet").filter(
         F.col("topic") == "plant.readings.raw"
     )
-    expected = {(r.partition, r.offset) for r in records.collect()
+    expected = {(r.partition, r.offset, r.value) for r in records.collect()
                 if py_kind(None if r.value is None else bytes(r.value)) != "reading"}
-    out = kafka_plans.alerts_and_quarantine(records).filter(F.col("sink") == "quarantine")
-    assert {(r.partition, r.offset) for r in out.collect()} == expected
+    out = kafka_plans.readings_and_quarantine(records).filter(F.col("sink") == "quarantine")
+    assert {(r.partition, r.offset, r.payload) for r in out.collect()} == expected

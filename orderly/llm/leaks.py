@@ -132,7 +132,8 @@ def leaks(
     schema = schema.add("row", "long").add("codes", CODES).add("seeds", SEEDS)
     benchmark.select(F.col(item).alias("item"), text).mapInArrow(read_items, schema).write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
-    item_seeds = items.select("row", F.explode("seeds").alias("s")).select("row", "s.seed", F.col("s.at").alias("item_at"))
+    item_seeds = items.select("row", F.size("codes").alias("length"), F.explode("seeds").alias("s"))
+    item_seeds = item_seeds.select("row", "length", "s.seed", F.col("s.at").alias("item_at"))
 
     # At most FILTER_BITS / 64 rows, however large the benchmark.
     both = F.array(F.shiftrightunsigned("seed", 38), F.col("seed").bitwiseAND(FILTER_BITS - 1))
@@ -178,8 +179,11 @@ def leaks(
     near = spark.read.parquet(f"{folder}/regions")
 
     hits = near.select("region", F.explode("seeds").alias("s")).select("region", "s.seed", "s.at").join(item_seeds, "seed")
-    pairs = hits.select("region", "row", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    pairs = pairs.join(near.select("region", "id", F.col("codes").alias("a")), "region")
+    pairs = hits.select("region", "row", "length", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    # Only the words beside the item: a text may hold it thousands of times, in one long region.
+    beside = F.slice("codes", F.greatest("shift", F.lit(0)) + 1, F.col("length") + F.least("shift", F.lit(0)))
+    pairs = pairs.join(near.select("region", "id", "codes"), "region")
+    pairs = pairs.select("row", "id", F.least("shift", F.lit(0)).alias("shift"), beside.alias("a"))
     pairs = pairs.join(items.select("row", "item", F.col("codes").alias("b")), "row").select("id", "item", "shift", "a", "b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,11 +102,11 @@ def pivot(sizes: np.ndarray, shares: np.ndarray, chance: np.ndarray) -> tuple[np
 
 
 def copies(docs: DataFrame, key: Column, seed: int = 0, source: str = "source", text: str = "text", **targets) -> DataFrame:
-    """How often the mix takes each text: ``key, source, size, copies, source_size, target``.
+    """How often the mix takes each text: ``key, source, size, equal_rows, copies, source_size, target``.
 
-    ``key`` is a 64-bit number that identifies a text.  Rows with equal keys must
-    have equal texts and sources; they are counted together and each is taken
-    equally often, so one row per key is returned.  A null text has no words.  Texts without
+    ``key`` is a 64-bit number that identifies a text, or null.  Rows with equal keys, sources
+    and sizes are counted together and each is taken equally often; one row is
+    returned for all of them, with their number.  A null text has no words.  Texts without
     a source form a source of their own.  Texts without words follow their source's rate.
     The result depends on the rows alone, not on their order or partitions.
     """
@@ -120,9 +119,7 @@ def copies(docs: DataFrame, key: Column, seed: int = 0, source: str = "source",
     goals = spark.read.parquet(f"{folder}/targets").withColumnRenamed("source", "goal_source")
 
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    units = sized.groupBy("key").agg(
-        F.first("source").alias("source"), F.first("size").alias("size"), F.count("*").alias("equal_rows")
-    )
+    units = sized.groupBy("key", "source", "size").agg(F.count("*").alias("equal_rows"))
     units = units.join(goals, F.col("source").eqNullSafe(F.col("goal_source"))).drop("goal_source")
     units = (
         units.withColumn("share", rate % 1)
@@ -131,22 +128,22 @@ def copies(docs: DataFrame, key: Column, seed: int = 0, source: str = "source",
         .withColumn("bucket", F.pmod("order", F.ceil(F.col("n_texts") / GROUP_ROWS)))
     )
 
-    def settle(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["order", "key"], ignore_index=True)
-        random = np.random.default_rng([seed, level, *np.abs(group["order"].to_numpy()[:1])])
+    def settle(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(c, "ascending") for c in ("order", "key", "size")])
+        random = np.random.default_rng([seed, level, *group["order"].to_numpy()[:1].view(np.uint64)])
         chance = random.random(len(group))
         words = np.maximum(group["size"].to_numpy() * group["equal_rows"].to_numpy(), 1e-3)
         share, left = pivot(words, group["share"].to_numpy(), chance)
         if last and left >= 0:
             share[left] = chance[0] < share[left]
-        return group.assign(share=share)
+        return group.set_column(group.column_names.index("share"), "share", pa.array(share))
 
     groups = max(1, -(-(goals.agg(F.max("n_texts")).first()[0] or 0) // GROUP_ROWS))
     level, done = 0, []
     while True:
         last = groups == 1
         ship_package(spark)
-        units.groupBy("source", "bucket").applyInPandas(settle, units.schema).write.parquet(f"{folder}/{level}")
+        units.groupBy("source", "bucket").applyInArrow(settle, units.schema).write.parquet(f"{folder}/{level}")
         settled = spark.read.parquet(f"{folder}/{level}")
         done.append(settled.where("share IN (0, 1)"))
         if last:
@@ -157,4 +154,4 @@ def copies(docs: DataFrame, key: Column, seed: int = 0, source: str = "source",
     for some in done[1:]:
         every = every.union(some)
     taken = (F.col("whole") + F.col("share")).cast("int").alias("copies")
-    return every.select("key", "source", "size", taken, "source_size", "target")
+    return every.select("key", "source", "size", "equal_rows", taken, "source_size", "target")

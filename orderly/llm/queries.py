@@ -55,6 +55,7 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A training mix of one and a half times the corpus, with a set weight per source: the words taken of each document."""
     taken = copies(documents(spark, tables_dir), F.col("doc_id"))
+    taken = taken.withColumn("row", F.explode(F.sequence(F.lit(1), F.col("equal_rows"))))  # repeated documents
     words = (F.col("size") * F.col("copies")).alias("taken")
     return taken.select(F.col("key").alias("doc_id"), "size", "source_size", "target", words, "copies")
 

@@ -130,9 +130,10 @@ def warc_record(record: Record, id: int | None, original: int | None, original_i
         fields |= {
             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
             "WARC-Refers-To": original_id,
-            "X-Refers-To-Source-Id": str(original),
             "X-Payload-Length": str(len(payload)),
         }
+        if original is not None:
+            fields["X-Refers-To-Source-Id"] = str(original)
     lines = "".join(f"{k}: {v}\r\n" for k, v in fields.items())
     return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode("utf-8", "surrogateescape") + block + b"\r\n\r\n", 5, mtime=0)
 
@@ -151,9 +152,9 @@ def convert(archives: DataFrame, id_field: str = "X-Page-Id", least_bytes: int =
     """Convert ARC files and return the paths of the new WARC files: ``path``.
 
     ``archives`` has a column ``path``; other columns are ignored, and a repeated path
-    is converted once.  The id of a record is the number in its HTTP field ``id_field``;
-    records without one are never revisits.  Among records with equal payloads
-    of at least ``least_bytes`` bytes, that with the largest id keeps the payload.
+    is converted once.  The id of a record is the number in its HTTP field ``id_field``, if it
+    has one.  Among records with equal payloads of at least ``least_bytes`` bytes, that
+    with the largest id keeps the payload; one without an id does only if none has any.
     An empty table gives no files.
     """
     spark = archives.sparkSession
@@ -169,9 +170,9 @@ def convert(archives: DataFrame, id_field: str = "X-Page-Id", least_bytes: int =
                 rows = []
                 for place, record in enumerate(read_arc(opened(path))):
                     head, payload = split_http(record.content)
-                    id = header(head, id_field)
-                    if id is not None and len(payload) >= least_bytes:
-                        rows.append((path, place, digest(payload), int(id), record_id(record.url, record.date, int(id))))
+                    id = int(found) if (found := header(head, id_field)) else None
+                    if len(payload) >= least_bytes:
+                        rows.append((path, place, digest(payload), id, record_id(record.url, record.date, id)))
                 names = ["path", "place", "digest", "id", "record_id"]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 5, kinds, strict=True)], names)
 

@@ -46,6 +46,14 @@ def test_planted_passages_are_found_and_nothing_else(planted):
     assert all(r.words >= 12 for r in found)
 
 
+def test_text_that_repeats_an_item(planted):
+    docs, items, _ = planted
+    item = items.where("item_id = 3").first().text
+    long = docs.sparkSession.createDataFrame([(1, f"{item} " * 3000)], "doc_id long, text string")
+    found = leaks(long, items).collect()
+    assert [(r.item_id, r.words, r.start_word) for r in found] == [(3, len(item.split()), 0)]
+
+
 def test_empty_tables(planted):
     docs, items, _ = planted
     assert leaks(docs.limit(0), items).count() == 0

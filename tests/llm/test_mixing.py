@@ -76,5 +76,12 @@ def test_mix_meets_targets(docs, monkeypatch, group_rows):
     assert {r.key: r.copies for r in again} == {r.key: r.copies for r in found}
 
 
+def test_rows_without_a_key_of_their_own(spark):
+    rows = [(None, "w w w", "a"), (None, "w w w", "a"), (None, "w", None), (2**53 + 1, "w w", "a"), (2**53 + 1, "w", "a")]
+    found = mixing.copies(spark.createDataFrame(rows, "doc_id long, text string, source string"), F.col("doc_id")).collect()
+    expected = [(None, "a", 3, 2), (None, None, 1, 1), (2**53 + 1, "a", 2, 1), (2**53 + 1, "a", 1, 1)]
+    assert sorted([tuple(r[:4]) for r in found], key=str) == sorted(expected, key=str)
+
+
 def test_empty_table(docs):
     assert mixing.copies(docs.limit(0), F.xxhash64("doc_id")).count() == 0

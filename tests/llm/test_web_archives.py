@@ -36,7 +36,7 @@ def test_archives_round_trip(spark, tmp_path):
     keeper = {b"same": 5, b"": 6}
     expected = []
     for id, url, payload in pages:
-        original = keeper.get(payload) if id is not None and keeper.get(payload) != id else None
+        original = keeper.get(payload) if keeper.get(payload) != id else None
         sha = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected.append((id, url, len(payload), sha, "revisit" if original else "response", original))
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)

@@ -22,7 +22,7 @@ from orderly.sources.tables import table_path
 
 def row_key() -> F.Column:
     """A number for each document, equal for repeated rows."""
-    return F.xxhash64("doc_id", "source", "text")
+    return F.xxhash64("doc_id", "source", "text", F.isnull("source"))  # hashes skip nulls
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,9 +49,10 @@ def without_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each document as often as the target weights of the sources ask for: not at all, once or twice."""
-    taken = copies(docs, row_key()).where("copies > 0").select("key", "copies")
+    folder = new_run_dir(spark, "taken-documents")
+    copies(docs, row_key()).where("copies > 0").select("key", "copies").write.parquet(folder)
     times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.withColumn("key", row_key()).join(taken, "key").withColumn("copy", times).select(docs.columns)
+    return docs.withColumn("key", row_key()).join(spark.read.parquet(folder), "key").withColumn("copy", times).select(docs.columns)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

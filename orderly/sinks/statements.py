@@ -2,8 +2,8 @@
 
 A statement set collects inserts into declared sink tables: a DataFrame
 written to a table by position, or an ``INSERT ... SELECT`` statement.  On
-``execute`` every source is read once (persisted, so each sink reads the
-same rows), the inserts run in order, and the call returns only when all of
+``execute`` every source is read once (the first insert keeps its rows for
+the others), the inserts run in order, and the call returns only when all of
 them finished.  The persisted sources are released afterwards.
 """
 
@@ -41,8 +41,6 @@ class StatementSet:
         for df in self._shared:
             df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for df in self._shared:
-                df.count()
             for table, df in self._tables:
                 df.write.insertInto(table)
             for statement in self._statements:

@@ -1,115 +1,116 @@
 """Word n-gram scores of whole texts with a weighted backoff automaton.
 
-The automaton's states are word sequences that are frequent in the training texts.
-An arc stands for a next word and carries its smoothed log-probability.  A failure
-arc leads to the state without the first word and carries the cost of backing off.
-A text is scored in one pass from left to right.
-
-A sequence of words becomes a state or an arc only if it makes up a set share of all
-training words.  That bounds their number however large the corpus is, so every task
-can hold the automaton.  The counts of single words have no such bound and are never
-gathered in one place: texts are scored in blocks, and a shuffle brings each block
-the counts of its own words.
+The automaton's states are the word sequences that the training texts continue.  An
+arc stands for a next word and carries its discounted probability.  A failure arc leads
+to the state without the first word and carries the share that the discounts left over.
+
+Every sequence seen twice or more is kept, so the automaton grows with the training texts
+and is never held in one place.  Texts are scored in blocks.  Each block asks for the
+counts of its own states and arcs, which are summed in shards by state, and gets them back
+in the order in which it asked.  A text's state depends on its last words only, so a block
+takes the steps of all its texts at once.
+
+Words and states are 64-bit hashes, and the next word after a state is a 31-bit hash.  Two
+next words of one state share it with a chance of one in two billion.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderly.llm.words import as_strings, find_words, slices, sum_per_text, text_bytes
 from orderly.session import new_run_dir, ship_package
 
-#: Least share of the training tokens for a word (100,000 words at most) and for a longer sequence (200,000 of each length at most).
-WORD_SHARE, SEQUENCE_SHARE = 1e-5, 5e-6
-
-#: Words in the longest sequence.
-ORDER = 3
+#: Least count of a sequence of two words or more.
+LEAST = 2
 
 #: Taken off the count of each sequence of two words or more, and given to the shorter context.
 DISCOUNT = 0.75
 
-#: Text bytes of a block.
-BLOCK_BYTES = 32 << 20
+#: Text bytes of a block, and about the text bytes whose sequences a shard sums.
+BLOCK_BYTES = 16 << 20
+
+#: A state with this share of the words in a sample of so many bytes is spread over all shards by its next words.
+WIDE_SHARE, SAMPLE_BYTES = 1e-4, 16 << 20
 
 #: The token after a text's last word.  No word contains a line feed.
 END = "\n"
 
-#: The last word's number takes the low bits of a sequence's key.
-WORD_BITS = 20
-
-
-class Automaton(NamedTuple):
-    """Arcs by ``state << WORD_BITS | word``, with their log-probability and next state.  State 0 has no context."""
-
-    arcs: dict[int, tuple[float, int]]
-    #: Per state: the failure arc's cost and target.
-    failure: list[tuple[float, int]]
-    #: The state after each single word.
-    after: list[int]
-
-
-def build(words: list[int], levels: list[dict[tuple[int, ...], int]], total: int, distinct: int, end: int) -> Automaton:
-    """The automaton of the frequent words' counts and the longer sequences' counts."""
-    counts = {(w,): n for w, n in enumerate(words)} | {k: n for level in levels for k, n in level.items()}
-    states = {(): 0}
-    for sequence in counts:
-        if len(sequence) < ORDER and sequence[-1] != end:
-            states[sequence] = len(states)
-    left = dict.fromkeys(states, 1.0)
-    for s, n in counts.items():
-        if len(s) > 1:
-            left[s[:-1]] -= (n - DISCOUNT) / counts[s[:-1]]
-
-    def chance(s: tuple[int, ...]) -> float:
-        """The probability of a sequence's last word after the others; shorter contexts get what the discount left."""
-        if len(s) == 1:
-            return (counts[s] + 1) / (total + distinct + 1)
-        seen = (counts[s] - DISCOUNT) / counts[s[:-1]] if s in counts else 0.0
-        return seen + left[s[:-1]] * chance(s[1:])
-
-    def state(s: tuple[int, ...]) -> int:
-        while s not in states:
-            s = s[1:]
-        return states[s]
-
-    arcs = {states[s[:-1]] << WORD_BITS | s[-1]: (float(np.log10(chance(s))), state(s)) for s in counts if len(s) > 1}
-    failure = [(float(np.log10(max(left[s], 1e-9))), state(s[1:])) for s in states]
-    return Automaton(arcs, failure, [state((w,)) for w in range(len(words))])
-
-
-def traverse(model: Automaton, words: list[int], alone: list[float]) -> float:
-    """The log-probability of a text: ``words`` are its frequent words' numbers (-1: not frequent), ``alone`` their scores without context."""
-    arcs, failure, after = model
-    total, state = 0.0, 0
-    for word, single in zip(words, alone, strict=True):
-        while True:
-            arc = arcs.get(state << WORD_BITS | word) if word >= 0 else None
-            if arc:
-                total += arc[0]
-                state = arc[1]
-                break
-            if not state:
-                total += single
-                state = after[word] if word >= 0 else 0
-                break
-            cost, state = failure[state]
-            total += cost
-    return total
-
-
-def places(words: pa.Array, known: pa.Array) -> np.ndarray:
-    """The place of each word in ``known``, or -1."""
-    found = words.dictionary_encode()
-    at = pc.index_in(found.dictionary, value_set=known).fill_null(-1).to_numpy(zero_copy_only=False)
-    return at[found.indices.to_numpy(zero_copy_only=False)].astype(np.int64)
+#: Marks the place of a wide state where other arcs have their next word.
+WIDE = 1 << 31
+
+#: Words of the states, and one more for their arcs.
+LEVELS = (1, 2)
+
+ASKED = "block long, level int, shard int, states binary, opens binary, words binary, counts binary"
+ANSWERED = "block long, level int, shard int, data binary, total long, kept long, arcs long"
+
+
+class Tokens(NamedTuple):
+    """Hashes of a text column's words and ends; text i has those from ``first[i]`` to ``first[i + 1]``."""
+
+    keys: np.ndarray
+    first: np.ndarray
+
+
+class Arcs(NamedTuple):
+    """The distinct arcs of a block, by state and next word."""
+
+    #: Per step of a text: its place among the tokens, the place of its arc, and that of its state if it is wide (or -1).
+    steps: np.ndarray
+    arc: np.ndarray
+    wide: np.ndarray
+    #: Per arc: its state, its next word, and whether it is the first of its state.
+    states: np.ndarray
+    words: np.ndarray
+    opens: np.ndarray
+
+
+def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of each pair of hashes."""
+    x = a * np.uint64(0x9E3779B97F4A7C15) + b
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Integers byte by byte of their place value, compressed."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
+
+
+def tokenize(texts: pa.Array) -> Tokens:
+    words = find_words(text_bytes(texts), lower=True)
+    found = as_strings(words).dictionary_encode()
+    names = np.array([*found.dictionary.to_pylist(), END], object)
+    hashes = pd.util.hash_array(names, categorize=False)
+    keys = hashes[found.indices.to_numpy(zero_copy_only=False)]
+    return Tokens(np.insert(keys, words.first[1:], hashes[-1]), words.first + np.arange(len(words.first)))
+
+
+def steps(tokens: Tokens, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all tokens with ``level`` words before them in their text, and the states of these words."""
+    inside = np.ones(len(tokens.keys), bool)
+    for n in range(level):
+        at = tokens.first[:-1] + n
+        inside[at[at < tokens.first[1:]]] = False
+    at = np.flatnonzero(inside)
+    return at, tokens.keys[at - 1] if level == 1 else mix(tokens.keys[at - 2], tokens.keys[at - 1])
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -117,21 +118,80 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), -1)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-def longer(numbers: np.ndarray, levels: list[np.ndarray], end: int) -> np.ndarray:
-    """Keys of the sequences one word longer than the last level's, if all their parts are frequent.
-
-    A key holds the place of the sequence without its last word in the level before, and the last word.
-    """
-    at = numbers
-    for n, keys in enumerate([*levels, None], 1):
-        good = (at[:-1] >= 0) & (at[1:] >= 0) & (numbers[n - 1 : -1] != end)
-        sequences = np.where(good, at[:-1] << WORD_BITS | numbers[n:], -1)
-        if keys is None:
-            return sequences[sequences >= 0]
-        at = find(keys, sequences)
+    at[keys[at] != wanted] = -1
+    return at
+
+
+def firsts(states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a new state and where a new arc begins in sorted arcs."""
+    opens = np.ones(len(states), bool)
+    opens[1:] = states[1:] != states[:-1]
+    new = opens.copy()
+    new[1:] |= words[1:] != words[:-1]
+    return opens, new
+
+
+def arcs(tokens: Tokens, level: int, wide: np.ndarray) -> Arcs:
+    at, states = steps(tokens, level)
+    place = find(wide, states)
+    words = (tokens.keys[at] >> np.uint64(33)).astype(np.uint32)
+    hot = np.flatnonzero(place >= 0)
+    words[hot] = WIDE | place[hot]
+    states[hot] = mix(states[hot], tokens.keys[at[hot]])
+    order = np.lexsort((words, states))
+    states, words = states[order], words[order]
+    opens, new = firsts(states, words)
+    arc = np.empty(len(order), np.int32)
+    arc[order] = np.cumsum(new) - 1
+    return Arcs(at, arc, place, states[new], words[new], opens[new])
+
+
+def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """A partition's texts in blocks, with a number for each.  Equal partitions give equal blocks."""
+    number, held, size = TaskContext.get().partitionId() << 32, [], 0
+    for batch in slices(batches, 1, max(1, BLOCK_BYTES // 8)):
+        held.append(batch)
+        size += int(text_bytes(batch.column(1)).offsets[-1])
+        if size >= BLOCK_BYTES:
+            yield number, pa.Table.from_batches(held).combine_chunks()
+            number, held, size = number + 1, [], 0
+    if held:
+        yield number, pa.Table.from_batches(held).combine_chunks()
+
+
+def add_up(asked: pa.Table) -> pa.Table:
+    """The counts of a shard's states and arcs, for each block that asked."""
+    level, shard = asked["level"][0].as_py(), asked["shard"][0].as_py()
+    opens = [unpack(x.as_py(), np.uint8) for x in asked["opens"]]
+    states = np.concatenate([np.cumsum(unpack(x.as_py(), np.uint64), dtype=np.uint64)[np.cumsum(o, dtype=np.int64) - 1] for x, o in zip(asked["states"], opens, strict=True)])
+    words = np.concatenate([unpack(x.as_py(), np.uint32) for x in asked["words"]])
+    counts = np.concatenate([unpack(x.as_py(), np.uint32) for x in asked["counts"]])
+    order = np.lexsort((words, states))
+    states, words = states[order], words[order]
+    first, new = firsts(states, words)
+    arc = np.empty(len(order), np.int64)
+    arc[order] = np.cumsum(new) - 1
+    n = np.add.reduceat(counts[order].astype(np.int64), np.flatnonzero(new))
+    words, first = words[new], first[new]
+    kept = np.where(n >= LEAST, n, 0)
+    begin, state = np.flatnonzero(first), np.cumsum(first) - 1
+    sums = [np.add.reduceat(x, begin) for x in (n, kept, (kept > 0).astype(np.int64))]
+
+    rows, at = [], 0
+    for block, o in zip(asked["block"].to_pylist(), opens, strict=True):
+        own = arc[at : at + len(o)]
+        at += len(o)
+        own_states = state[own[o > 0]]
+        rows.append((block, level, shard, pack(np.concatenate([kept[own], *(x[own_states] for x in sums)])), None, None, None))
+    wide = words >= WIDE
+    plain = ~wide[begin]
+    rows.append((-1, level, shard, None, int(sums[0][plain].sum()), 0, int((sums[0][plain] > 0).sum())))
+    places, which = np.unique(words[wide] - np.uint32(WIDE), return_inverse=True)
+    of_wide = [np.bincount(which, x[wide], len(places)).astype(np.int64).tolist() for x in (n, kept, kept > 0)]
+    rows += [(-2 - p, level, shard, None, *x) for p, *x in zip(places.tolist(), *of_wide, strict=True)]
+    names = [x.split()[0] for x in ANSWERED.split(", ")]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
 
 def score(docs: DataFrame, trained_on: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,104 +202,96 @@ def score(docs: DataFrame, trained_on: Column, id: str = "doc_id", text: str = "
     model's log10 probability of the text, ``base_score`` that of single words.
 
     ``docs`` must be read from files: it is read several times, and blocks follow
-    its partitions.  A block that doesn't find its own words' counts stops the job.
+    its partitions.  A block that doesn't get the counts of its own words stops the job.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "language-model")
     ship_package(spark)
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(trained_on, F.lit(False)).alias("trains"))
-    largest = docs.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text")).alias("n")).agg(F.max("n")).first()[0]
-    parts = max(1, -(-(largest or 0) // BLOCK_BYTES))
-    block = F.spark_partition_id() * parts + F.pmod(F.xxhash64("id", "text"), F.lit(parts))
-    docs = docs.select("id", "text", "trains", block.cast("long").alias("block"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0, BLOCK_BYTES // 4):
-            words = find_words(text_bytes(batch.column(0)), lower=True)
-            found = as_strings(words).dictionary_encode()
-            which, n = found.indices.to_numpy(zero_copy_only=False).astype(np.int64), len(found.dictionary)
-            trains, blocks = (batch.column(c).to_numpy(zero_copy_only=False) for c in (1, 2))
-            own, number = np.unique(blocks, return_inverse=True)
-            keys, at = np.unique(number[words.text] * max(n, 1) + which, return_inverse=True)
-            seen = np.bincount(at, trains[words.text], len(keys)).astype(np.int64)
-            yield pa.record_batch(
-                [pa.array(own[keys // max(n, 1)]), found.dictionary.take(pa.array(keys % max(n, 1))).cast(pa.string()), pa.array(seen)],
-                names=["block", "word", "n"],
-            )
-
-    counted = docs.select("text", "trains", "block").mapInArrow(count, "block long, word string, n long")
-    everywhere = Window.partitionBy("word")
-    # A word has as many rows as there are batches with it, whatever its number of occurrences.
-    counted = counted.select("block", "word", F.sum("n").over(everywhere).alias("n"), (F.row_number().over(everywhere.orderBy("block")) == 1).alias("first"))
-    counted.write.parquet(f"{folder}/words")
-    counts = spark.read.parquet(f"{folder}/words")
-    vocabulary = counts.where("first AND n > 0")
-    n_words, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    n_ends = docs.where("trains").count()
-    total, distinct = n_words + n_ends, distinct + (n_ends > 0)
-
-    frequent = vocabulary.where(F.col("n") >= WORD_SHARE * total).select("word", "n").orderBy("word").toArrow()
-    known = pa.concat_arrays([*frequent["word"].cast(pa.large_string()).chunks, pa.array([END], pa.large_string())])
-    end, levels, tables = len(known) - 1, [], []
-
-    def numbered(column: pa.Array) -> np.ndarray:
-        words = find_words(text_bytes(column), lower=True)
-        return np.insert(places(as_strings(words), known), words.first[1:], end)
-
-    for _ in range(ORDER - 1):
-
-        def pairs(batches: Iterator[pa.RecordBatch], levels=tuple(levels)) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, 0, BLOCK_BYTES // 4):
-                keys, n = np.unique(longer(numbered(batch.column(0)), levels, end), return_counts=True)
-                yield pa.record_batch([pa.array(keys), pa.array(n)], names=["key", "n"])
-
-        found = docs.where("trains").select("text").mapInArrow(pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        found = found.where(F.col("n") >= max(2, SEQUENCE_SHARE * total)).orderBy("key").toArrow()
-        keys, n = (found[c].to_numpy() for c in ("key", "n"))
-        before = list(tables[-1]) if tables else [(w,) for w in range(len(known))]
-        mask = (1 << WORD_BITS) - 1
-        tables.append({(*before[k >> WORD_BITS], k & mask): m for k, m in zip(keys.tolist(), n.tolist(), strict=True)})
-        levels.append(keys)
-    model = build([*frequent["n"].to_pylist(), n_ends], tables, total, distinct, end)
-
-    def rate(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        names, seen = counts["word"].combine_chunks().cast(pa.large_string()), counts["n"].to_numpy()
-        out = []
-        for batch in slices(texts.select(["id", "text"]).combine_chunks().to_batches(), 1):
-            words = find_words(text_bytes(batch.column(1)), lower=True)
-            strings = as_strings(words)
-            at = places(strings, names)
-            if (at < 0).any():
-                raise RuntimeError("a block lacks counts of its own words: the texts' partitions changed between two reads")
-            times = np.insert(seen[at], words.first[1:], n_ends)
-            first = words.first + np.arange(len(words.first))
-            alone = np.log10((times + 1) / (total + distinct + 1))
-            numbers, single, edges = np.insert(places(strings, known), words.first[1:], end).tolist(), alone.tolist(), first.tolist()
-            scores = [traverse(model, numbers[a:b], single[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
-            out.append(
-                pa.table(
-                    {
-                        id: batch.column(0),
-                        "n_tokens": np.diff(first),
-                        "n_known": sum_per_text(times > 0, first),
-                        "train_tokens": np.full(len(scores), total, np.int64),
-                        "base_score": np.add.reduceat(alone, first[:-1]),
-                        "score": np.array(scores, float),
-                    }
-                )
-            )
-        return pa.concat_tables(out)
+    size, n_ends = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if("trains")).first()
+    shards = max(1, -(-size // BLOCK_BYTES))
+    sample = tokenize(docs.sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=0).select("text").toArrow()["text"])
+    wide = {}
+    for level in LEVELS:
+        keys, n = np.unique(steps(sample, level)[1], return_counts=True)
+        wide[level] = keys[n >= max(LEAST, WIDE_SHARE * len(sample.keys))]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in blocks(batches):
+            tokens = tokenize(texts["text"])
+            trains = np.repeat(texts["trains"].to_numpy(), np.diff(tokens.first))
+            for level in LEVELS:
+                own = arcs(tokens, level, wide[level])
+                counts = np.bincount(own.arc, trains[own.steps], len(own.words)).astype(np.uint32)
+                shard = (own.states >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+                edges = np.flatnonzero(np.diff(shard, prepend=shards, append=shards)) if len(shard) else []
+                for a, b in zip(edges, edges[1:], strict=False):
+                    opens = own.opens[a:b]
+                    states = np.diff(own.states[a:b][opens], prepend=np.uint64(0))
+                    row = (block, level, int(shard[a]), pack(states), pack(opens.view(np.uint8)), pack(own.words[a:b]), pack(counts[a:b]))
+                    kinds = (pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 4)
+                    yield pa.record_batch([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], names=[x.split()[0] for x in ASKED.split(", ")])
+
+    docs.mapInArrow(ask, ASKED).groupBy("level", "shard").applyInArrow(add_up, ANSWERED).write.parquet(folder)
+    answers = spark.read.schema(ANSWERED).parquet(folder)
+    of_wide = {level: np.zeros((3, len(wide[level])), np.int64) for level in LEVELS}
+    total, distinct = n_ends, int(n_ends > 0)
+    for level, place, *sums in answers.where("block < 0").groupBy("level", "block").agg(F.sum("total"), F.sum("kept"), F.sum("arcs")).collect():
+        if place < -1:
+            of_wide[level][:, -2 - place] = sums
+        if level == 1:
+            total += sums[0]
+            distinct += sums[2] if place == -1 else int(sums[0] > 0)
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in blocks(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(texts)
+            yield pa.record_batch([pa.array([block]), pa.array([0], pa.int32()), pa.array([0], pa.int32()), pa.array([sink.getvalue().to_pybytes()])], names=["block", "level", "shard", "data"])
+
+    def rate(rows: pa.Table) -> pa.Table:
+        found = {(level, shard): data for level, shard, data in zip(*(rows[c].to_pylist() for c in ("level", "shard", "data")), strict=True)}
+        texts = pa.ipc.open_stream(found.pop((0, 0))).read_all()
+        tokens = tokenize(texts["text"])
+        times = np.full(len(tokens.keys), n_ends)
+        for level in LEVELS:
+            own = arcs(tokens, level, wide[level])
+            shard = (own.states >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+            n, sums = np.zeros(len(shard), np.int64), np.zeros((3, int(own.opens.sum())), np.int64)
+            at = of = 0
+            for s, size in zip(*(x.tolist() for x in np.unique(shard, return_counts=True)), strict=True):
+                states = int(own.opens[at : at + size].sum())
+                data = unpack(found[level, s], np.int64) if (level, s) in found else ()
+                if len(data) != size + 3 * states:
+                    raise RuntimeError("a block lacks counts of its own words: the texts' partitions changed between two reads")
+                n[at : at + size], sums[:, of : of + states] = data[:size], data[size:].reshape(3, states)
+                at, of = at + size, of + states
+            # The wide states' sums follow those of the block's other states.
+            sums = np.concatenate([sums, of_wide[level]], 1)
+            state = np.where(own.wide >= 0, sums.shape[1] - len(wide[level]) + own.wide, (np.cumsum(own.opens) - 1)[own.arc])
+            if level == 1:
+                times[own.steps - 1] = sums[0][state]
+                alone = (times + 1) / (total + distinct + 1)
+                chance = alone.copy()
+            seen = np.maximum(sums[0], 1)
+            failure = 1 - (sums[1] - DISCOUNT * sums[2]) / seen
+            chance[own.steps] = np.where(n > 0, n - DISCOUNT, 0)[own.arc] / seen[state] + failure[state] * chance[own.steps]
+            del own, shard, n, sums, state, seen, failure
+        first = tokens.first
+        return pa.table(
+            {
+                id: texts["id"],
+                "n_tokens": np.diff(first),
+                "n_known": sum_per_text(times > 0, first),
+                "train_tokens": np.full(len(first) - 1, total, np.int64),
+                "base_score": np.add.reduceat(np.log10(alone), first[:-1]),
+                "score": np.add.reduceat(np.log10(chance), first[:-1]),
+            }
+        )
 
     schema = T.StructType([T.StructField(id, docs.schema["id"].dataType)])
     for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double")):
         schema.add(name, kind)
-    counts = counts.select("block", "word", "n")
-    return docs.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(_with_texts(rate, schema), schema)
-
-
-def _with_texts(rate, schema: T.StructType):
-    """Blocks of texts only; every block of counts has texts."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    empty = to_arrow_schema(schema).empty_table()
-    return lambda texts, counts: rate(texts, counts) if texts.num_rows else empty
+    carried = docs.mapInArrow(carry, "block long, level int, shard int, data binary")
+    return carried.union(answers.where("block >= 0").select(carried.columns)).groupBy("block").applyInArrow(rate, schema)

@@ -22,8 +22,7 @@ def plain(rows):
     distinct = sum(len(k) == 1 for k in counts)
 
     def frequent(s):
-        least = lm.WORD_SHARE * total if len(s) == 1 else max(2, lm.SEQUENCE_SHARE * total)
-        return counts[s] >= least and all(frequent(p) for p in (s[1:], s[:-1]) if p)
+        return counts[s] >= (1 if len(s) == 1 else 2)
 
     kept = {s: n for s, n in counts.items() if frequent(s)}
 
@@ -46,9 +45,10 @@ def plain(rows):
     return out
 
 
-@pytest.mark.parametrize("block_bytes", [32 << 20, 40])
-def test_scores_equal_the_plain_model(spark, make_docs, monkeypatch, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "wide_share"), [(32 << 20, 1), (32 << 20, 0.05), (40, 1), (40, 0.05)])
+def test_scores_equal_the_plain_model(spark, make_docs, monkeypatch, block_bytes, wide_share):
     monkeypatch.setattr(lm, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(lm, "WIDE_SHARE", wide_share)
     rows = list(enumerate(TEXTS))
     folder = lm.new_run_dir(spark, "test-documents")
     make_docs(rows).selectExpr("*", "1 AS score", "2 AS block").write.parquet(folder)
@@ -66,3 +66,14 @@ def test_nothing_to_learn_from_and_empty_tables(spark, make_docs):
     found = lm.score(docs, F.lit(False)).collect()
     assert sorted((r.n_tokens, r.n_known, r.train_tokens, r.score) for r in found) == [(1, 0, 0, 0), (3, 0, 0, 0), (3, 0, 0, 0)]
     assert lm.score(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_repeated_phrase_counts_in_a_large_collection(spark, make_docs):
+    # The texts are made up: a phrase that occurs a few times among 900,000 other words.
+    def gain(filler):
+        folder = lm.new_run_dir(spark, "test-documents")
+        make_docs([(0, "amber birch cedar"), (1, "amber birch cedar"), (2, "cedar amber birch"), (3, "word " * filler)]).write.parquet(folder)
+        found = {r.doc_id: r.score - r.base_score for r in lm.score(spark.read.parquet(folder), F.lit(True)).collect()}
+        return found[0] - found[2]
+
+    assert gain(900_000) > 1

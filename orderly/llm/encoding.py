@@ -37,8 +37,8 @@ BATCH_BYTES = 8 << 20
 #: Distinct pieces in one call of a tokenizer library.
 CALL_PIECES = 10_000
 
-#: Distinct pieces that a process remembers; beyond that it starts anew.
-KNOWN_PIECES = 1_000_000
+#: Distinct pieces, and bytes of them and their ids, that a process remembers; beyond that it starts anew.
+KNOWN_PIECES, KNOWN_BYTES = 1_000_000, 64 << 20
 
 #: Visible ASCII characters, and first bytes of two-byte characters except combining marks.
 _VISIBLE = np.zeros(256, bool)
@@ -71,11 +71,11 @@ class Encoder:
     """A tokenizer file: ``.json`` for the tokenizers library, ``.model`` for sentencepiece.
 
     No begin, end or other special tokens are added, nothing is cut off or
-    padded, and special strings inside a text are handled as the library does by
-    default.
+    padded.  Special strings inside a text are handled as the library does by
+    default, or are ordinary text if ``plain``.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         self.separators: bytes = b""
         self.drops_separator = False
         self.known = _NOTHING
@@ -94,6 +94,7 @@ class Encoder:
             model = tokenizers.Tokenizer.from_file(path)
             model.no_truncation()
             model.no_padding()
+            model.encode_special_tokens = plain
             self._encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
             self.size = model.get_vocab_size()
             if _splits_at_spaces(json.loads(model.to_str())):
@@ -130,7 +131,7 @@ class Encoder:
 
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Encode the pieces not met lately, and give the place of each piece among the known ones."""
-        if len(self.known.pieces) > KNOWN_PIECES:
+        if len(self.known.pieces) > KNOWN_PIECES or self.known.pieces.nbytes + self.known.ids.nbytes > KNOWN_BYTES:
             self.known = _NOTHING
         places = pc.index_in(pieces, value_set=self.known.pieces)
         new = pieces.filter(places.is_null())
@@ -184,6 +185,6 @@ def _splits_at_spaces(settings: dict) -> bool:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """The tokenizer of a file, loaded once per process."""
-    return Encoder(path)
+    return Encoder(path, plain)

@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderly.llm.alignment import align
 from orderly.llm.language_model import score
 from orderly.llm.leaks import leaks
 from orderly.llm.mixing import copies
 from orderly.llm.near_duplicates import near_duplicates
 from orderly.llm.repetition import quality
 from orderly.llm.secrets import secrets
+from orderly.llm.sharding import shard
 from orderly.llm.token_counts import token_counts
 from orderly.llm.token_files import read_token_files, write_token_files
 from orderly.llm.toxicity import toxicity, train
@@ -99,3 +101,15 @@ def document_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain passages of the evaluation benchmark, and which."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
     return leaks(documents(spark, tables_dir), benchmark)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document goes among 40 training shards of near-equal bytes."""
+    found = shard(documents(spark, tables_dir), 40)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return found.select("doc_id", "size", "text_crc32", law, "shard", F.col("position").alias("slot"), grown, F.col("slot").alias("virtual_slot"), "version")
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two vocabularies' tokens stand for each other in all documents, for moving a model to another tokenizer."""
+    return align(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

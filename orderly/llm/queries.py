@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly.llm.alignment import align
+from orderly.llm.conversation_trie import trie, turn_lists
 from orderly.llm.language_model import score
 from orderly.llm.leaks import leaks
 from orderly.llm.mixing import copies
@@ -113,3 +114,24 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How two vocabularies' tokens stand for each other in all documents, for moving a model to another tokenizer."""
     return align(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def rebuilt_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations that share beginnings as branched chats do: each starts with up to 5 turns of the one that heads its hundred.
+
+    ``turns`` is written first, since both the conversations and their heads come from it.
+    """
+    folder = new_run_dir(turns.sparkSession, "conversations")
+    turn_lists(turns).write.parquet(folder)
+    own = turns.sparkSession.read.parquet(folder)
+    heads = own.where("id % 100 = 0").select(F.col("id").alias("head"), F.slice("turns", 1, 5).alias("shared"))
+    taken = F.coalesce((F.crc32(F.col("id").cast("string")) % 6).cast("int"), F.lit(0))
+    start = F.coalesce(F.slice("shared", F.lit(1), taken), F.slice("turns", 1, 0))
+    rest = F.slice("turns", taken + 1, F.size("turns"))
+    return own.join(heads, F.col("id") - F.col("id") % 100 == F.col("head"), "left").select("id", F.concat(start, rest).alias("turns"))
+
+
+def conversation_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every start that conversations share, and the characters that a cache of it saves."""
+    turns = spark.read.parquet(table_path(tables_dir, "conversations"))
+    return trie(rebuilt_conversations(turns)).withColumnRenamed("saved", "saved_tokens")

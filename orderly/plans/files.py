@@ -13,6 +13,7 @@ from orderly.operators.keyed_scan import DEFAULT_SKEW, POSITION, SkewPlan
 from orderly.sinks.files import write_and_read_back, write_partitioned_in_one_job
 from orderly.session import new_run_dir
 from orderly.sources import reading_files as RF
+from orderly.sources.large_arrays import RANGE_BYTES, large_array
 from orderly.sources.tables import reading_files
 
 FILE_EVENT_COLUMNS = [
@@ -39,6 +40,12 @@ def reading_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RF.file_problems(reading_files(spark, tables_dir)).select("file_name", "position", "reason")
 
 
+def large_array_readings(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Typed readings of one JSON array file of any size, with their positions in it."""
+    elements = large_array(spark, path, range_bytes)
+    return elements.select("position", J.reading_struct(J.parse_json(F.col("element"))).alias("reading")).select("position", "reading.*")
+
+
 def file_alerts(readings: DataFrame, skew: SkewPlan = DEFAULT_SKEW) -> DataFrame:
     """Jump alerts over readings of files in (file name, array position) order.
 

@@ -166,7 +166,7 @@ def running_total_print(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def job(stream: DataFrame):
         totals = running_sum(stream, ["key"], value="n", out="total")
-        return _file_sink(print_stream(totals.select(pair_line(F.col("key"), F.col("total")).alias("line"))), f"{run}/printed")
+        return print_stream(totals.select(pair_line(F.col("key"), F.col("total")).alias("line")), f"{run}/printed")
 
     replay(spark, keyed_counts(spark, tables_dir), "seq", schemas.KEYED_COUNTS, run, job)
     return spark.read.schema("line string").parquet(f"{run}/printed")

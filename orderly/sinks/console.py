@@ -1,18 +1,17 @@
-"""Print sinks: every row written as a line to the output of the task that holds it.
+"""Print sinks: every row written as a line to standard output.
 
-For tables, rows are first cast to the sink's declared schema (so a table
-declared ``id BIGINT, data STRING`` prints those types), then each task prints
-its own rows: nothing is gathered on the Spark driver.
+Standard output is that of the program that runs the job, so rows come to the Spark driver for it, one partition
+after the other.  Jobs with many rows keep their files as the output and print only where someone reads along.
 """
 
 from __future__ import annotations
 
-from typing import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
+
+from orderly.sinks.files import write_batch_once
 
 
 def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -23,26 +22,21 @@ def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def print_table(df: DataFrame, schema: T.StructType | None = None, prefix: str = "+I") -> None:
-    """Print every row as ``prefix[v1, v2, ...]`` from the task that holds it."""
+    """Print every row as ``prefix[v1, v2, ...]``, cast to the sink's declared schema first."""
     rows = cast_to(df, schema) if schema is not None else df
-
-    def show(part: Iterable) -> None:
-        for r in part:
-            print(f"{prefix}[{', '.join('null' if v is None else str(v) for v in r)}]")
-
-    rows.foreachPartition(show)
+    for r in rows.toLocalIterator():
+        print(f"{prefix}[{', '.join('null' if v is None else str(v) for v in r)}]", flush=True)
 
 
-def print_stream(lines: DataFrame) -> DataFrame:
-    """Print every row of a frame with one text column, and pass the rows on to the stream's sink.
+def print_stream(lines: DataFrame, path: str) -> DataStreamWriter:
+    """Write every micro-batch of a frame with one text column to ``path``, and print it from there.
 
-    Each task prints its rows in their order, all of them and in full.  A task that runs again prints again.
+    All rows are printed, in full and in their order.  A batch that runs again prints again, but is written once.
     """
 
-    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for line in batch.column(0).to_pylist():
-                print(line)
-            yield batch
+    def show(batch: DataFrame, batch_id: int) -> None:
+        written = write_batch_once(batch, path, batch_id)
+        for row in written.toLocalIterator():
+            print(row[0], flush=True)
 
-    return lines.mapInArrow(show, lines.schema)
+    return lines.writeStream.foreachBatch(show)

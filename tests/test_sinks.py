@@ -1,8 +1,10 @@
 """Sinks: relational upserts, keyed item writes, statement sets, stream writers with retries."""
 
 import uuid
+from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +13,7 @@ from orderly.plans import tables
 from orderly.plans.items import embedded_url, item_target, latest_items
 from orderly.operators.dedup import latest_per_key
 from orderly.sinks.items import JdbcItemStore, _put_with_retry
-from orderly.sinks.jdbc import JdbcTarget, column_definitions, create_table_if_missing, read_table, upsert
+from orderly.sinks.jdbc import JdbcTarget, column_definitions, create_table_if_missing, read_table, upsert, with_retries
 
 
 def same(a, b):
@@ -93,3 +95,30 @@ def test_key_value_store_retries_rejected_puts(spark):
     _put_with_retry(client, "items", reduced, ["id", "timestamp"], "seq", 4)
     assert client.calls == 2
     assert {k: v["seq"] for k, v in FlakyItemClient.store.items()} == {("a", "d1"): 3, ("b", "d1"): 1}
+
+
+@pytest.mark.parametrize("stream", [False, True])
+def test_text_keys_are_compared_exactly(spark, stream):
+    # Made-up ids that a database may take for equal, or refuse for their length.
+    ids = ["a", "a ", "A", "a\t", "é", "x" * 1000, "x" * 1000 + " "]
+    rows = spark.createDataFrame([(i, "t", n, None, 1.0, None, None) for n, i in enumerate(ids)],
+                                 "id string, timestamp string, seq long, status string, reading double, note string, written_at timestamp")
+    store = JdbcItemStore(item_target(embedded_url("test_exact")))
+    for part in ([rows.where("seq < 4"), rows.where("seq > 2")] if stream else [rows]):
+        store.write(part)
+    assert {r.id: r.seq for r in read_table(spark, store.target).collect()} == {i: n for n, i in enumerate(ids)}
+
+
+def test_a_merge_that_the_database_rejects_for_the_moment_runs_again():
+    calls = []
+
+    def write():
+        calls.append(1)
+        if len(calls) < 3:
+            raise Py4JJavaError("conflict", SimpleNamespace(_target_id="", _gateway_client=None))
+
+    with pytest.raises(Py4JJavaError):
+        with_retries(write, passes=lambda error: False)
+    calls.clear()
+    with_retries(write, passes=lambda error: True)
+    assert len(calls) == 3

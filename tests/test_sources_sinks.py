@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from orderly.plans import files as file_plans
 from orderly.schemas import SIMPLE_ROWS
+from orderly.plans.streams import running_total_print
 from orderly.sinks.console import cast_to, print_table
 from orderly.sources import reading_files as RF
-from orderly.sources.tables import table_from_rows
+from orderly.sources.tables import keyed_counts, table_from_rows
 
 
 def test_table_from_rows_infers_types_and_refuses_bare_dicts(spark):
@@ -21,11 +22,18 @@ def test_table_from_rows_infers_types_and_refuses_bare_dicts(spark):
         table_from_rows(spark, [({"49": "1049"},)], ["msg"])
 
 
-def test_cast_to_declared_schema_and_print(spark):
+def test_cast_to_declared_schema_and_print(spark, capfd):
     df = table_from_rows(spark, [(1, "Hi"), (2, None)], ["a", "b"])
     typed = cast_to(df, SIMPLE_ROWS)
     assert typed.columns == ["id", "data"]
     print_table(df, SIMPLE_ROWS)
+    assert capfd.readouterr().out.splitlines() == ["+I[1, Hi]", "+I[2, null]"]
+
+
+def test_every_running_total_is_printed_to_standard_output(spark, sf0001, capfd):
+    lines = [r.line for r in running_total_print(spark, sf0001).collect()]
+    assert len(lines) == keyed_counts(spark, sf0001).count()
+    assert sorted(capfd.readouterr().out.splitlines()) == sorted(lines)
 
 
 def test_json_array_files_read_in_array_order(spark):

@@ -28,6 +28,9 @@ from orderly.llm.encoding import encoder
 from orderly.llm.words import Bytes, slices, text_bytes
 from orderly.session import new_run_dir, ship_package
 
+#: Text bytes of the texts that are linked at a time.
+SLICE_BYTES = 2 << 20
+
 FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 LINKS = "same array<int>, same_times array<long>, pairs array<long>, pair_times array<long>"
 
@@ -124,18 +127,25 @@ def linked(a: Side, b: Side, group_a: np.ndarray, group_b: np.ndarray, one: np.n
     own = np.repeat(np.arange(len(left)), last - first)
     text_of = np.zeros(len(one), np.int64)
     text_of[group_a] = a.text
-    texts = np.concatenate([a.text[few_a], text_of[left[own]]])
-    codes = np.concatenate([a.ids[few_a] * size_b + b.ids[few_b], id_a[own] * size_b + id_b[partner]])
-    times = np.concatenate([np.ones(few_a.sum(), np.int64), times_a[own] * times_b[partner]])
-    order = np.lexsort((codes, texts))
-    texts, codes = texts[order], codes[order]
-    new = np.flatnonzero(np.append(True, (texts[1:] != texts[:-1]) | (codes[1:] != codes[:-1]))[: len(texts)])
-    return texts[new], codes[new], np.add.reduceat(times[order], new) if len(new) else times
+    pairs = size_a * size_b
+    read, read_times = np.unique(a.text[few_a] * pairs + a.ids[few_a] * size_b + b.ids[few_b], return_counts=True)
+    keys = np.concatenate([read, text_of[left[own]] * pairs + id_a[own] * size_b + id_b[partner]])
+    order = np.argsort(keys)
+    keys, times = keys[order], np.concatenate([read_times, times_a[own] * times_b[partner]])[order]
+    new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[new] // pairs, keys[new] % pairs, np.add.reduceat(times, new) if len(new) else times
+
+
+@lru_cache(maxsize=1)
+def written_ids(size: int) -> tuple[np.ndarray, ...]:
+    """All ids below ``size`` with the mark that follows: one for each of the three marks."""
+    return tuple(np.array([f"{i}{mark}" for i in range(size)], object) for mark in ",|;")
 
 
-def digests(a: Side, b: Side, group_a: np.ndarray, group_b: np.ndarray, names: tuple[np.ndarray, ...], n_texts: int) -> list[str]:
+def digests(a: Side, b: Side, group_a: np.ndarray, group_b: np.ndarray, n_texts: int) -> list[str]:
     """Per text, the hash of its groups written as ``a1,a2|b1;a3|b2,b3``, or an empty string without tokens."""
     last_a, last_b = (np.append(g[1:] != g[:-1], True)[: len(g)] for g in (group_a, group_b))
+    names = written_ids(1 + int(max(a.ids.max(initial=0), b.ids.max(initial=0))))
     parts = np.empty(len(a.ids) + len(b.ids), object)
     parts[np.arange(len(a.ids)) + np.searchsorted(group_b, group_a)] = np.where(last_a, names[1][a.ids], names[0][a.ids])
     parts[np.arange(len(b.ids)) + np.searchsorted(group_a, group_b, "right")] = np.where(last_b, names[2][b.ids], names[0][b.ids])
@@ -148,6 +158,46 @@ def lists(texts: np.ndarray, values: np.ndarray, n_texts: int, kind: pa.DataType
     return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(n_texts + 1)).astype(np.int32), pa.array(values, kind))
 
 
+def link(batch: pa.RecordBatch, tokenizer_a: str, tokenizer_b: str) -> pa.RecordBatch:
+    """The figures, group hash and links of each text in the batch's second column."""
+    words_a, words_b, same = vocabulary(tokenizer_a), vocabulary(tokenizer_b), same_bytes(tokenizer_a, tokenizer_b)
+    size_a, size_b = len(words_a.size), len(words_b.size)
+    data, offsets = text_bytes(batch.column(1))
+    n, filled = batch.num_rows, np.diff(offsets) > 0
+    starts = offsets[:-1][filled]
+    spaced = Bytes(np.insert(data, starts, 0x20), offsets + np.append(0, np.cumsum(filled)))
+    (a, bytes_a), (b, bytes_b) = encode(spaced, tokenizer_a, words_a), encode(Bytes(data, offsets), tokenizer_b, words_b)
+    length = np.diff(spaced.offsets)
+    whole = (bytes_a == length) & (bytes_b == length)
+    source = spread(spaced.data, spaced.offsets[:-1][whole], length[whole])
+    a, b = kept(a, words_a, whole), kept(b, words_b, whole)
+    wrong = np.zeros(len(source), bool)
+    for side, words in ((a, words_a), (b, words_b)):
+        wrong |= spread(words.data, words.start[side.ids], words.size[side.ids]) != source
+    whole[np.repeat(np.flatnonzero(whole), length[whole])[wrong]] = False
+    a, b = kept(a, words_a, whole), kept(b, words_b, whole)
+
+    borders = np.intersect1d(a.ends, b.ends, assume_unique=True)
+    group_a, group_b = np.searchsorted(borders, a.ends), np.searchsorted(borders, b.ends)
+    in_a, in_b = np.bincount(group_a, minlength=len(borders)), np.bincount(group_b, minlength=len(borders))
+    owner = a.text[np.cumsum(in_a) - 1]
+    texts, codes, times = linked(a, b, group_a, group_b, (in_a == 1) & (in_b == 1), size_a, size_b)
+    plain = same[codes // size_b] == codes % size_b
+    return pa.record_batch(
+        [
+            batch.column(0),
+            *(pa.array(np.bincount(x, minlength=n)) for x in (a.text, b.text, owner)),
+            pa.array(np.bincount(owner, in_a * in_b, n).astype(np.int64)),
+            pa.array(digests(a, b, group_a, group_b, n), pa.string()),
+            lists(texts[plain], codes[plain] // size_b, n, pa.int32()),
+            lists(texts[plain], times[plain], n, pa.int64()),
+            lists(texts[~plain], codes[~plain], n, pa.int64()),
+            lists(texts[~plain], times[~plain], n, pa.int64()),
+        ],
+        names=["id", *FIGURES, "groups_sha256", "same", "same_times", "pairs", "pair_times"],
+    )
+
+
 def align(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """How the tokens of two tokenizers lie over each other in every text.
 
@@ -163,49 +213,12 @@ def align(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id: str = "doc_id
     ship_package(spark)
     size_a, size_b = (len(vocabulary(p).size) for p in (tokenizer_a, tokenizer_b))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_a, words_b, same = vocabulary(tokenizer_a), vocabulary(tokenizer_b), same_bytes(tokenizer_a, tokenizer_b)
-        numbers = [str(i) for i in range(max(size_a, size_b))]
-        names = tuple(np.array([n + mark for n in numbers], object) for mark in ",|;")
-        for batch in slices(batches, 1):
-            data, offsets = text_bytes(batch.column(1))
-            n, filled = batch.num_rows, np.diff(offsets) > 0
-            starts = offsets[:-1][filled]
-            spaced = Bytes(np.insert(data, starts, 0x20), offsets + np.append(0, np.cumsum(filled)))
-            (a, bytes_a), (b, bytes_b) = encode(spaced, tokenizer_a, words_a), encode(Bytes(data, offsets), tokenizer_b, words_b)
-            length = np.diff(spaced.offsets)
-            whole = (bytes_a == length) & (bytes_b == length)
-            source = spread(spaced.data, spaced.offsets[:-1][whole], length[whole])
-            a, b = kept(a, words_a, whole), kept(b, words_b, whole)
-            wrong = np.zeros(len(source), bool)
-            for side, words in ((a, words_a), (b, words_b)):
-                wrong |= spread(words.data, words.start[side.ids], words.size[side.ids]) != source
-            whole[np.repeat(np.flatnonzero(whole), length[whole])[wrong]] = False
-            a, b = kept(a, words_a, whole), kept(b, words_b, whole)
-
-            borders = np.intersect1d(a.ends, b.ends, assume_unique=True)
-            group_a, group_b = np.searchsorted(borders, a.ends), np.searchsorted(borders, b.ends)
-            in_a, in_b = np.bincount(group_a, minlength=len(borders)), np.bincount(group_b, minlength=len(borders))
-            owner = a.text[np.cumsum(in_a) - 1]
-            texts, codes, times = linked(a, b, group_a, group_b, (in_a == 1) & (in_b == 1), size_a, size_b)
-            plain = same[codes // size_b] == codes % size_b
-            yield pa.record_batch(
-                [
-                    batch.column(0),
-                    *(pa.array(np.bincount(x, minlength=n)) for x in (a.text, b.text, owner)),
-                    pa.array(np.bincount(owner, in_a * in_b, n).astype(np.int64)),
-                    pa.array(digests(a, b, group_a, group_b, names, n), pa.string()),
-                    lists(texts[plain], codes[plain] // size_b, n, pa.int32()),
-                    lists(texts[plain], times[plain], n, pa.int64()),
-                    lists(texts[~plain], codes[~plain], n, pa.int64()),
-                    lists(texts[~plain], times[~plain], n, pa.int64()),
-                ],
-                names=["id", *FIGURES, "groups_sha256", "same", "same_times", "pairs", "pair_times"],
-            )
+    def link_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (link(batch, tokenizer_a, tokenizer_b) for batch in slices(batches, 1, SLICE_BYTES))
 
     figures = ", ".join(f"{c} long" for c in FIGURES)
     kind = docs.schema[id].dataType.simpleString()
-    found = docs.select(id, text).mapInArrow(link, f"id {kind}, {figures}, groups_sha256 string, {LINKS}")
+    found = docs.select(id, text).mapInArrow(link_all, f"id {kind}, {figures}, groups_sha256 string, {LINKS}")
     found.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
 

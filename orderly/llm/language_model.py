@@ -1,14 +1,14 @@
 """Word n-gram scores of whole texts with a weighted backoff automaton.
 
 The automaton's states are the word sequences that the training texts continue.  An
-arc stands for a next word and carries its discounted probability.  A failure arc leads
-to the state without the first word and carries the share that the discounts left over.
+arc stands for a next word and carries its smoothed log-probability.  Where a state has no arc for a word,
+its failure arc leads to the state without the first word, at the cost of the share that smoothing left for unseen words.
 
 Every sequence seen twice or more is kept, so the automaton grows with the training texts
 and is never held in one place.  Texts are scored in blocks.  Each block asks for the
-counts of its own states and arcs, which are summed in shards by state, and gets them back
-in the order in which it asked.  A text's state depends on its last words only, so a block
-takes the steps of all its texts at once.
+counts of its own states and arcs, which are summed in shards by state, gets them back
+in the order in which it asked, and builds its part of the automaton.  It then takes all its texts from left to right at once, one
+word further at a time, each with the state that it is in.
 
 Words and states are 64-bit hashes, and the next word after a state is a 31-bit hash.  Two
 next words of one state share it with a chance of one in two billion.
@@ -16,6 +16,7 @@ next words of one state share it with a chance of one in two billion.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -42,6 +43,9 @@ BLOCK_BYTES = 16 << 20
 #: A state with this share of the words in a sample of so many bytes is spread over all shards by its next words.
 WIDE_SHARE, SAMPLE_BYTES = 1e-4, 16 << 20
 
+#: Words of a text that are taken one after another.  Longer texts are divided, and each part starts in the state that the words before it lead to.
+STRETCH = 512
+
 #: The token after a text's last word.  No word contains a line feed.
 END = "\n"
 
@@ -75,6 +79,19 @@ class Arcs(NamedTuple):
     opens: np.ndarray
 
 
+class Level(NamedTuple):
+    """The automaton's states with a certain number of words.
+
+    ``arc`` has the arc for each token of the block.  An arc has a state and a log-probability, which is not a number
+    if the training texts lack it.  A state has the weight of its failure arc.
+    """
+
+    arc: np.ndarray
+    state: np.ndarray
+    weight: np.ndarray
+    failure: np.ndarray
+
+
 def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """A hash of each pair of hashes."""
     x = a * np.uint64(0x9E3779B97F4A7C15) + b
@@ -109,15 +126,15 @@ def steps(tokens: Tokens, level: int) -> tuple[np.ndarray, np.ndarray]:
     for n in range(level):
         at = tokens.first[:-1] + n
         inside[at[at < tokens.first[1:]]] = False
-    at = np.flatnonzero(inside)
+    at = np.flatnonzero(inside).astype(np.int32)
     return at, tokens.keys[at - 1] if level == 1 else mix(tokens.keys[at - 2], tokens.keys[at - 1])
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted value in sorted keys, or -1."""
     if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return np.full(len(wanted), -1, np.int32)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1).astype(np.int32)
     at[keys[at] != wanted] = -1
     return at
 
@@ -136,7 +153,7 @@ def arcs(tokens: Tokens, level: int, wide: np.ndarray) -> Arcs:
     place = find(wide, states)
     words = (tokens.keys[at] >> np.uint64(33)).astype(np.uint32)
     hot = np.flatnonzero(place >= 0)
-    words[hot] = WIDE | place[hot]
+    words[hot] = np.uint32(WIDE) | place[hot].astype(np.uint32)
     states[hot] = mix(states[hot], tokens.keys[at[hot]])
     order = np.lexsort((words, states))
     states, words = states[order], words[order]
@@ -159,6 +176,33 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
         yield number, pa.Table.from_batches(held).combine_chunks()
 
 
+def walk(first: np.ndarray, levels: dict[int, Level], root: np.ndarray) -> np.ndarray:
+    """The log-probability of each text; ``root`` has that of each token without the words before it."""
+    sizes = np.diff(first)
+    parts = -(-sizes // STRETCH)
+    text = np.repeat(np.arange(len(sizes)), parts)
+    offset = (np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)) * STRETCH
+    length = np.minimum(sizes[text] - offset, STRETCH)
+    order = np.argsort(-length)
+    text, offset, length = text[order], offset[order], length[order]
+    start, total = first[text] + offset, np.zeros(len(text))
+    words = np.minimum(offset, max(levels))  # words of the state that each text is in
+    for step in range(length[0] if len(length) else 0):
+        active = np.searchsorted(-length, -step)  # the longest come first
+        at, state = start[:active] + step, words[:active]
+        for n in sorted(levels, reverse=True):
+            level, here = levels[n], np.flatnonzero(state == n)
+            arc = level.arc[at[here]]
+            weight = level.weight[arc]
+            missing = np.isnan(weight)
+            total[here] += np.where(missing, level.failure[level.state[arc]], weight)
+            state[here[missing]] -= 1
+        here = np.flatnonzero(state == 0)
+        total[here] += root[at[here]]
+        np.minimum(state + 1, max(levels), out=state)
+    return np.bincount(text, total, len(sizes))
+
+
 def add_up(asked: pa.Table) -> pa.Table:
     """The counts of a shard's states and arcs, for each block that asked."""
     level, shard = asked["level"][0].as_py(), asked["shard"][0].as_py()
@@ -233,6 +277,9 @@ def score(docs: DataFrame, trained_on: Column, id: str = "doc_id", text: str = "
                     yield pa.record_batch([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], names=[x.split()[0] for x in ASKED.split(", ")])
 
     docs.mapInArrow(ask, ASKED).groupBy("level", "shard").applyInArrow(add_up, ANSWERED).write.parquet(folder)
+    # Spark keeps a shuffle's files until its plan is garbage.  What the blocks asked would otherwise lie beside the answers.
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
     answers = spark.read.schema(ANSWERED).parquet(folder)
     of_wide = {level: np.zeros((3, len(wide[level])), np.int64) for level in LEVELS}
     total, distinct = n_ends, int(n_ends > 0)
@@ -250,43 +297,62 @@ def score(docs: DataFrame, trained_on: Column, id: str = "doc_id", text: str = "
                 out.write_table(texts)
             yield pa.record_batch([pa.array([block]), pa.array([0], pa.int32()), pa.array([0], pa.int32()), pa.array([sink.getvalue().to_pybytes()])], names=["block", "level", "shard", "data"])
 
+    def counted(own: Arcs, level: int, answers: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of a block's arcs, and the three sums of its states."""
+        shard = (own.states >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        n, sums = np.zeros(len(shard), np.int64), np.zeros((3, int(own.opens.sum())), np.int64)
+        at = of = 0
+        for s, size in zip(*(x.tolist() for x in np.unique(shard, return_counts=True)), strict=True):
+            states = int(own.opens[at : at + size].sum())
+            data = unpack(answers.pop((level, s)), np.int64) if (level, s) in answers else ()
+            if len(data) != size + 3 * states:
+                raise RuntimeError("a block lacks counts of its own words: the texts' partitions changed between two reads")
+            n[at : at + size], sums[:, of : of + states] = data[:size], data[size:].reshape(3, states)
+            at, of = at + size, of + states
+        return n, sums
+
     def rate(rows: pa.Table) -> pa.Table:
-        found = {(level, shard): data for level, shard, data in zip(*(rows[c].to_pylist() for c in ("level", "shard", "data")), strict=True)}
-        texts = pa.ipc.open_stream(found.pop((0, 0))).read_all()
-        tokens = tokenize(texts["text"])
-        times = np.full(len(tokens.keys), n_ends)
+        answers = {(level, shard): data for level, shard, data in zip(*(rows[c].to_pylist() for c in ("level", "shard", "data")), strict=True)}
+        del rows
+        texts = pa.ipc.open_stream(answers.pop((0, 0))).read_all()
+        tokens, ids = tokenize(texts["text"]), texts["id"]
+        del texts
+        pa.default_memory_pool().release_unused()
+        times, levels = np.full(len(tokens.keys), n_ends), {}
         for level in LEVELS:
             own = arcs(tokens, level, wide[level])
-            shard = (own.states >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-            n, sums = np.zeros(len(shard), np.int64), np.zeros((3, int(own.opens.sum())), np.int64)
-            at = of = 0
-            for s, size in zip(*(x.tolist() for x in np.unique(shard, return_counts=True)), strict=True):
-                states = int(own.opens[at : at + size].sum())
-                data = unpack(found[level, s], np.int64) if (level, s) in found else ()
-                if len(data) != size + 3 * states:
-                    raise RuntimeError("a block lacks counts of its own words: the texts' partitions changed between two reads")
-                n[at : at + size], sums[:, of : of + states] = data[:size], data[size:].reshape(3, states)
-                at, of = at + size, of + states
+            n, sums = counted(own, level, answers)
             # The wide states' sums follow those of the block's other states.
+            state = np.cumsum(own.opens, dtype=np.int32) - np.int32(1)
+            spread = own.wide >= 0
+            state[own.arc[spread]] = sums.shape[1] + own.wide[spread]
             sums = np.concatenate([sums, of_wide[level]], 1)
-            state = np.where(own.wide >= 0, sums.shape[1] - len(wide[level]) + own.wide, (np.cumsum(own.opens) - 1)[own.arc])
             if level == 1:
-                times[own.steps - 1] = sums[0][state]
-                alone = (times + 1) / (total + distinct + 1)
-                chance = alone.copy()
+                times[own.steps - 1] = sums[0][state[own.arc]]
+                lower = (times + 1) / (total + distinct + 1)
+                root = np.log10(lower)
             seen = np.maximum(sums[0], 1)
             failure = 1 - (sums[1] - DISCOUNT * sums[2]) / seen
-            chance[own.steps] = np.where(n > 0, n - DISCOUNT, 0)[own.arc] / seen[state] + failure[state] * chance[own.steps]
-            del own, shard, n, sums, state, seen, failure
+            del sums
+            place = np.zeros(len(n), np.int32)
+            place[own.arc] = own.steps  # any token with this arc
+            chance = np.where(n > 0, n - DISCOUNT, 0) / seen[state] + failure[state] * lower[place]
+            arc = np.zeros(len(tokens.keys), np.int32)
+            arc[own.steps] = own.arc
+            levels[level] = Level(arc, state, np.where(n > 0, np.log10(chance), np.nan), np.log10(failure))
+            if level < max(LEVELS):
+                lower[own.steps] = chance[own.arc]
+            del own, n, seen, place, chance
+            pa.default_memory_pool().release_unused()
         first = tokens.first
         return pa.table(
             {
-                id: texts["id"],
+                id: ids,
                 "n_tokens": np.diff(first),
                 "n_known": sum_per_text(times > 0, first),
                 "train_tokens": np.full(len(first) - 1, total, np.int64),
-                "base_score": np.add.reduceat(np.log10(alone), first[:-1]),
-                "score": np.add.reduceat(np.log10(chance), first[:-1]),
+                "base_score": np.add.reduceat(root, first[:-1]),
+                "score": walk(first, levels, root),
             }
         )
 

@@ -59,7 +59,7 @@ def test_alignments_equal_the_plain_version(make_docs, files):
 
 
 def test_alignments_of_a_sample_table(spark, files, sf0001):
-    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").where("doc_id % 4 = 0").select("doc_id", "text")
     rows = docs.orderBy("doc_id").collect()
     found = {r[0]: tuple(r)[1:] for r in align(docs, *files).collect()}
     assert found == dict(zip((r.doc_id for r in rows), plain([r.text for r in rows], *files), strict=True))

@@ -16,15 +16,15 @@ next words of one state share it with a chance of one in two billion.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +38,7 @@ LEAST = 2
 DISCOUNT = 0.75
 
 #: Text bytes of a block, and about the text bytes whose sequences a shard sums.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 20 << 20
 
 #: A state with this share of the words in a sample of so many bytes is spread over all shards by its next words.
 WIDE_SHARE, SAMPLE_BYTES = 1e-4, 16 << 20
@@ -238,12 +238,25 @@ def add_up(asked: pa.Table) -> pa.Table:
     return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a query's shuffle files when the query ends, instead of keeping them for another run of its plan."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def score(docs: DataFrame, trained_on: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Scores of every text under a model of the texts for which ``trained_on`` is true.
 
     Returns ``id, n_tokens, n_known, train_tokens, base_score, score``.  The tokens are
     the text's words, with A to Z in lower case, and one end; a null text has the end only.  ``score`` is the
-    model's log10 probability of the text, ``base_score`` that of single words.
+    model's log10 probability of the text, ``base_score`` that of single words.  Null and repeated ids are passed through, one
+    row per input row; an empty table gives no rows.
 
     ``docs`` must be read from files: it is read several times, and blocks follow
     its partitions.  A block that doesn't get the counts of its own words stops the job.
@@ -276,10 +289,8 @@ def score(docs: DataFrame, trained_on: Column, id: str = "doc_id", text: str = "
                     kinds = (pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 4)
                     yield pa.record_batch([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], names=[x.split()[0] for x in ASKED.split(", ")])
 
-    docs.mapInArrow(ask, ASKED).groupBy("level", "shard").applyInArrow(add_up, ANSWERED).write.parquet(folder)
-    # Spark keeps a shuffle's files until its plan is garbage.  What the blocks asked would otherwise lie beside the answers.
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    with brief_shuffles(spark):  # what the blocks ask takes more room than the answers
+        docs.mapInArrow(ask, ASKED).groupBy("level", "shard").applyInArrow(add_up, ANSWERED).write.parquet(folder)
     answers = spark.read.schema(ANSWERED).parquet(folder)
     of_wide = {level: np.zeros((3, len(wide[level])), np.int64) for level in LEVELS}
     total, distinct = n_ends, int(n_ends > 0)

@@ -38,7 +38,7 @@ LEAST = 2
 DISCOUNT = 0.75
 
 #: Text bytes of a block, and about the text bytes whose sequences a shard sums.
-BLOCK_BYTES = 20 << 20
+BLOCK_BYTES = 14 << 20
 
 #: A state with this share of the words in a sample of so many bytes is spread over all shards by its next words.
 WIDE_SHARE, SAMPLE_BYTES = 1e-4, 16 << 20

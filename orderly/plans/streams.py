@@ -40,7 +40,7 @@ def sensor_alerts_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -
     def job(stream: DataFrame):
         return _file_sink(ops.jump_alerts(stream).select(*EVENT_COLUMNS), out)
 
-    replay(spark, sensor_readings(spark, tables_dir), "seq", schemas.SENSOR_READINGS, run, job, parts)
+    replay(spark, sensor_readings(spark, tables_dir), "seq", schemas.SENSOR_READINGS, run, job, parts, keys=["id", "kind"])
     return spark.read.schema(schemas.SENSOR_EVENTS).parquet(out)
 
 
@@ -57,7 +57,7 @@ def running_total_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -
     def job(stream: DataFrame):
         return _file_sink(running_sum(stream, ["key"], value="n", out="total").select("seq", "key", "total"), out)
 
-    replay(spark, keyed_counts(spark, tables_dir), "seq", schemas.KEYED_COUNTS, run, job, parts)
+    replay(spark, keyed_counts(spark, tables_dir), "seq", schemas.KEYED_COUNTS, run, job, parts, keys=["key"])
     return spark.read.schema("seq bigint, key string, total bigint").parquet(out)
 
 
@@ -75,7 +75,8 @@ def run_tag_lookup_stream(spark: SparkSession, tables_dir: str, parts: int = 2)
     """Run the streaming lookup to the end; return (output folder, checkpoint folder)."""
     run = new_run_dir(spark, "tag-lookup-stream")
     out = f"{run}/output"
-    replay(spark, tag_messages(spark, tables_dir), "seq", schemas.TAG_MESSAGES, run, _tag_lookup_job(out), parts)
+    replay(spark, tag_messages(spark, tables_dir), "seq", schemas.TAG_MESSAGES, run, _tag_lookup_job(out), parts,
+           keys=[L.tag("msg", L.KEY_TAG)])
     return out, f"{run}/checkpoint"
 
 
@@ -168,5 +169,5 @@ def running_total_print(spark: SparkSession, tables_dir: str) -> DataFrame:
         totals = running_sum(stream, ["key"], value="n", out="total")
         return print_stream(totals.select(pair_line(F.col("key"), F.col("total")).alias("line")), f"{run}/printed")
 
-    replay(spark, keyed_counts(spark, tables_dir), "seq", schemas.KEYED_COUNTS, run, job)
+    replay(spark, keyed_counts(spark, tables_dir), "seq", schemas.KEYED_COUNTS, run, job, keys=["key"])
     return spark.read.schema("line string").parquet(f"{run}/printed")

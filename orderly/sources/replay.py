@@ -9,7 +9,7 @@ its number of files.  Keyed processors sort a key's rows within a micro-batch, s
 
 from __future__ import annotations
 
-from typing import Sequence
+from typing import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,29 @@ def slices(df: DataFrame, split_by: str | Column, parts: int) -> list[DataFrame]
     return out
 
 
+def keyed_slices(
+    df: DataFrame, split_by: str | Column, parts: int, slice_rows: int, keys: Sequence[str | Column], key_rows: int, before: int = -1
+) -> Iterator[DataFrame]:
+    """Slices of at most ``slice_rows`` rows, and with at most ``key_rows`` rows of any one key.
+
+    A stateful task handles all rows that a key has in a micro-batch, so a busy key calls for more slices
+    where it is busy.  Rows with one and the same ``split_by`` stay together.  ``before`` is the number of rows of the slice that
+    this one was cut from.
+    """
+    per_key = df.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.sum("_rows"), F.max("_rows")).first() if keys else (df.count(), 0)
+    rows, most = (n or 0 for n in per_key)
+    if rows == before:  # no cut was possible
+        yield df
+        return
+    needed = max(parts, -(-rows // slice_rows), -(-most // key_rows))
+    found = slices(df, split_by, needed)
+    if most <= key_rows:
+        yield from found
+        return
+    for part in found:
+        yield from keyed_slices(part, split_by, 1, slice_rows, keys, key_rows, rows)
+
+
 def stage_slice(df: DataFrame, root: str, number: int, order: Sequence[str | Column] = ()) -> None:
     """Write a slice as new files under ``root``, as many as ``df`` has partitions.
 

@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderly.sources.replay import file_stream, slices, stage_slice
+from orderly.sources.replay import file_stream, keyed_slices, stage_slice
 
 #: Rows of one micro-batch of a replayed table, at most.
 SLICE_ROWS = 50_000_000
 
+#: Rows of one key in such a micro-batch, at most.
+KEY_ROWS = 1_000_000
+
 
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[int]:
@@ -60,17 +63,18 @@ def replay(
     parts: int = 2,
     order: Sequence[str | Column] = (),
     slice_rows: int = SLICE_ROWS,
+    keys: Sequence[str | Column] = (),
+    key_rows: int = KEY_ROWS,
 ) -> None:
     """Replay ``table`` as a stream in the order of ``split_by``, slice after slice.
 
     There are at least ``parts`` slices, and more where one would hold over
-    ``slice_rows`` rows.  Each is staged as new input, and the job then runs over it as
+    ``slice_rows`` rows, or over ``key_rows`` of one of the job's ``keys``.  Each is staged as new input, and the job then runs over it as
     one micro-batch.  Every run after the first resumes from the checkpoint and
     carries on with the state from before the stop.  ``order`` sorts the staged files,
     for jobs that pass rows on as they read them.
     """
-    parts = max(parts, -(-table.count() // slice_rows))
-    for number, part in enumerate(slices(table, split_by, parts)):
+    for number, part in enumerate(keyed_slices(table, split_by, parts, slice_rows, keys, key_rows)):
         stage_slice(part, f"{run_root}/input", number, order)
         with state_partitions(spark):
             run_to_end(job(file_stream(spark, f"{run_root}/input", schema)), f"{run_root}/checkpoint")

@@ -11,7 +11,7 @@ from orderly.operators.custom import flat_map, keyed_process
 from orderly.operators.totals import running_sum
 from orderly.plans import custom, streams, tags
 from orderly.session import checkpoint_root
-from orderly.sources.replay import slices
+from orderly.sources.replay import keyed_slices, slices
 from orderly.streaming.runner import replay
 
 
@@ -125,3 +125,14 @@ def test_file_stream_records_every_problem_once(spark, tmp_path):
         ("a", 1, "missing_key", None), ("b", None, "unparsable", "[] []"), ("e", None, "unparsable", '{"id": "1"}'),
         ("d", 0, "missing_key", None), ("d", 0, "bad_value", None), ("d", 0, "bad_timestamp", None),
     }
+
+
+def test_no_slice_has_too_many_rows_of_one_key(spark):
+    # A key that is busy only for a while, among others that are never busy.
+    rows = spark.range(4000).selectExpr("id AS seq", "IF(id BETWEEN 1000 AND 1999 OR id % 50 = 0, 'busy', string(id % 97)) AS key")
+    found = list(keyed_slices(rows, "seq", 2, 10**9, ["key"], 300))
+    assert max(p.groupBy("key").count().agg({"count": "max"}).first()[0] for p in found) <= 300
+    ends = [p.selectExpr("min(seq)", "max(seq)").first() for p in found]
+    assert ends[0][0] == 0 and ends[-1][1] == 3999 and all(a[1] + 1 == b[0] for a, b in zip(ends, ends[1:], strict=False))
+    same = spark.range(400).selectExpr("1L AS seq", "'a' AS key")
+    assert [p.count() for p in keyed_slices(same, "seq", 1, 10**9, ["key"], 300) if p.count()] == [400]

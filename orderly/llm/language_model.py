@@ -111,13 +111,17 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
 
 
-def tokenize(texts: pa.Array) -> Tokens:
-    words = find_words(text_bytes(texts), lower=True)
-    found = as_strings(words).dictionary_encode()
-    names = np.array([*found.dictionary.to_pylist(), END], object)
-    hashes = pd.util.hash_array(names, categorize=False)
-    keys = hashes[found.indices.to_numpy(zero_copy_only=False)]
-    return Tokens(np.insert(keys, words.first[1:], hashes[-1]), words.first + np.arange(len(words.first)))
+def tokenize(texts: pa.ChunkedArray) -> Tokens:
+    """The tokens of a column, found chunk by chunk: finding words takes many times the memory of their hashes."""
+    keys, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for chunk in texts.chunks:
+        words = find_words(text_bytes(chunk), lower=True)
+        found = as_strings(words).dictionary_encode()
+        names = np.array([*found.dictionary.to_pylist(), END], object)
+        hashes = pd.util.hash_array(names, categorize=False)
+        keys.append(np.insert(hashes[found.indices.to_numpy(zero_copy_only=False)], words.first[1:], hashes[-1]))
+        sizes.append(np.diff(words.first) + 1)
+    return Tokens(np.concatenate(keys), np.cumsum(np.concatenate(sizes)))
 
 
 def steps(tokens: Tokens, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +159,8 @@ def arcs(tokens: Tokens, level: int, wide: np.ndarray) -> Arcs:
     hot = np.flatnonzero(place >= 0)
     words[hot] = np.uint32(WIDE) | place[hot].astype(np.uint32)
     states[hot] = mix(states[hot], tokens.keys[at[hot]])
-    order = np.lexsort((words, states))
+    del hot
+    order = np.lexsort((words, states)).astype(np.int32)
     states, words = states[order], words[order]
     opens, new = firsts(states, words)
     arc = np.empty(len(order), np.int32)
@@ -170,10 +175,10 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
         held.append(batch)
         size += int(text_bytes(batch.column(1)).offsets[-1])
         if size >= BLOCK_BYTES:
-            yield number, pa.Table.from_batches(held).combine_chunks()
+            yield number, pa.Table.from_batches(held)
             number, held, size = number + 1, [], 0
     if held:
-        yield number, pa.Table.from_batches(held).combine_chunks()
+        yield number, pa.Table.from_batches(held)
 
 
 def walk(first: np.ndarray, levels: dict[int, Level], root: np.ndarray) -> np.ndarray:
@@ -288,6 +293,8 @@ def score(docs: DataFrame, trained_on: Column, id: str = "doc_id", text: str = "
                     row = (block, level, int(shard[a]), pack(states), pack(opens.view(np.uint8)), pack(own.words[a:b]), pack(counts[a:b]))
                     kinds = (pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 4)
                     yield pa.record_batch([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], names=[x.split()[0] for x in ASKED.split(", ")])
+                del own, counts, shard  # before the next level takes as much again
+            pa.default_memory_pool().release_unused()
 
     with brief_shuffles(spark):  # what the blocks ask takes more room than the answers
         docs.mapInArrow(ask, ASKED).groupBy("level", "shard").applyInArrow(add_up, ANSWERED).write.parquet(folder)

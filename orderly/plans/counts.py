@@ -31,3 +31,12 @@ FROM keyed_counts
 FINAL_TOTALS_SQL = """
 SELECT key, CAST(sum(n) AS BIGINT) AS total, count(*) AS rows, max(seq) AS last_seq FROM keyed_counts GROUP BY key
 """
+
+RUNNING_TOTAL_UPGRADE_SQL = """
+WITH halves AS (
+  SELECT *, seq > (SELECT (min(seq) + max(seq)) // 2 FROM keyed_counts) AS later FROM keyed_counts
+)
+SELECT seq, key, CAST(sum(n) OVER w AS BIGINT) AS total, max(n) FILTER (later) OVER w AS largest
+FROM halves WINDOW w AS (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+QUALIFY later
+"""

@@ -16,6 +16,7 @@ from orderly.operators import sensors as ops
 from orderly.operators.dedup import first_arrivals
 from orderly.operators.keyed_scan import SkewPlan
 from orderly.operators.sketches import approx_distinct, approx_quantiles
+from orderly.operators.stretches import stretches
 from orderly.sinks.files import write_and_read_back, write_partitioned_in_one_job
 from orderly.session import new_run_dir
 from orderly.sources.tables import read_table, sensor_readings
@@ -38,6 +39,15 @@ def sensor_alerts_hot_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.jump_alerts(readings, skew=SkewPlan.by_share(readings.count(), 1 / 16)).select(*EVENT_COLUMNS)
 
 
+def sensor_drift_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's stretches of readings without a jump, with their range and net change, for finding slow drift.
+
+    Drift in small steps raises no jump alert.  A dominant sensor is divided over tasks as in ``sensor_alerts_hot_sensor``.
+    """
+    readings = read_table(spark, tables_dir, "hub_readings")
+    return stretches(readings, ["id", "kind"], skew=SkewPlan.by_share(readings.count(), 1 / 16))
+
+
 def sensor_alerts_zero_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The jump-alert job with a stored 0.0 treated as a real previous value."""
     return ops.jump_alerts(sensor_readings(spark, tables_dir), zero_is_missing=False).select(*EVENT_COLUMNS)
@@ -368,3 +378,14 @@ l AS (
 SELECT id, kind, last_seq, last_timestamp, CAST(clock - last_timestamp AS BIGINT) AS idle_ms
 FROM l, c WHERE last_seq IS NOT NULL AND clock - last_timestamp > 21600000
 """
+
+SENSOR_DRIFT_STRETCHES_SQL = """
+WITH stepped AS (
+  SELECT *, value - lag(value) OVER (PARTITION BY id, kind ORDER BY seq) AS step FROM hub_readings WHERE value <> 0
+), numbered AS (
+  SELECT *, count(*) FILTER (abs(step) > 1) OVER (PARTITION BY id, kind ORDER BY seq) AS run FROM stepped
+)
+SELECT id, kind, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS readings, min(value) AS min_value,
+  max(value) AS max_value, arg_max(value, seq) - arg_min(value, seq) AS drift
+FROM numbered GROUP BY id, kind, run
+"""

@@ -24,7 +24,9 @@ from orderly.session import new_run_dir
 from orderly.sinks.console import print_stream
 from orderly.sources import reading_files as RF
 from orderly.sources.tables import kafka_records, keyed_counts, kinesis_records, reading_files, sensor_readings, tag_messages
+from orderly.streaming.keyed import stream_total_and_largest
 from orderly.streaming.runner import replay
+from orderly.streaming.saved import saved_totals
 
 
 def _file_sink(df: DataFrame, path: str, partition_by: str | None = None):
@@ -61,6 +63,29 @@ def running_total_stream(spark: SparkSession, tables_dir: str, parts: int = 2) -
     return spark.read.schema("seq bigint, key string, total bigint").parquet(out)
 
 
+def running_total_upgrade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals by a new version of their job, which takes over the old one's totals and adds each key's largest value.
+
+    The old version stops halfway.  The new one reads the later rows only, on half as many state partitions.
+    """
+    run = new_run_dir(spark, "running-total-upgrade")
+    counts = keyed_counts(spark, tables_dir)
+    ends = [n or 0 for n in counts.agg(F.min("seq"), F.max("seq")).first()]
+    middle = F.lit(sum(ends) // 2)
+
+    def old(stream: DataFrame):
+        return _file_sink(running_sum(stream, ["key"]).select("seq", "key", "total"), f"{run}/old/output")
+
+    def new(stream: DataFrame):
+        totals = stream_total_and_largest(stream, ["key"], [F.col("seq")], saved_totals(spark, f"{run}/old/checkpoint"))
+        return _file_sink(totals.select("seq", "key", "total", "largest"), f"{run}/new/output")
+
+    replay(spark, counts.where(F.col("seq") <= middle), "seq", schemas.KEYED_COUNTS, f"{run}/old", old, parts=1, keys=["key"])
+    partitions = max(1, spark.sparkContext.defaultParallelism // 2)
+    replay(spark, counts.where(F.col("seq") > middle), "seq", schemas.KEYED_COUNTS, f"{run}/new", new, keys=["key"], partitions=partitions)
+    return spark.read.schema("seq bigint, key string, total bigint, largest bigint").parquet(f"{run}/new/output")
+
+
 def _tag_lookup_job(out: str):
     def job(stream: DataFrame):
         keyed = stream.withColumn("key", L.tag("msg", L.KEY_TAG)).withColumn("msg_type", L.tag("msg", L.TYPE_TAG))

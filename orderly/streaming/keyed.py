@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderly.session import use_rocksdb_state
-from orderly.streaming.processors import PreviousValueProcessor, RunningSumProcessor, TagLookupProcessor
+from orderly.streaming.processors import PreviousValueProcessor, RunningSumProcessor, TagLookupProcessor, TotalAndLargestProcessor
 
 
 def with_order(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, list[str]]:
@@ -99,6 +99,27 @@ def stream_running_sum(
     return _restore_integers(result, flags).drop(*names, "state_key")
 
 
+def stream_total_and_largest(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], saved: DataFrame, value: str = "n", buckets: int = KEY_BUCKETS
+) -> DataFrame:
+    """Add ``total``, which goes on from ``saved`` totals, and ``largest``, the greatest ``value`` of the key in this stream.
+
+    ``saved`` has a ``state_key`` and a ``total`` per key, as ``orderly.streaming.saved.saved_totals`` reads them from the
+    checkpoint of a running sum.  The number of buckets and of state partitions may differ from that job's.
+    """
+    use_rocksdb_state(df.sparkSession)
+    bucket = F.pmod(F.xxhash64("state_key"), F.lit(buckets))
+    staged, names = with_order(_bucketed(df, keys, buckets).withColumn("bucket", bucket), order)
+    added = F.coalesce(F.col(value).cast("long"), F.lit(0))
+    staged = staged.withColumns({"has_value": F.col(value).isNotNull(), "state_value": added})
+    staged, flags = fill_integers(staged, ["bucket", "state_value"])
+    new = T.StructField("largest", T.LongType()), T.StructField("total", T.LongType())
+    schema = _schema_plus(staged.schema, ["bucket", "state_value", "has_value"], *new)
+    start = saved.select("state_key", "total", bucket.alias("bucket")).groupBy("bucket")
+    result = staged.groupBy("bucket").transformWithStateInPandas(TotalAndLargestProcessor(names), schema, "Append", "None", start)
+    return _restore_integers(result, flags).drop(*names, "state_key")
+
+
 def stream_lookup(
     df: DataFrame,
     msg: str,

@@ -118,6 +118,40 @@ class RunningSumProcessor(StatefulProcessor):
         pass
 
 
+class TotalAndLargestProcessor(RunningSumProcessor):
+    """A running sum that can start from saved totals, and adds ``largest``: the key's greatest value that this job has read.
+
+    The saved totals come as rows of ``state_key`` and ``total``.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self.greatest = handle.getValueState("greatest", "greatest map<string,bigint>")
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        stored = self.totals.get()
+        state = dict(stored[0]) if stored is not None else {}
+        state.update(zip(initialState["state_key"], map(int, initialState["total"])))
+        self.totals.update((state,))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _collect(rows, ["state_key", *self.order])
+        if pdf.empty:
+            return
+        stored = self.greatest.get()
+        state = dict(stored[0]) if stored is not None else {}
+        keys, present = pdf["state_key"], pdf["has_value"].astype(bool)
+        least = np.iinfo(np.int64).min
+        own = pdf["state_value"].astype("int64").where(present, least).groupby(keys, sort=False).cummax()
+        largest = np.maximum(own, np.array([state.get(k, least) for k in keys], np.int64))
+        seen = keys.isin(state.keys()) | (present.groupby(keys, sort=False).cumsum() > 0)
+        pdf["largest"] = largest.astype("Int64").where(seen, pd.NA)
+        if present.any():
+            state.update({k: int(n) for k, n in largest[seen].groupby(keys[seen], sort=False).last().items()})
+            self.greatest.update((state,))
+        yield from super().handleInputRows(key, iter([pdf]), timerValues)
+
+
 class TagLookupProcessor(StatefulProcessor):
     """Per-sender lookup table in map state; adds ``lookup`` to probe messages.
 

@@ -65,6 +65,7 @@ def replay(
     slice_rows: int = SLICE_ROWS,
     keys: Sequence[str | Column] = (),
     key_rows: int = KEY_ROWS,
+    partitions: int | None = None,
 ) -> None:
     """Replay ``table`` as a stream in the order of ``split_by``, slice after slice.
 
@@ -72,11 +73,11 @@ def replay(
     ``slice_rows`` rows, or over ``key_rows`` of one of the job's ``keys``.  Each is staged as new input, and the job then runs over it as
     one micro-batch.  Every run after the first resumes from the checkpoint and
     carries on with the state from before the stop.  ``order`` sorts the staged files,
-    for jobs that pass rows on as they read them.
+    for jobs that pass rows on as they read them.  ``partitions`` is the number of state partitions.
     """
     for number, part in enumerate(keyed_slices(table, split_by, parts, slice_rows, keys, key_rows)):
         stage_slice(part, f"{run_root}/input", number, order)
-        with state_partitions(spark):
+        with state_partitions(spark, partitions):
             run_to_end(job(file_stream(spark, f"{run_root}/input", schema)), f"{run_root}/checkpoint")
 
 

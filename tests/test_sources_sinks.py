@@ -2,13 +2,15 @@
 
 import json
 import os
+import pickle
 import tempfile
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from orderly.plans import files as file_plans
-from orderly.schemas import SIMPLE_ROWS
+from orderly.schemas import KEYED_COUNTS, SIMPLE_ROWS
 from orderly.plans.streams import running_total_print
 from orderly.sinks.console import cast_to, print_table
 from orderly.sources import reading_files as RF
@@ -36,6 +38,28 @@ def test_every_running_total_is_printed_to_standard_output(spark, sf0001, capfd)
     assert sorted(capfd.readouterr().out.splitlines()) == sorted(lines)
 
 
+def test_printed_lines_reach_the_program_in_less_than_half_their_size(spark, tmp_path, capfd, monkeypatch):
+    rows = [(seq, f"key-{seq % 3}", 1) for seq in range(6000)]
+    spark.createDataFrame(rows, KEYED_COUNTS).write.parquet(f"{tmp_path}/keyed_counts.parquet")
+    received = []
+
+    def counted(fetch):
+        def fetch_and_count(*args, **kwargs):
+            for item in fetch(*args, **kwargs):
+                received.append(len(pickle.dumps(item)))
+                yield item
+
+        return fetch_and_count
+
+    for kind in (RDD, type(spark.range(1))):
+        monkeypatch.setattr(kind, "toLocalIterator", counted(kind.toLocalIterator))
+    running_total_print(spark, str(tmp_path))
+    printed = capfd.readouterr().out
+    for key in range(3):
+        assert [line for line in printed.splitlines() if f"key-{key}" in line] == [f"('key-{key}', {n})" for n in range(1, 2001)]
+    assert 0 < sum(received) < len(printed) / 2
+
+
 def test_json_array_files_read_in_array_order(spark):
     folder = tempfile.mkdtemp(prefix="orderly-json-")
     # Made-up readings for the test, one good file and one truncated file.
